@@ -15,12 +15,12 @@ from eventflow.functions.readings import fahrenheit_to_celsius
 from eventflow.operators import windows as W
 from eventflow.operators.watermarks import (is_behind_watermark, window_closed,
                                             with_max_event_time, with_watermark)
-from eventflow.plans.sensors import VALID_SQL, readings, valid
+from eventflow.plans.sensors import VALID_READING_FILTER, readings, valid
 
 DELAY_MS = 5000
 
 
-def _wm_sql(delay_ms: int, where: str = VALID_SQL) -> str:
+def _wm_sql(delay_ms: int, where: str = VALID_READING_FILTER) -> str:
     return f"""
     SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
               - {delay_ms} AS wm
@@ -211,7 +211,7 @@ PUNCTUATED_WATERMARK_AUDIT_SQL = f"""
 SELECT seq, id, ts_ms,
        max(CASE WHEN id = 'sensor_1' THEN ts_ms END)
          OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60000 AS wm_ms
-FROM sensor_readings WHERE {VALID_SQL}
+FROM sensor_readings WHERE {VALID_READING_FILTER}
 """
 
 
@@ -237,7 +237,7 @@ SENSOR_QUALITY_REPORT_SQL = f"""
 WITH r AS ({_wm_sql(DELAY_MS)}),
 late AS (SELECT id, count(*) AS late FROM r WHERE ts_ms < wm GROUP BY id),
 rep AS (SELECT id, sum(n - 1) AS repeats FROM
-          (SELECT id, ts_ms, temperature, count(*) AS n FROM sensor_readings WHERE {VALID_SQL}
+          (SELECT id, ts_ms, temperature, count(*) AS n FROM sensor_readings WHERE {VALID_READING_FILTER}
            GROUP BY ALL) GROUP BY id),
 tot AS (SELECT id, count(*) AS rows,
                count(*) FILTER (WHERE ts_ms IS NULL OR temperature IS NULL OR isnan(temperature))

@@ -14,7 +14,7 @@ from eventflow.functions.time import window_end
 from eventflow.operators import transforms as T
 from eventflow.sources.tables import read_table
 
-VALID_SQL = ("id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL "
+VALID_READING_FILTER = ("id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL "
              "AND NOT isnan(temperature)")
 
 
@@ -55,7 +55,7 @@ def celsius_readings(spark: SparkSession, base: str) -> DataFrame:
 
 CELSIUS_READINGS_SQL = f"""
 SELECT seq, id, ts_ms, (temperature - 32) * (5.0::DOUBLE / 9.0::DOUBLE) AS celsius
-FROM sensor_readings WHERE {VALID_SQL}
+FROM sensor_readings WHERE {VALID_READING_FILTER}
 """
 
 
@@ -66,7 +66,7 @@ def filter_warm_readings(spark: SparkSession, base: str) -> DataFrame:
 
 FILTER_WARM_READINGS_SQL = f"""
 SELECT seq, id, ts_ms, temperature FROM sensor_readings
-WHERE {VALID_SQL} AND temperature >= 25.0
+WHERE {VALID_READING_FILTER} AND temperature >= 25.0
 """
 
 
@@ -74,7 +74,7 @@ def project_reading_ids(spark: SparkSession, base: str) -> DataFrame:
     return valid(spark, base).select("seq", "id", "temperature")
 
 
-PROJECT_READING_IDS_SQL = f"SELECT seq, id, temperature FROM sensor_readings WHERE {VALID_SQL}"
+PROJECT_READING_IDS_SQL = f"SELECT seq, id, temperature FROM sensor_readings WHERE {VALID_READING_FILTER}"
 
 
 def split_sensor_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -103,10 +103,10 @@ def freezing_alarm_job(spark: SparkSession, base: str) -> DataFrame:
 
 FREEZING_ALARM_JOB_SQL = f"""
 SELECT 'main' AS output, seq, id, ts_ms, temperature, NULL::VARCHAR AS message
-FROM sensor_readings WHERE {VALID_SQL}
+FROM sensor_readings WHERE {VALID_READING_FILTER}
 UNION ALL
 SELECT 'alarm', seq, id, ts_ms, temperature, 'Freezing Alarm for ' || id
-FROM sensor_readings WHERE {VALID_SQL} AND temperature < 32.0
+FROM sensor_readings WHERE {VALID_READING_FILTER} AND temperature < 32.0
 """
 
 
@@ -126,7 +126,7 @@ def freezing_alarm_counts(spark: SparkSession, base: str) -> DataFrame:
 
 FREEZING_ALARM_COUNTS_SQL = f"""
 SELECT id, count(*) AS alarms, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
-FROM sensor_readings WHERE {VALID_SQL} AND temperature < 32.0 GROUP BY id
+FROM sensor_readings WHERE {VALID_READING_FILTER} AND temperature < 32.0 GROUP BY id
 """
 
 
