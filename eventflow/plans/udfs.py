@@ -6,14 +6,13 @@ computes, so the two can be checked against each other.
 
 from __future__ import annotations
 
-from typing import Any
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import udf as U
 from eventflow.plans.sensors import valid
+from eventflow.streaming.processors import RisingTemperature, SwitchGate
 from eventflow.sources.tables import read_table
 
 
@@ -67,25 +66,6 @@ def window_apply_udf(spark: SparkSession, base: str) -> DataFrame:
                           "readings bigint")
 
 
-class RisingTemperature(U.KeyedProcessor):
-    """A sensor rose and no fall arrived within ``hold_ms``: state = previous value."""
-
-    def __init__(self, hold_ms: int = 1000):
-        self.hold_ms = hold_ms
-
-    def process(self, key: Any, row: dict, state: Any, timers: set):
-        prev, value = state, row["temperature"]
-        if prev is not None and prev != 0.0:
-            if value < prev:
-                timers.clear()
-            elif value > prev and not timers:
-                timers.add(int(row["arrival_ms"]) + self.hold_ms)
-        return value, ()
-
-    def on_timer(self, key: Any, when: int, state: Any, timers: set):
-        return state, [{"id": key, "alert_ms": when}]
-
-
 def keyed_process_udf(spark: SparkSession, base: str) -> DataFrame:
     """Rising-temperature alerts written as a keyed process function with timers."""
     rows = valid(spark, base).select("id", "seq", "arrival_ms", "temperature")
@@ -93,23 +73,6 @@ def keyed_process_udf(spark: SparkSession, base: str) -> DataFrame:
                            time_col="arrival_ms")
 
 
-class SwitchGate(U.KeyedProcessor):
-    """Readings pass while a switch holds the gate open: state = the gate's deadline."""
-
-    def process(self, key: Any, row: dict, state: Any, timers: set):
-        deadline = state
-        if row["input"] == 0:
-            duration = row["duration_ms"]
-            if duration is not None and not pd.isna(duration) and duration > 0:
-                end = int(row["arrival_ms"]) + int(duration)
-                deadline = end if deadline is None else max(deadline, end)
-            return deadline, ()
-        if deadline is not None and row["arrival_ms"] < deadline:
-            return deadline, [{"seq": row["seq"], "id": key, "ts_ms": row["ts_ms"],
-                               "temperature": row["temperature"]}]
-        return deadline, ()
-
-
 def co_process_udf(spark: SparkSession, base: str) -> DataFrame:
     """Switch-gated readings written as a co-process over switches and readings."""
     switches = read_table(spark, base, "filter_switches").select("seq", "arrival_ms", "id", "duration_ms")

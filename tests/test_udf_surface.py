@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 import models
+from eventflow.streaming.processors import RisingTemperature
 from eventflow.operators import udf as U
 from eventflow.plans import keyed, udfs
 from support import duck, normalise
@@ -58,7 +59,7 @@ def test_map_and_flat_map_rows(spark):
 def test_keyed_process_long_key_streams_in_chunks(spark, chunk):
     rows = [(i, "k", i * 100, float(i)) for i in range(1, chunk + 3)]
     df = spark.createDataFrame(rows, "seq long, id string, arrival_ms long, temperature double")
-    out = U.keyed_process(df, "id", "seq", udfs.RisingTemperature(1000), "id string, alert_ms bigint",
+    out = U.keyed_process(df, "id", "seq", RisingTemperature(1000), "id string, alert_ms bigint",
                           time_col="arrival_ms").collect()
     want = models.rising_alerts([{"seq": s, "id": k, "arrival_ms": a, "temperature": t}
                                  for s, k, a, t in rows])
