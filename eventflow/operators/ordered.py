@@ -46,14 +46,22 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     spark = df.sparkSession
     if min_buckets is None:
         min_buckets = 4 * shuffle_partitions(spark)
-    n = df.select(order_col).where(F.col(order_col).isNotNull()).count()
+
+    def quantiles(k: int) -> tuple[int, list]:
+        probs = [i / k for i in range(1, k)] or [0.5]
+        row = df.agg(F.count(F.col(order_col)).alias("n"),
+                     F.percentile_approx(F.col(order_col), probs, max(10_000, 20 * k)).alias("q")).first()
+        return row["n"], row["q"] or []
+
+    # One pass gives the count and the quantiles for the minimum bucket count; a second
+    # pass with finer quantiles is needed only when buckets would exceed their row bound.
+    n, q = quantiles(min_buckets)
     k = max(1, min(n, max(min_buckets, math.ceil(n / rows_per_bucket))))
     if k <= 1:
         return df.withColumn(out, F.lit(0)), 1
-    probs = [i / k for i in range(1, k)]
-    accuracy = max(10_000, 20 * k)
-    row = df.agg(F.percentile_approx(F.col(order_col), probs, accuracy).alias("q")).first()
-    splits = sorted({float(s) for s in (row["q"] or [])})
+    if k > min_buckets:
+        n, q = quantiles(k)
+    splits = sorted({float(s) for s in q})
     if not splits:
         return df.withColumn(out, F.lit(0)), 1
     tmp = f"{out}_order"
@@ -117,44 +125,50 @@ def running_aggregate(df: DataFrame, order_cols: Sequence[str], value: Column |
         .drop(tmp_value, before, inner)
 
 
-def previous_value(df: DataFrame, order_cols: Sequence[str], value: Column | str, out: str,
-                   keys: Sequence[str] = (), bucket: str = BUCKET,
-                   n_buckets: int | None = None) -> DataFrame:
-    """The value of the previous row in order (per ``keys``), null for the first row."""
+def neighbour_values(df: DataFrame, order_cols: Sequence[str], value: Column | str,
+                     prev_out: str | None, next_out: str | None, keys: Sequence[str] = (),
+                     bucket: str = BUCKET, n_buckets: int | None = None) -> DataFrame:
+    """The value of the previous and/or next row in order (per ``keys``); null at the ends.
+
+    Inside a bucket these are ``lag``/``lead``; the first row of a bucket takes the last
+    value of the key's previous non-empty bucket, and the last row the first value of
+    the next one, from one small per-bucket table.
+    """
     keys = list(keys)
     value_col = F.col(value) if isinstance(value, str) else value
-    tmp_value, last, carried, first = f"{out}_v", f"{out}_last", f"{out}_carried", f"{out}_first"
+    tag = prev_out or next_out
+    tmp_value, head, tail = f"{tag}_v", f"{tag}_head", f"{tag}_tail"
+    carried_prev, carried_next = f"{tag}_carried_prev", f"{tag}_carried_next"
     df = df.withColumn(tmp_value, value_col)
     order_struct = F.struct(*[F.col(c) for c in order_cols])
-    lasts = df.groupBy(*keys, bucket).agg(F.max_by(F.col(tmp_value), order_struct).alias(last))
-    prev_bucket = Window.partitionBy(*keys).orderBy(bucket)
-    lasts = lasts.select(*keys, bucket, F.lag(last).over(prev_bucket).alias(carried))
+    ends = df.groupBy(*keys, bucket).agg(F.min_by(F.col(tmp_value), order_struct).alias(head),
+                                         F.max_by(F.col(tmp_value), order_struct).alias(tail))
+    across = Window.partitionBy(*keys).orderBy(bucket)
+    ends = ends.select(*keys, bucket, F.lag(tail).over(across).alias(carried_prev),
+                       F.lead(head).over(across).alias(carried_next))
     table_rows = n_buckets if not keys else None
-    joined = _join_bucket_table(df, lasts, keys + [bucket], table_rows)
+    joined = _join_bucket_table(df, ends, keys + [bucket], table_rows)
     within = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
-    joined = joined.withColumn(first, F.row_number().over(within) == 1)
-    joined = joined.withColumn(
-        out, F.when(F.col(first), F.col(carried)).otherwise(F.lag(tmp_value).over(within)))
-    return joined.drop(tmp_value, carried, first)
+    if prev_out:
+        joined = joined.withColumn(prev_out, F.when(F.lag(F.lit(1)).over(within).isNull(),
+                                                    F.col(carried_prev))
+                                   .otherwise(F.lag(tmp_value).over(within)))
+    if next_out:
+        joined = joined.withColumn(next_out, F.when(F.lead(F.lit(1)).over(within).isNull(),
+                                                    F.col(carried_next))
+                                   .otherwise(F.lead(tmp_value).over(within)))
+    return joined.drop(tmp_value, carried_prev, carried_next)
+
+
+def previous_value(df: DataFrame, order_cols: Sequence[str], value: Column | str, out: str,
+                   keys: Sequence[str] = (), bucket: str = BUCKET,
+                   n_buckets: int | None = None) -> DataFrame:
+    """The value of the previous row in order (per ``keys``), null for the first row."""
+    return neighbour_values(df, order_cols, value, out, None, keys, bucket, n_buckets)
 
 
 def next_value(df: DataFrame, order_cols: Sequence[str], value: Column | str, out: str,
                keys: Sequence[str] = (), bucket: str = BUCKET,
                n_buckets: int | None = None) -> DataFrame:
     """The value of the next row in order (per ``keys``), null for the last row."""
-    keys = list(keys)
-    value_col = F.col(value) if isinstance(value, str) else value
-    tmp_value, head, carried, last = f"{out}_v", f"{out}_head", f"{out}_carried", f"{out}_last"
-    df = df.withColumn(tmp_value, value_col)
-    order_struct = F.struct(*[F.col(c) for c in order_cols])
-    heads = df.groupBy(*keys, bucket).agg(F.min_by(F.col(tmp_value), order_struct).alias(head))
-    next_bucket = Window.partitionBy(*keys).orderBy(bucket)
-    heads = heads.select(*keys, bucket, F.lead(head).over(next_bucket).alias(carried))
-    table_rows = n_buckets if not keys else None
-    joined = _join_bucket_table(df, heads, keys + [bucket], table_rows)
-    within = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).desc() for c in order_cols])
-    joined = joined.withColumn(last, F.row_number().over(within) == 1)
-    forward = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
-    joined = joined.withColumn(
-        out, F.when(F.col(last), F.col(carried)).otherwise(F.lead(tmp_value).over(forward)))
-    return joined.drop(tmp_value, carried, last)
+    return neighbour_values(df, order_cols, value, None, out, keys, bucket, n_buckets)

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.ordered import (BROADCAST_BUCKET_ROWS, BUCKET, add_order_buckets,
-                                         next_value, previous_value, running_aggregate)
+                                         neighbour_values, next_value, previous_value,
+                                         running_aggregate)
 
 SLOT_MS = 60_000
 FIRE_MESSAGE = "Risk of fire!"
@@ -158,8 +159,7 @@ def rising_alerts(readings: DataFrame, key: str = "id", value: str = "temperatur
                  .when(active & (F.col(value) < F.col("prev")), F.lit(False)))
     events = rows.where(F.col("rise").isNotNull()).select(key, order, arrival, "rise", BUCKET)
     ev_info = F.struct(F.col("rise").alias("rise"), F.col(arrival).alias("at"))
-    events = previous_value(events, [order], ev_info, "prev_ev", keys=[key], n_buckets=k)
-    events = next_value(events, [order], ev_info, "next_ev", keys=[key], n_buckets=k)
+    events = neighbour_values(events, [order], ev_info, "prev_ev", "next_ev", keys=[key], n_buckets=k)
     boundary = (~F.col("rise") | F.col("prev_ev").isNull()
                 | (F.col("prev_ev.rise") & (F.col(arrival) - F.col("prev_ev.at") >= hold_ms)))
     events = events.withColumn("boundary", F.when(boundary, 1).otherwise(0))

@@ -128,14 +128,14 @@ def early_counts(df: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
         F.lit(True).alias("is_final"))
 
     # Early firings: ticks after the opening and before the close.
-    first_slot = ticks.agg(F.min("tick_slot").alias("s")).first()["s"]
+    tick_stats = ticks.agg(F.min("tick_slot").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    first_slot, n_ticks = tick_stats["s"], tick_stats["n"]
     lo = F.coalesce(F.floor(F.col("open_wm") / every_ms) + 1, F.lit(first_slot).cast("bigint"))
     hi = F.floor((F.col(END) - 2) / every_ms)
     slots = windows.select(
         key, END, "open_seq",
         F.explode(F.when(lo <= hi, F.sequence(lo, hi))
                   .otherwise(F.array().cast("array<bigint>"))).alias("tick_slot"))
-    n_ticks = ticks.count()
     tick_table = F.broadcast(ticks) if n_ticks <= BROADCAST_BUCKET_ROWS else ticks
     early = slots.join(tick_table, "tick_slot").where(F.col("tick_wm") < F.col(END) - 1)
 
