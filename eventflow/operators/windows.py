@@ -18,6 +18,7 @@ from eventflow.functions.time import window_end
 from eventflow.operators.ordered import (BROADCAST_BUCKET_ROWS, BUCKET, add_order_buckets,
                                          running_aggregate)
 from eventflow.operators.watermarks import window_closed, with_max_event_time, with_watermark
+from eventflow.session import reuse_point
 
 END = "window_end_ms"
 
@@ -103,6 +104,7 @@ def early_counts(df: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
     rows = rows.withColumn(END, window_end(F.col(ts), size_ms))
     rows = rows.withColumn("wm_before", F.col("max_before") - F.lit(delay_ms))
     rows = rows.withColumn("wm_after", F.greatest(F.col("max_before"), F.col(ts)) - F.lit(delay_ms))
+    rows = reuse_point(rows.select(key, order, ts, END, "wm_before", "wm_after"))
 
     # Watermark changes and the ticks among them.
     changes = rows.where(F.col("wm_before").isNull() | (F.col("wm_after") > F.col("wm_before")))

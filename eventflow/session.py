@@ -17,6 +17,7 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -57,3 +58,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def configured_checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder if the session names one, else None."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
+def reuse_point(df):
+    """Materialise a frame that several later steps read, when a shared folder exists.
+
+    With a checkpoint folder configured the frame is written there once (``checkpoint``)
+    and read back by every later step, instead of recomputing its shuffles each time;
+    without one the plan is simply recomputed.
+    """
+    spark = df.sparkSession
+    if configured_checkpoint_root(spark) is None:
+        return df
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)

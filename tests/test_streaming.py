@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import events as E
 from eventflow.operators import running as R
+from eventflow.operators import text as X
 from eventflow.operators import temporal as TP
 from eventflow.operators import transforms as T
 from eventflow.operators import windows as W
@@ -201,3 +202,78 @@ def test_event_report_stream_late_lines_match_recorded(spark, tmp_path, data_roo
     assert got_windows and all(want_windows[k] >= v for k, v in got_windows.items())
     rejected = E.parse_event_lines(_batch(spark, lines)).where("rejected").count()
     assert (spark.read.parquet(rej).count() if os.path.exists(rej) else 0) == rejected
+
+
+def test_running_word_count_stream_matches_recorded(spark, tmp_path, data_root):
+    lines = head(f"{data_root}/odd/text_lines.parquet", 60)
+    sink = str(tmp_path / "counts")
+    _run_twice(spark, lines, "text_lines", 15, tmp_path,
+               lambda s: runs.start_running_word_count(s, sink, str(tmp_path / "ckpt")))
+    from eventflow.operators.text import running_word_count
+    want = running_word_count(_batch(spark, lines))
+    assert normalise(spark.read.parquet(sink).select("seq", "pos", "word", "cnt").collect()) == \
+        normalise(want.collect())
+
+
+def test_rising_alert_stream_fires_on_later_rows(spark, tmp_path, readings):
+    sink = str(tmp_path / "alerts")
+    _run_twice(spark, readings, "sensor_readings", 5, tmp_path,
+               lambda s: runs.start_rising_alerts(s, sink, str(tmp_path / "ckpt")))
+    got = Counter((r["id"], r["alert_ms"]) for r in spark.read.parquet(sink).collect()) \
+        if os.path.exists(sink) else Counter()
+    want = Counter((r["id"], r["alert_ms"]) for r in TP.rising_alerts(T.valid_readings(_batch(spark, readings))).collect())
+    # the recorded form also fires timers still pending at the end of input
+    assert not (got - want)
+    assert len(want - got) <= len({k for k, _ in want})
+
+
+def test_token_count_and_edit_total_streams(spark, tmp_path, data_root):
+    lines = head(f"{data_root}/odd/text_lines.parquet", 200)
+    sink = str(tmp_path / "tokens")
+    _run_twice(spark, lines, "text_lines", 50, tmp_path / "a",
+               lambda s: runs.start_token_counts(s, " ", sink, str(tmp_path / "c1"), render=False))
+    want = normalise(X.windowed_token_counts(_batch(spark, lines), " ").collect())
+    got = normalise(spark.read.parquet(sink).select("window_end_ms", "word", "cnt").collect())
+    assert got and all(want[k] >= v for k, v in got.items())
+    edits = head(f"{data_root}/odd/page_edits.parquet", 200)
+    out = str(tmp_path / "edits")
+    _run_twice(spark, edits, "page_edits", 50, tmp_path / "b",
+               lambda s: runs.start_edit_byte_totals(s, out, str(tmp_path / "c2")))
+    got = normalise(spark.read.parquet(out).select("user", "window_end_ms", "byte_total").collect())
+    from eventflow.plans.edits import edit_byte_totals_job
+    batch_dir = str(tmp_path / "edits_table")
+    os.makedirs(batch_dir)
+    import pyarrow.parquet as pq
+    pq.write_table(edits, os.path.join(batch_dir, "page_edits.parquet"))
+    want = normalise(edit_byte_totals_job(spark, batch_dir).collect())
+    assert got and all(want[k] >= v for k, v in got.items())
+
+
+def test_late_side_window_stream(spark, tmp_path, readings):
+    counts, late = str(tmp_path / "counts"), str(tmp_path / "late")
+    _run_twice(spark, readings, "sensor_readings", 1, tmp_path,
+               lambda s: runs.start_late_side_windows(s, counts, late, str(tmp_path / "ckpt")))
+    want_counts, want_late = W.late_side_split(T.valid_readings(_batch(spark, readings)), "id", "ts_ms",
+                                               10_000, 5000)
+    got_late = Counter(int(r["seq"]) for r in spark.read.parquet(late).collect()) if os.path.exists(late) else Counter()
+    assert got_late == Counter(r["seq"] for r in want_late.collect())
+    got = normalise(spark.read.parquet(counts).select("id", "window_end_ms", "cnt").collect())
+    want = normalise(want_counts.collect())
+    assert all(want[k] >= v for k, v in got.items())
+
+
+def test_tagged_outputs_for_alarms_and_quarantine(spark, tmp_path, data_root):
+    rows = head(f"{data_root}/odd/sensor_readings.parquet", 500)
+    main, alarms = str(tmp_path / "main"), str(tmp_path / "alarms")
+    _run_twice(spark, rows, "sensor_readings", 100, tmp_path / "a",
+               lambda s: runs.start_freezing_alarms(s, main, alarms, str(tmp_path / "c1")))
+    batch = T.valid_readings(_batch(spark, rows))
+    want_main, want_alarms = T.freezing_alarms(batch)
+    assert spark.read.parquet(main).count() == want_main.count()
+    assert Counter(r["message"] for r in spark.read.parquet(alarms).collect()) == \
+        Counter(r["message"] for r in want_alarms.collect())
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "q")
+    _run_twice(spark, rows, "sensor_readings", 100, tmp_path / "b",
+               lambda s: runs.start_readings_quarantine(s, clean, quarantine, str(tmp_path / "c2")))
+    assert spark.read.parquet(clean).count() == batch.count()
+    assert spark.read.parquet(quarantine).count() == rows.num_rows - batch.count()
