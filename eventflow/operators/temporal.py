@@ -83,13 +83,14 @@ def fire_alerts(readings: DataFrame, smoke: DataFrame, above: float = 100.0,
     """
     hot = readings.where(F.col(value) > F.lit(above))
     runs = level_intervals(smoke, arrival=arrival).where(F.col("level") == "High")
-    horizon = hot.agg(F.max(arrival).alias("m")).first()["m"]
-    if horizon is None:
-        return hot.withColumn("message", F.lit(FIRE_MESSAGE))
-    runs = runs.select("start_ms", F.coalesce("end_ms", F.lit(horizon + 1)).alias("end_ms")) \
-        .where(F.col("start_ms") < F.col("end_ms"))
-    joined = _slot_join(hot, runs, [], arrival, "start_ms", "end_ms", slot_ms)
-    return joined.drop("start_ms", "end_ms").withColumn("message", F.lit(FIRE_MESSAGE))
+    closed = runs.where(F.col("end_ms").isNotNull() & (F.col("start_ms") < F.col("end_ms")))
+    joined = _slot_join(hot, closed, [], arrival, "start_ms", "end_ms", slot_ms) \
+        .drop("start_ms", "end_ms")
+    # The last run has no end; at most one row, so its start is a single number.
+    last = runs.where(F.col("end_ms").isNull()).select("start_ms").first()
+    if last is not None:
+        joined = joined.unionByName(hot.where(F.col(arrival) >= F.lit(last["start_ms"])))
+    return joined.withColumn("message", F.lit(FIRE_MESSAGE))
 
 
 def merged_open_intervals(switches: DataFrame, key: str = "id", duration: str = "duration_ms",

@@ -40,7 +40,9 @@ def running_count_bag(lines: DataFrame, text: str = "value", order: str = "seq")
     sum, and each slice expands its own range, so a very common word is expanded by
     many tasks.
     """
-    slices = shuffle_partitions(lines.sparkSession)
+    # Empty slices produce no rows, so many slices cost little for rare words and
+    # spread a very common word's expansion over many tasks.
+    slices = max(256, 4 * shuffle_partitions(lines.sparkSession))
     occ = word_occurrences(lines, text, keep=(order,))
     per_slice = occ.groupBy("word", F.pmod(F.xxhash64(order, "pos"), F.lit(slices)).alias("_slice")) \
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -143,6 +143,58 @@ def late_aware_windows(stream: DataFrame, key: str, ts: str, size_ms: int, delay
         step, schema, "counts string", "append", GroupStateTimeout.NoTimeout)
 
 
+def late_updates(stream: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
+                 lateness_ms: int, buckets: int = 64) -> DataFrame:
+    """Window counts with allowed lateness: a first firing, then one update per late row.
+
+    Per window the state holds its count and whether it fired.  A window fires when the
+    watermark passes ``end - 1``; a row with ``end - 1 <= wm < end - 1 + lateness``
+    joins and fires again at once; later rows are dropped and the window's state is
+    removed.  Keys are hashed into ``buckets`` state groups, each checked whenever it
+    receives rows.
+    """
+    rows = stream.withColumn("_event_time", F.timestamp_millis(F.col(ts))) \
+        .withWatermark("_event_time", f"{delay_ms} milliseconds") \
+        .withColumn("window_end_ms", window_end(F.col(ts), size_ms)) \
+        .withColumn("_group", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    schema = f"{key} string, window_end_ms bigint, cnt bigint, kind string"
+
+    def step(_group: tuple, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        windows = json.loads(state.get[0]) if state.exists else {}
+        out = []
+
+        def due(end: int, lateness: int = 0) -> bool:
+            return wm > 0 and end - 1 + lateness <= wm
+
+        for slot, (count, fired) in list(windows.items()):
+            name, end = json.loads(slot)
+            if not fired and due(end):
+                out.append([name, end, count, "first"])
+                windows[slot] = [count, True]
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+        for row in pdf.to_dict("records"):
+            end = int(row["window_end_ms"])
+            if due(end, lateness_ms):
+                continue
+            slot = json.dumps([row[key], end])
+            count, fired = windows.get(slot, [0, False])
+            count += 1
+            if due(end):
+                out.append([row[key], end, count, "update" if fired else "first"])
+                fired = True
+            windows[slot] = [count, fired]
+        for slot in list(windows):
+            if due(json.loads(slot)[1], lateness_ms):
+                del windows[slot]
+        state.update((json.dumps(windows),))
+        if out:
+            yield pd.DataFrame(out, columns=[key, "window_end_ms", "cnt", "kind"])
+
+    return rows.groupBy("_group").applyInPandasWithState(
+        step, schema, "windows string", "append", GroupStateTimeout.NoTimeout)
+
+
 def _text(v) -> str | None:
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
 

@@ -156,6 +156,13 @@ def start_late_side_windows(readings: DataFrame, counts: str, late: str, checkpo
     return J.write_tagged(out, "output", {"count": counts, "late": late}, checkpoint, available_now)
 
 
+def start_late_updates(readings: DataFrame, sink: str, checkpoint: str, size_ms: int = 10_000,
+                       lateness_ms: int = 5000, available_now: bool = True) -> StreamingQuery:
+    """Window counts per sensor with allowed lateness: first firings and late updates."""
+    out = J.late_updates(_valid(readings), "id", "ts_ms", size_ms, DELAY_MS, lateness_ms)
+    return J.start_to_table(out, sink, checkpoint, available_now)
+
+
 def start_freezing_alarms(readings: DataFrame, main: str, alarms: str, checkpoint: str,
                           below: float = 32.0, available_now: bool = True) -> StreamingQuery:
     rows = _valid(readings).select("seq", "id", "ts_ms", "temperature")

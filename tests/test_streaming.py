@@ -277,3 +277,14 @@ def test_tagged_outputs_for_alarms_and_quarantine(spark, tmp_path, data_root):
                lambda s: runs.start_readings_quarantine(s, clean, quarantine, str(tmp_path / "c2")))
     assert spark.read.parquet(clean).count() == batch.count()
     assert spark.read.parquet(quarantine).count() == rows.num_rows - batch.count()
+
+
+def test_late_update_stream(spark, tmp_path, readings):
+    sink = str(tmp_path / "updates")
+    _run_twice(spark, readings, "sensor_readings", 1, tmp_path,
+               lambda s: runs.start_late_updates(s, sink, str(tmp_path / "ckpt")))
+    want = Counter(tuple(r) for r in W.late_updates(T.valid_readings(_batch(spark, readings)), "id", "ts_ms",
+                                                    10_000, 5000, 5000).collect())
+    got = Counter(tuple(r) for r in spark.read.parquet(sink).select("id", "window_end_ms", "cnt", "kind").collect())
+    assert got and not (got - want)
+    assert all(got[k] == v for k, v in want.items() if k[3] == "update")
