@@ -50,3 +50,37 @@ def freezing_alarms(df: DataFrame, below: float = 32.0, key: str = "id",
     alarms = df.where(F.col(value) < F.lit(below)).withColumn(
         "message", F.concat(F.lit("Freezing Alarm for "), F.col(key)))
     return df, alarms
+
+
+def project_readings(df: DataFrame, *cols: str) -> DataFrame:
+    """Keep only the named columns (duplicates stay; a projection never drops rows)."""
+    return df.select(*cols)
+
+
+def union_inputs(*dfs: DataFrame) -> DataFrame:
+    """Bag union of inputs with the same columns, matched by name; duplicates stay."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def render_records(df: DataFrame, style: str) -> DataFrame:
+    """One text column ``line`` per row, in one of the export formats.
+
+    * ``word_count``: ``<word> : <cnt>``
+    * ``pair``: ``(<word>,<cnt>)``
+    * ``late_reading``: ``*** late reading *** <id>``
+    * ``event_json``: the event as a JSON object of its name, datetime and ts_ms
+    """
+    if style == "word_count":
+        line = F.concat(F.col("word"), F.lit(" : "), F.col("cnt").cast("string"))
+    elif style == "pair":
+        line = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")"))
+    elif style == "late_reading":
+        line = F.concat(F.lit("*** late reading *** "), F.col("id"))
+    elif style == "event_json":
+        line = F.to_json(F.struct("name", "datetime", "ts_ms"))
+    else:
+        raise ValueError(f"unknown style {style!r}")
+    return df.select(line.alias("line"))

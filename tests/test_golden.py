@@ -192,3 +192,15 @@ def test_countdown_and_general_loop_agree(spark):
         I.countdown(big)[1].collect()
     with pytest.raises(I.RoundLimitError):
         I.iterate_rows(big, "other", lambda v: v - 1, lambda v: v > 0, max_rounds=3)
+
+
+def test_render_project_and_union(spark):
+    counts = spark.createDataFrame([("to", 2)], "word string, cnt long")
+    assert T.render_records(counts, "word_count").first()["line"] == "to : 2"
+    assert T.render_records(counts, "pair").first()["line"] == "(to,2)"
+    ev = spark.createDataFrame([("1", "2020-06-01 15:00:06", 1591023606000)], "name string, datetime string, ts_ms long")
+    assert T.render_records(ev, "event_json").first()["line"] == \
+        '{"name":"1","datetime":"2020-06-01 15:00:06","ts_ms":1591023606000}'
+    df = readings(spark, [(1, 0, "s", 0, 1.0), (1, 0, "s", 0, 1.0)])
+    assert T.project_readings(df, "id", "temperature").count() == 2
+    assert T.union_inputs(df, df).count() == 4
