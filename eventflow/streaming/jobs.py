@@ -195,6 +195,55 @@ def late_updates(stream: DataFrame, key: str, ts: str, size_ms: int, delay_ms: i
         step, schema, "windows string", "append", GroupStateTimeout.NoTimeout)
 
 
+def early_counts(stream: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
+                 every_ms: int = 1000, buckets: int = 64) -> DataFrame:
+    """Cumulative window counts while open, at most once per watermark interval, then final.
+
+    Per window the state holds its count and its next timer.  When a state group sees
+    a new watermark ``w`` (Spark's, read inside the function), each open window emits
+    its final count if ``w >= end - 1``, else an early count when ``w`` reached its
+    timer, and re-arms the timer at the next ``every_ms`` boundary; then the group's new
+    rows join their windows unless the watermark already reached ``end - 1``.  Groups
+    see the watermark when they receive rows, so a quiet group reports at its next row.
+    """
+    rows = stream.withColumn("_event_time", F.timestamp_millis(F.col(ts))) \
+        .withWatermark("_event_time", f"{delay_ms} milliseconds") \
+        .withColumn("window_end_ms", window_end(F.col(ts), size_ms)) \
+        .withColumn("_group", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    schema = f"{key} string, window_end_ms bigint, wm_ms bigint, cnt bigint, is_final boolean"
+
+    def step(_group: tuple, pdfs, state: GroupState):
+        raw_wm = state.getCurrentWatermarkMs()
+        wm = raw_wm if raw_wm > 0 else None
+        st = json.loads(state.get[0]) if state.exists else {"seen": None, "windows": {}}
+        out = []
+        if wm is not None and (st["seen"] is None or wm > st["seen"]):
+            for slot, w in list(st["windows"].items()):
+                name, end = json.loads(slot)
+                if wm >= end - 1:
+                    out.append([name, end, wm, w["cnt"], True])
+                    del st["windows"][slot]
+                elif w["timer"] is None or wm >= w["timer"]:
+                    out.append([name, end, wm, w["cnt"], False])
+                    w["timer"] = (wm // every_ms + 1) * every_ms
+            st["seen"] = wm
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+        for row in pdf.to_dict("records"):
+            end = int(row["window_end_ms"])
+            if wm is not None and wm >= end - 1:
+                continue
+            slot = json.dumps([row[key], end])
+            timer = None if wm is None else (wm // every_ms + 1) * every_ms
+            w = st["windows"].setdefault(slot, {"cnt": 0, "timer": timer})
+            w["cnt"] += 1
+        state.update((json.dumps(st),))
+        if out:
+            yield pd.DataFrame(out, columns=[key, "window_end_ms", "wm_ms", "cnt", "is_final"])
+
+    return rows.groupBy("_group").applyInPandasWithState(
+        step, schema, "early string", "append", GroupStateTimeout.NoTimeout)
+
+
 def _text(v) -> str | None:
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
 

@@ -163,6 +163,14 @@ def start_late_updates(readings: DataFrame, sink: str, checkpoint: str, size_ms:
     return J.start_to_table(out, sink, checkpoint, available_now)
 
 
+def start_early_counts(readings: DataFrame, sink: str, checkpoint: str, size_ms: int = 30_000,
+                       every_ms: int = 1000, buckets: int = 64,
+                       available_now: bool = True) -> StreamingQuery:
+    """Early cumulative counts per sensor window once per watermark second, then final."""
+    out = J.early_counts(_valid(readings), "id", "ts_ms", size_ms, DELAY_MS, every_ms, buckets)
+    return J.start_to_table(out, sink, checkpoint, available_now)
+
+
 def start_freezing_alarms(readings: DataFrame, main: str, alarms: str, checkpoint: str,
                           below: float = 32.0, available_now: bool = True) -> StreamingQuery:
     rows = _valid(readings).select("seq", "id", "ts_ms", "temperature")

@@ -288,3 +288,18 @@ def test_late_update_stream(spark, tmp_path, readings):
     got = Counter(tuple(r) for r in spark.read.parquet(sink).select("id", "window_end_ms", "cnt", "kind").collect())
     assert got and not (got - want)
     assert all(got[k] == v for k, v in want.items() if k[3] == "update")
+
+
+def test_early_count_stream(spark, tmp_path, readings):
+    sink = str(tmp_path / "early")
+    _run_twice(spark, readings, "sensor_readings", 1, tmp_path,
+               lambda s: runs.start_early_counts(s, sink, str(tmp_path / "ckpt"), buckets=1))
+    valid = T.valid_readings(_batch(spark, readings))
+    want = Counter(tuple(r) for r in W.early_counts(valid, "id", "ts_ms", 30_000, 5000).select(
+        "id", "window_end_ms", "wm_ms", "cnt", "is_final").collect())
+    got = Counter(tuple(r) for r in spark.read.parquet(sink).select(
+        "id", "window_end_ms", "wm_ms", "cnt", "is_final").collect())
+    assert got and not (got - want)
+    ts = [r["ts_ms"] for r in valid.orderBy("seq").collect()]
+    seen = max(ts[:-1]) - 5000
+    assert all(got[k] == v for k, v in want.items() if k[2] is not None and k[2] <= seen)
