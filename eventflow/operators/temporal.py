@@ -71,6 +71,24 @@ def level_intervals(smoke: DataFrame, level: str = "level", arrival: str = "arri
     return ends.select("level", F.col(arrival).alias("start_ms"), "end_ms")
 
 
+def readings_at_level(readings: DataFrame, smoke: DataFrame, level: str = "High",
+                      arrival: str = "arrival_ms", slot_ms: int = SLOT_MS) -> DataFrame:
+    """Readings that arrive while the shared control level is ``level``.
+
+    The level starts Low and holds until replaced; on equal arrival times the control
+    row applies first.  Runs of the level are joined on time slots; the last run, which
+    has no end, is at most one row and becomes a plain filter.
+    """
+    runs = level_intervals(smoke, arrival=arrival).where(F.col("level") == level)
+    closed = runs.where(F.col("end_ms").isNotNull() & (F.col("start_ms") < F.col("end_ms")))
+    joined = _slot_join(readings, closed, [], arrival, "start_ms", "end_ms", slot_ms) \
+        .drop("start_ms", "end_ms")
+    last = runs.where(F.col("end_ms").isNull()).select("start_ms").first()
+    if last is not None:
+        joined = joined.unionByName(readings.where(F.col(arrival) >= F.lit(last["start_ms"])))
+    return joined
+
+
 def fire_alerts(readings: DataFrame, smoke: DataFrame, above: float = 100.0,
                 value: str = "temperature", arrival: str = "arrival_ms",
                 slot_ms: int = SLOT_MS) -> DataFrame:
@@ -82,15 +100,8 @@ def fire_alerts(readings: DataFrame, smoke: DataFrame, above: float = 100.0,
     ``message``.
     """
     hot = readings.where(F.col(value) > F.lit(above))
-    runs = level_intervals(smoke, arrival=arrival).where(F.col("level") == "High")
-    closed = runs.where(F.col("end_ms").isNotNull() & (F.col("start_ms") < F.col("end_ms")))
-    joined = _slot_join(hot, closed, [], arrival, "start_ms", "end_ms", slot_ms) \
-        .drop("start_ms", "end_ms")
-    # The last run has no end; at most one row, so its start is a single number.
-    last = runs.where(F.col("end_ms").isNull()).select("start_ms").first()
-    if last is not None:
-        joined = joined.unionByName(hot.where(F.col(arrival) >= F.lit(last["start_ms"])))
-    return joined.withColumn("message", F.lit(FIRE_MESSAGE))
+    return readings_at_level(hot, smoke, "High", arrival, slot_ms) \
+        .withColumn("message", F.lit(FIRE_MESSAGE))
 
 
 def merged_open_intervals(switches: DataFrame, key: str = "id", duration: str = "duration_ms",

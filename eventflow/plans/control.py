@@ -131,3 +131,56 @@ def rising_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     alerts = TP.rising_alerts(valid(spark, base), hold_ms=1000)
     return alerts.groupBy("id").agg(F.count(F.lit(1)).alias("alerts"),
                                     F.max("alert_ms").alias("last_alert_ms"))
+
+
+def smoke_exposure_per_sensor(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor and arrival hour: readings, and readings taken while smoke was High."""
+    rows = valid(spark, base)
+    hour = window_end(F.col("arrival_ms"), 3_600_000).alias("hour_end_ms")
+    totals = rows.groupBy("id", hour).agg(F.count(F.lit(1)).alias("readings"))
+    high = TP.readings_at_level(rows, read_table(spark, base, "smoke_levels"), "High") \
+        .groupBy("id", hour).agg(F.count(F.lit(1)).alias("readings_high"))
+    return totals.join(high, ["id", "hour_end_ms"], "left").select(
+        "id", "hour_end_ms", "readings", F.coalesce("readings_high", F.lit(0)).alias("readings_high"))
+
+
+SMOKE_EXPOSURE_PER_SENSOR_SQL = f"""
+WITH c AS (
+  SELECT seq, arrival_ms, lower(trim(level)) AS level FROM smoke_levels
+  WHERE lower(trim(level)) IN ('high', 'low')),
+u AS (
+  SELECT arrival_ms, 0 AS kind, seq, level, NULL::VARCHAR AS id FROM c
+  UNION ALL
+  SELECT arrival_ms, 1, seq, NULL, id FROM sensor_readings WHERE {VALID_READING_FILTER}),
+l AS (
+  SELECT *, last_value(level IGNORE NULLS) OVER (
+              ORDER BY arrival_ms, kind, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lvl
+  FROM u)
+SELECT id, arrival_ms - (((arrival_ms % 3600000) + 3600000) % 3600000) + 3600000 AS hour_end_ms,
+       count(*) AS readings, count(*) FILTER (WHERE lvl = 'high') AS readings_high
+FROM l WHERE kind = 1 GROUP BY 1, 2
+"""
+
+
+def switch_utilisation(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor: merged open intervals, total open time and readings its gate let through."""
+    intervals = TP.merged_open_intervals(read_table(spark, base, "filter_switches"))
+    opened = intervals.groupBy("id").agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.sum(F.col("close_ms") - F.col("open_ms")).alias("open_ms_total"),
+        F.sum("switches").alias("switches"))
+    passed = switch_gated_readings_job(spark, base).groupBy("id").agg(
+        F.count(F.lit(1)).alias("passing_readings"))
+    return opened.join(passed, "id", "left").select(
+        "id", "intervals", "switches", "open_ms_total",
+        F.coalesce("passing_readings", F.lit(0)).alias("passing_readings"))
+
+
+SWITCH_UTILISATION_SQL = f"""
+WITH m AS ({SWITCH_OPEN_INTERVALS_SQL}),
+o AS (SELECT id, count(*) AS intervals, sum(switches) AS switches,
+             sum(close_ms - open_ms) AS open_ms_total FROM m GROUP BY id),
+p AS (SELECT id, count(*) AS passing_readings FROM ({SWITCH_GATED_READINGS_JOB_SQL}) GROUP BY id)
+SELECT o.id, intervals, switches, open_ms_total, coalesce(passing_readings, 0) AS passing_readings
+FROM o LEFT JOIN p USING (id)
+"""

@@ -1,4 +1,4 @@
-"""Small pure-Python models of the stateful rules, used as brute-force references."""
+"""Small pure-Python models of the stateful rules, used as brute-force checks."""
 
 from __future__ import annotations
 
