@@ -80,7 +80,8 @@ def readings_at_level(readings: DataFrame, smoke: DataFrame, level: str = "High"
     has no end, is at most one row and becomes a plain filter.
     """
     runs = level_intervals(smoke, arrival=arrival).where(F.col("level") == level)
-    closed = runs.where(F.col("end_ms").isNotNull() & (F.col("start_ms") < F.col("end_ms")))
+    closed = runs.where(F.col("end_ms").isNotNull() & (F.col("start_ms") < F.col("end_ms"))) \
+        .select("start_ms", "end_ms")
     joined = _slot_join(readings, closed, [], arrival, "start_ms", "end_ms", slot_ms) \
         .drop("start_ms", "end_ms")
     last = runs.where(F.col("end_ms").isNull()).select("start_ms").first()

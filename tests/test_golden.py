@@ -126,6 +126,12 @@ def test_fire_alert_boundaries(spark):
     df = readings(spark, [(3, 5, "s", 5, 120.0), (4, 10, "s", 10, 101.0), (5, 20, "s", 20, 100.0),
                           (6, 30, "s", 30, 150.0)])
     assert [r["seq"] for r in TP.fire_alerts(df, smoke).collect()] == [4]
+    # the last run is High and has no end: every later hot reading alerts
+    still_high = spark.createDataFrame([(1, 10, "High"), (2, 30, "Unknown"), (7, 25, "HIGH")],
+                                       "seq long, arrival_ms long, level string")
+    assert sorted(r["seq"] for r in TP.fire_alerts(df, still_high).collect()) == [4, 6]
+    empty = spark.createDataFrame([], "seq long, arrival_ms long, level string")
+    assert TP.fire_alerts(df, empty).count() == 0
 
 
 def test_gate_boundaries(spark):
