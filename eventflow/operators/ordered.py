@@ -50,7 +50,7 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     def quantiles(k: int) -> tuple[int, list]:
         probs = [i / k for i in range(1, k)] or [0.5]
         row = df.agg(F.count(F.col(order_col)).alias("n"),
-                     F.percentile_approx(F.col(order_col), probs, max(10_000, 20 * k)).alias("q")).first()
+                     F.percentile_approx(F.col(order_col), probs, _accuracy(k)).alias("q")).first()
         return row["n"], row["q"] or []
 
     # One pass gives the count and the quantiles for the minimum bucket count; a second
@@ -71,6 +71,12 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     return bucketed.drop(tmp).withColumn(out, F.col(out).cast("int")), len(splits) + 1
 
 
+def _accuracy(k: int) -> int:
+    """Sketch accuracy for ``k`` buckets: fine enough to balance them, capped so the
+    per-task quantile sketch stays a few megabytes however large the table."""
+    return min(max(10_000, 20 * k), 1_000_000)
+
+
 def _agg(how: str, col: Column) -> Column:
     return {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}[how](col)
 

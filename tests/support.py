@@ -44,9 +44,32 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _tolerant_equal(a: Counter, b: Counter) -> bool:
+    """Same rows up to float rounding: pair rows sorted on a coarse key, compare closely."""
+    left, right = sorted(a.elements(), key=lambda r: repr(_coarse(r))), \
+        sorted(b.elements(), key=lambda r: repr(_coarse(r)))
+    return len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right))
+
+
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     a, b = normalise(spark_rows), normalise(duck_rows)
-    if a == b:
+    if a == b or _tolerant_equal(a, b):
         return ""
     only_a, only_b = a - b, b - a
     return (f"spark {sum(a.values())} rows, sql {sum(b.values())} rows; "
