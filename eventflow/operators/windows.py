@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import window_end
-from eventflow.operators.ordered import (BROADCAST_BUCKET_ROWS, BUCKET, add_order_buckets,
+from eventflow.operators.ordered import (BROADCAST_BUCKET_ROWS, add_order_buckets,
                                          running_aggregate)
 from eventflow.operators.watermarks import window_closed, with_max_event_time, with_watermark
 from eventflow.session import reuse_point
