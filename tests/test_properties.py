@@ -69,3 +69,19 @@ def test_watermark_and_running_max_ignore_partitioning(spark, rows):
     best = [sorted(tuple(r) for r in R.running_max_row(df).select("seq", "max_seq").collect())
             for df in (one, many)]
     assert best[0] == best[1]
+
+
+def test_buckets_split_a_hot_key(spark):
+    n = 20_000
+    # one key holds 90 % of the rows; seq values are clumped in two dense runs
+    rows = [(i if i < n // 2 else 10**12 + i, "hot" if i % 10 else f"k{i % 50}") for i in range(n)]
+    df = spark.createDataFrame(rows, "seq long, key string")
+    from eventflow.operators.ordered import add_order_buckets
+    bucketed, k = add_order_buckets(df, "seq", min_buckets=16)
+    assert k >= 16
+    sizes = [r["count"] for r in bucketed.where("key = 'hot'").groupBy("_bucket").count().collect()]
+    assert len(sizes) >= 16 and max(sizes) <= 2 * (0.9 * n) / 16
+    summed = R.running_sum(spark.createDataFrame([(s, 1 if key == "hot" else 2, 1, 0) for s, key in rows],
+                                                 "seq long, key long, value long, other int"))
+    top = summed.where("key = 1").agg({"sum_value": "max"}).first()[0]
+    assert top == sum(1 for _, key in rows if key == "hot")
