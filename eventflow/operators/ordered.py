@@ -29,23 +29,27 @@ from eventflow.session import shuffle_partitions
 BUCKET = "_bucket"
 # Upper bound on rows one in-bucket window sorts; sized for a task's memory.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Below this many rows per bucket, task overhead outweighs the work.
+MIN_ROWS_PER_BUCKET = 10_000
 # Bucket tables up to this many rows are broadcast; beyond it they join by shuffle.
 BROADCAST_BUCKET_ROWS = 200_000
 
 
 def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                      min_buckets: int | None = None) -> tuple[DataFrame, int]:
+                      min_buckets: int | None = None,
+                      min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
     """Add ``out``: a bucket number that never decreases as ``order_col`` grows.
 
     Buckets hold roughly equal numbers of rows (approximate quantiles of the order
-    column), at least ``min_buckets`` (default: 4 x shuffle partitions) so every core
-    gets work, and at most ``rows_per_bucket`` rows each.  Returns the frame and the
-    bucket count, which bounds the size of per-bucket tables.
+    column): at most ``rows_per_bucket`` rows each, at least ``min_buckets`` (default:
+    4 x the cluster's default parallelism) so every core gets work, but no bucket
+    smaller than ``min_rows_per_bucket`` rows, where tasks would cost more than the
+    work.  Returns the frame and the bucket count, which bounds per-bucket tables.
     """
     spark = df.sparkSession
     if min_buckets is None:
-        min_buckets = 4 * shuffle_partitions(spark)
+        min_buckets = 4 * _parallelism(spark)
 
     def quantiles(k: int) -> tuple[int, list]:
         probs = [i / k for i in range(1, k)] or [0.5]
@@ -53,14 +57,17 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
                      F.percentile_approx(F.col(order_col), probs, _accuracy(k)).alias("q")).first()
         return row["n"], row["q"] or []
 
-    # One pass gives the count and the quantiles for the minimum bucket count; a second
-    # pass with finer quantiles is needed only when buckets would exceed their row bound.
+    # One pass gives the count and the quantiles for the minimum bucket count.  Fewer
+    # buckets take every few of those quantiles; more need a second, finer pass.
     n, q = quantiles(min_buckets)
-    k = max(1, min(n, max(min_buckets, math.ceil(n / rows_per_bucket))))
+    k = max(1, min(math.ceil(n / min_rows_per_bucket),
+                   max(min_buckets, math.ceil(n / rows_per_bucket))))
     if k <= 1:
         return df.withColumn(out, F.lit(0)), 1
     if k > min_buckets:
         n, q = quantiles(k)
+    elif k < min_buckets and q:
+        q = [q[min(len(q) - 1, round(j * min_buckets / k) - 1)] for j in range(1, k)]
     splits = sorted({float(s) for s in q})
     if not splits:
         return df.withColumn(out, F.lit(0)), 1
@@ -71,6 +78,13 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     return bucketed.drop(tmp).withColumn(out, F.col(out).cast("int")), len(splits) + 1
 
 
+def _parallelism(spark) -> int:
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return shuffle_partitions(spark)
+
+
 def _accuracy(k: int) -> int:
     """Sketch accuracy for ``k`` buckets: fine enough to balance them, capped so the
     per-task quantile sketch stays a few megabytes however large the table."""

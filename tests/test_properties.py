@@ -77,7 +77,7 @@ def test_buckets_split_a_hot_key(spark):
     rows = [(i if i < n // 2 else 10**12 + i, "hot" if i % 10 else f"k{i % 50}") for i in range(n)]
     df = spark.createDataFrame(rows, "seq long, key string")
     from eventflow.operators.ordered import add_order_buckets
-    bucketed, k = add_order_buckets(df, "seq", min_buckets=16)
+    bucketed, k = add_order_buckets(df, "seq", min_buckets=16, min_rows_per_bucket=100)
     assert k >= 16
     sizes = [r["count"] for r in bucketed.where("key = 'hot'").groupBy("_bucket").count().collect()]
     assert len(sizes) >= 16 and max(sizes) <= 2 * (0.9 * n) / 16
