@@ -159,7 +159,8 @@ def rising_alerts(readings: DataFrame, key: str = "id", value: str = "temperatur
     rise.  Those rows cut each key's events into independent segments; only within a
     segment is the greedy timer chain sequential.  Segments are processed by a sorted
     ``mapInPandas`` that streams rows with constant state per key, so a hot key is
-    spread over many segments and tasks.
+    spread over many segments and tasks.  Segments whose rises all fall within one
+    hold time (most of them) are settled with plain aggregates instead.
     """
     rows = readings.select(key, order, arrival, value)
     bucketed, k = add_order_buckets(rows, order)
@@ -220,10 +221,27 @@ def rising_alerts(readings: DataFrame, key: str = "id", value: str = "temperatur
         if out_keys:
             yield pd.DataFrame({key: out_keys, "alert_ms": out_times})
 
+    # Most segments are short: when all of a segment's rises fall within one hold time,
+    # its first rise starts the only timer, which fires unless the next event is a fall
+    # arriving before it.  Only the remaining segments need the sequential chain.
+    spans = events.groupBy(key, "segment").agg(
+        F.min(F.when(F.col("rise"), F.col(arrival))).alias("first_rise"),
+        F.max(F.when(F.col("rise"), F.col(arrival))).alias("last_rise"),
+        F.max_by(F.struct("next_rise", "next_at"), F.col(order)).alias("after"))
+    short = spans.where(F.col("last_rise") - F.col("first_rise") < hold_ms) \
+        .withColumn("alert_ms", F.col("first_rise") + F.lit(hold_ms))
+    cancelled = F.coalesce(F.col("after.next_rise") == F.lit(False), F.lit(False)) \
+        & F.coalesce(F.col("after.next_at") < F.col("alert_ms"), F.lit(False))
+    short_alerts = short.where(~cancelled).select(key, F.col("alert_ms").cast("bigint"))
+    long_segments = spans.where(F.col("last_rise") - F.col("first_rise") >= hold_ms) \
+        .select(key, "segment")
+    long_events = events.join(long_segments, [key, "segment"], "left_semi")
+
     schema = f"{key} string, alert_ms bigint"
-    return (events.repartition(key, "segment")
-            .sortWithinPartitions(key, "segment", order)
-            .mapInPandas(chain, schema))
+    chained = (long_events.repartition(key, "segment")
+               .sortWithinPartitions(key, "segment", order)
+               .mapInPandas(chain, schema))
+    return short_alerts.unionByName(chained)
 
 
 def rising_message(key_col: Column) -> Column:
