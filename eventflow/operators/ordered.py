@@ -62,15 +62,18 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     n, q = quantiles(min_buckets)
     k = max(1, min(math.ceil(n / min_rows_per_bucket),
                    max(min_buckets, math.ceil(n / rows_per_bucket))))
+    # One bucket: a column-dependent zero, so joins on the bucket stay equi-joins
+    # instead of being folded into a constant condition.
+    single = F.when(F.col(order_col).isNotNull(), F.lit(0))
     if k <= 1:
-        return df.withColumn(out, F.lit(0)), 1
+        return df.withColumn(out, single), 1
     if k > min_buckets:
         n, q = quantiles(k)
     elif k < min_buckets and q:
         q = [q[min(len(q) - 1, round(j * min_buckets / k) - 1)] for j in range(1, k)]
     splits = sorted({float(s) for s in q})
     if not splits:
-        return df.withColumn(out, F.lit(0)), 1
+        return df.withColumn(out, single), 1
     tmp = f"{out}_order"
     bucketizer = Bucketizer(splits=[-math.inf] + splits + [math.inf], inputCol=tmp,
                             outputCol=out, handleInvalid="keep")

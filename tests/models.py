@@ -57,3 +57,29 @@ def rising_alerts(rows, hold=1000):
         if timer is not None:
             out.append((k, timer))
     return out
+
+
+def late_updates(rows, size=10_000, delay=5000, lateness=5000):
+    """First firings and late updates per window, replaying rows in seq order."""
+    out, windows, max_ts = [], {}, None
+    for r in sorted(rows, key=lambda r: r["seq"]):
+        wm = None if max_ts is None else max_ts - delay
+        ts = r["ts_ms"]
+        end = ts - ts % size + size
+        if wm is not None:
+            for (k, e), w in windows.items():
+                if not w["fired"] and wm >= e - 1:
+                    out.append((k, e, w["cnt"], "first"))
+                    w["fired"] = True
+        slot = (r["id"], end)
+        if wm is None or wm < end - 1 + lateness:
+            w = windows.setdefault(slot, {"cnt": 0, "fired": False})
+            w["cnt"] += 1
+            if wm is not None and wm >= end - 1:
+                out.append((slot[0], end, w["cnt"], "update" if w["fired"] else "first"))
+                w["fired"] = True
+        max_ts = ts if max_ts is None else max(max_ts, ts)
+    for (k, e), w in windows.items():
+        if not w["fired"]:
+            out.append((k, e, w["cnt"], "first"))
+    return out

@@ -85,3 +85,14 @@ def test_buckets_split_a_hot_key(spark):
                                                  "seq long, key long, value long, other int"))
     top = summed.where("key = 1").agg({"sum_value": "max"}).first()[0]
     assert top == sum(1 for _, key in rows if key == "hot")
+
+
+@SETTINGS
+@given(feeds, st.integers(1, 5))
+def test_late_updates_match_replay(spark, rows, partitions):
+    data, df = _frame(spark, rows, partitions)
+    want = Counter(models.late_updates(
+        [{"seq": s, "id": k, "ts_ms": ts} for s, _, k, ts, _ in data], size=3000, delay=500, lateness=2000))
+    got = Counter(tuple(r) for r in W.late_updates(df, "id", "ts_ms", 3000, 500, 2000).select(
+        "id", "window_end_ms", "cnt", "kind").collect())
+    assert got == want
