@@ -37,3 +37,17 @@ def test_quarantine_and_late_split_tables(spark, data_root, tmp_path):
     assert spark.read.parquet(on_time).count() + spark.read.parquet(late).count() == \
         sensors.valid(spark, base).count()
     assert spark.read.parquet(late).where("message NOT LIKE '*** late reading *** %'").count() == 0
+
+
+def test_broker_frames_decode_to_table_columns(spark):
+    from eventflow.operators.telemetry import fault_lines
+    from eventflow.sources.broker import decode_messages
+    # a made-up broker record shaped like the connector's output
+    raw = spark.createDataFrame(
+        [(b"VX1", bytearray(b'{"qtgzzs":2,"sj":1}'), "telemetry", 1, 42, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    decoded = decode_messages(raw)
+    assert decoded.columns == ["kafka_partition", "kafka_offset", "kafka_ts", "kafka_key", "value"]
+    row = decoded.first()
+    assert (row["kafka_partition"], row["kafka_offset"], row["kafka_key"]) == (1, 42, "VX1")
+    assert [r["kafka_offset"] for r in fault_lines(decoded).collect()] == [42]
