@@ -21,6 +21,7 @@ READING_COLS = ["seq", "id", "ts_ms", "temperature"]
 
 
 def smoke_level_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of constant smoke level, by arrival time."""
     return TP.level_intervals(read_table(spark, base, "smoke_levels"))
 
 
@@ -37,6 +38,7 @@ FROM s
 
 
 def fire_alert_job(spark: SparkSession, base: str) -> DataFrame:
+    """Readings above 100 °F that arrive while the shared smoke level is High."""
     alerts = TP.fire_alerts(valid(spark, base), read_table(spark, base, "smoke_levels"))
     return alerts.select(*READING_COLS, "message")
 
@@ -60,6 +62,7 @@ WHERE kind = 1 AND lvl = 'high' AND temperature > 100
 
 
 def fire_alerts_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Fire alerts per sensor and one-minute event-time window, with the top temperature."""
     alerts = fire_alert_job(spark, base)
     return alerts.groupBy("id", window_end(F.col("ts_ms"), 60_000).alias("window_end_ms")).agg(
         F.count(F.lit(1)).alias("alerts"), F.max("temperature").alias("max_temperature"))
@@ -74,6 +77,7 @@ FROM a GROUP BY ALL
 
 
 def switch_open_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor, the merged arrival-time intervals in which its filter gate is open."""
     return TP.merged_open_intervals(read_table(spark, base, "filter_switches")) \
         .select("id", "open_ms", "close_ms", "switches")
 
@@ -94,6 +98,7 @@ FROM g GROUP BY id, island
 
 
 def switch_gated_readings_job(spark: SparkSession, base: str) -> DataFrame:
+    """Readings that arrive while a filter switch holds their sensor's gate open."""
     return TP.gate_readings(valid(spark, base), read_table(spark, base, "filter_switches")) \
         .select(*READING_COLS)
 
@@ -109,6 +114,7 @@ WHERE r.id IS NOT NULL AND r.ts_ms IS NOT NULL AND r.temperature IS NOT NULL
 
 
 def gated_window_average(spark: SparkSession, base: str) -> DataFrame:
+    """Mean temperature of gated readings per sensor and 15-second window."""
     gated = switch_gated_readings_job(spark, base)
     return gated.groupBy("id", window_end(F.col("ts_ms"), 15_000).alias("window_end_ms")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temp"))
@@ -123,11 +129,13 @@ FROM g GROUP BY ALL
 
 
 def rising_temperature_alert_job(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts when a sensor rose and no fall arrived within one second."""
     alerts = TP.rising_alerts(valid(spark, base), hold_ms=1000)
     return alerts.select("id", "alert_ms", TP.rising_message(F.col("id")).alias("message"))
 
 
 def rising_alert_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor: rising-temperature alerts and the time of the last one."""
     alerts = TP.rising_alerts(valid(spark, base), hold_ms=1000)
     return alerts.groupBy("id").agg(F.count(F.lit(1)).alias("alerts"),
                                     F.max("alert_ms").alias("last_alert_ms"))

@@ -10,6 +10,7 @@ from eventflow.sources.tables import read_table
 
 
 def page_edits(spark: SparkSession, base: str) -> DataFrame:
+    """The page-edit feed table."""
     return read_table(spark, base, "page_edits")
 
 

@@ -14,6 +14,7 @@ from eventflow.sources.tables import read_table
 
 
 def rolling_sum_job(spark: SparkSession, base: str) -> DataFrame:
+    """Running sum of value per key, carrying the key's first `other`."""
     rows = read_table(spark, base, "keyed_values")
     return R.running_sum(rows).select("seq", "key", "sum_value", "other")
 
@@ -29,6 +30,7 @@ FROM k
 
 
 def running_max_reading_job(spark: SparkSession, base: str) -> DataFrame:
+    """For every reading, its sensor's hottest reading so far (later wins ties)."""
     rows = R.running_max_row(valid(spark, base), key="id", value="temperature", order="seq",
                              fields=("ts_ms",))
     return rows.select("seq", "id", "max_seq", F.col("max_ts_ms").alias("ts_ms"),
@@ -46,6 +48,7 @@ SELECT seq, id, b.s AS max_seq, b.ts AS ts_ms, b.t AS temperature FROM m
 
 
 def rolling_list_concat_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per key, the concatenation of its lists so far, one row per input row."""
     rows = read_table(spark, base, "tag_lists")
     return R.running_concat(rows).select("seq", "key", "items_so_far")
 
@@ -60,6 +63,7 @@ FROM tag_lists WHERE key IS NOT NULL
 
 
 def count_window_average_job(spark: SparkSession, base: str) -> DataFrame:
+    """Integer mean of each consecutive pair of values per key."""
     rows = read_table(spark, base, "keyed_values")
     return R.count_window_average(rows, n=2).select("key", "seq", "avg")
 

@@ -53,6 +53,7 @@ SENSOR_WINDOW_AVERAGE_JOB_SQL = _closed_window_sql(
 
 
 def window_min_temperature_job(spark: SparkSession, base: str) -> DataFrame:
+    """Lowest temperature per sensor and 15-second window under a 5 s watermark."""
     return W.tumbling_aggregate(valid(spark, base), ["id"], "ts_ms", 15_000,
                                 [F.min("temperature").alias("min_temp")], delay_ms=DELAY_MS)
 
@@ -61,6 +62,7 @@ WINDOW_MIN_TEMPERATURE_JOB_SQL = _closed_window_sql(15_000, "min(temperature) AS
 
 
 def window_avg_temperature_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mean temperature per sensor and 15-second window under a 5 s watermark."""
     return W.tumbling_aggregate(valid(spark, base), ["id"], "ts_ms", 15_000,
                                 [F.avg("temperature").alias("avg_temp")], delay_ms=DELAY_MS)
 
@@ -69,6 +71,7 @@ WINDOW_AVG_TEMPERATURE_JOB_SQL = _closed_window_sql(15_000, "avg(temperature) AS
 
 
 def window_min_max_temperature_job(spark: SparkSession, base: str) -> DataFrame:
+    """Lowest and highest temperature per sensor and 5-second window under a 5 s watermark."""
     return W.tumbling_aggregate(valid(spark, base), ["id"], "ts_ms", 5000,
                                 [F.min("temperature").alias("min_temp"),
                                  F.max("temperature").alias("max_temp")], delay_ms=DELAY_MS)
@@ -79,6 +82,7 @@ WINDOW_MIN_MAX_TEMPERATURE_JOB_SQL = _closed_window_sql(
 
 
 def custom_window_count_job(spark: SparkSession, base: str) -> DataFrame:
+    """Final reading count per sensor and 30-second window under a 5 s watermark."""
     return W.tumbling_aggregate(valid(spark, base), ["id"], "ts_ms", 30_000,
                                 [F.count(F.lit(1)).alias("cnt")], delay_ms=DELAY_MS)
 
@@ -108,6 +112,7 @@ SELECT 'late', id, window_end_ms, NULL::BIGINT, seq FROM t WHERE is_late
 
 def window_count_late_update_job(spark: SparkSession, base: str,
                                  lateness_ms: int = 5000) -> DataFrame:
+    """First count per 10-second window when it closes, then one update per late row within the lateness."""
     return W.late_updates(valid(spark, base), "id", "ts_ms", 10_000, DELAY_MS, lateness_ms)
 
 
@@ -157,6 +162,7 @@ def write_late_split(spark: SparkSession, base: str, on_time_path: str, late_pat
 
 
 def late_counts_per_window(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor window: readings that arrived after it closed and the largest delay behind the watermark."""
     rows = with_watermark(W.with_window_end(valid(spark, base), "ts_ms", 10_000), DELAY_MS)
     late = rows.where(window_closed(F.col("window_end_ms"), F.col("wm_ms")))
     return late.groupBy("id", "window_end_ms").agg(
@@ -194,6 +200,7 @@ FROM r, d GROUP BY delay_ms
 
 
 def periodic_watermark_audit(spark: SparkSession, base: str, delay_ms: int = 60_000) -> DataFrame:
+    """The bounded-delay (60 s) watermark each valid reading sees."""
     return with_watermark(valid(spark, base), delay_ms).select("seq", "id", "ts_ms", "wm_ms")
 
 

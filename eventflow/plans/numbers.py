@@ -10,6 +10,7 @@ from eventflow.sources.tables import read_table
 
 
 def keyed_values(spark: SparkSession, base: str) -> DataFrame:
+    """The keyed numbers table."""
     return read_table(spark, base, "keyed_values")
 
 

@@ -19,10 +19,12 @@ VALID_READING_FILTER = ("id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
+    """The raw sensor readings table."""
     return read_table(spark, base, "sensor_readings")
 
 
 def valid(spark: SparkSession, base: str) -> DataFrame:
+    """Readings with an id, an event time and a real temperature."""
     return T.valid_readings(readings(spark, base))
 
 
@@ -50,6 +52,7 @@ def write_quarantine(spark: SparkSession, base: str, clean_path: str, quarantine
 
 
 def celsius_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid reading converted from Fahrenheit to Celsius."""
     return T.to_celsius(valid(spark, base)).select("seq", "id", "ts_ms", "celsius")
 
 
@@ -60,6 +63,7 @@ FROM sensor_readings WHERE {VALID_READING_FILTER}
 
 
 def filter_warm_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Valid readings at or above 25 °F, unchanged."""
     return T.filter_threshold(valid(spark, base), minimum=25.0) \
         .select("seq", "id", "ts_ms", "temperature")
 
@@ -71,6 +75,7 @@ WHERE {VALID_READING_FILTER} AND temperature >= 25.0
 
 
 def project_reading_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Sensor id and temperature of every valid reading, duplicates kept."""
     return valid(spark, base).select("seq", "id", "temperature")
 
 
@@ -78,6 +83,7 @@ PROJECT_READING_IDS_SQL = f"SELECT seq, id, temperature FROM sensor_readings WHE
 
 
 def split_sensor_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Each reading's id split at underscores, one row per piece."""
     return T.split_ids(readings(spark, base))
 
 
@@ -118,6 +124,7 @@ def write_freezing_alarms(spark: SparkSession, base: str, main_path: str, alarm_
 
 
 def freezing_alarm_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor: freezing alarms raised and the first and last alarm times."""
     _, alarms = T.freezing_alarms(valid(spark, base))
     return alarms.groupBy("id").agg(F.count(F.lit(1)).alias("alarms"),
                                     F.min("ts_ms").alias("first_ts_ms"),

@@ -17,6 +17,7 @@ from eventflow.sources.text import render_pair, write_lines
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
+    """The text lines table."""
     return read_table(spark, base, "text_lines")
 
 
@@ -32,6 +33,7 @@ FROM (SELECT *, list_filter(regexp_split_to_array(lower(replace(value, chr(304),
 
 
 def word_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Final count of every word over all lines."""
     return X.word_totals(lines(spark, base))
 
 
@@ -39,6 +41,7 @@ WORD_TOTALS_SQL = f"SELECT word, count(*) AS cnt FROM ({_WORDS_SQL}) GROUP BY wo
 
 
 def word_count_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Word counts per input file."""
     return X.word_counts_by(lines(spark, base), "file_name")
 
 
@@ -87,6 +90,7 @@ FROM text_lines"""
 
 
 def socket_window_word_count_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw whitespace tokens per 5-second arrival window, rendered 'word : count'."""
     counts = X.windowed_token_counts(lines(spark, base), WHITESPACE_CHAR, size_ms=5000)
     return counts.select("window_end_ms", "word", "cnt",
                          F.concat(F.col("word"), F.lit(" : "), F.col("cnt")).alias("line"))
@@ -100,6 +104,7 @@ FROM ({_java_split_sql('[ \\t\\n\\x0B\\f\\r]')}) GROUP BY 1, 2
 
 
 def socket_window_word_count_space_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw space-separated tokens per 5-second arrival window."""
     return X.windowed_token_counts(lines(spark, base), SPACE_CHAR, size_ms=5000) \
         .select("window_end_ms", "word", "cnt")
 
@@ -112,6 +117,7 @@ FROM ({_java_split_sql('[ ]')}) GROUP BY 1, 2
 
 
 def windowed_top_words(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent words in each 5-second arrival window."""
     return X.top_words(X.windowed_word_counts(lines(spark, base), size_ms=5000), k=10)
 
 
@@ -127,10 +133,12 @@ SELECT window_end_ms, rank::INTEGER AS rank, word, cnt FROM r WHERE rank <= 10
 
 
 def approx_distinct_words_per_window(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct words per one-minute arrival window."""
     return X.approx_distinct_words(lines(spark, base), size_ms=60_000)
 
 
 def approx_word_heavy_hitters(spark: SparkSession, base: str) -> DataFrame:
+    """Words making up at least 0.1 % of all word occurrences, with counts."""
     return X.heavy_hitters(lines(spark, base), support=0.001)
 
 
