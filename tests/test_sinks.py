@@ -51,3 +51,16 @@ def test_broker_frames_decode_to_table_columns(spark):
     row = decoded.first()
     assert (row["kafka_partition"], row["kafka_offset"], row["kafka_key"]) == (1, 42, "VX1")
     assert [r["kafka_offset"] for r in fault_lines(decoded).collect()] == [42]
+
+
+def test_event_parse_and_audit_tables(spark, data_root, tmp_path):
+    from eventflow.plans import events
+    base = f"{data_root}/odd"
+    parsed, rejected = str(tmp_path / "parsed"), str(tmp_path / "rejected")
+    events.write_event_parse(spark, base, parsed, rejected)
+    all_rows = events.event_line_parse(spark, base)
+    assert spark.read.parquet(parsed).count() == all_rows.where("NOT rejected").count()
+    assert spark.read.parquet(rejected).count() == all_rows.where("rejected").count()
+    audit = str(tmp_path / "audit")
+    events.write_watermark_audit(spark, base, audit)
+    assert spark.read.parquet(audit).count() == all_rows.where("NOT rejected").count()
