@@ -282,3 +282,21 @@ def similar_documents(documents: DataFrame, kind: Similarity = Similarity()) ->
 def documents_by_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of all documents by runs of three words and a similarity of 0.9."""
     return similar_documents(spark.read.parquet(table_path(folder, "documents")), Similarity(3, 90))
+
+
+def keep_one_of_each(documents: DataFrame, kind: Similarity = Similarity()) -> DataFrame:
+    """The documents without those that have a similar one with a smaller doc_id; all columns stay.
+
+    Of rows with the same doc_id one stays.  Rows without doc_id all stay.
+    """
+    groups = written(similar_documents(documents, kind), "similar_documents").where("doc_id is not null")
+    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+    # Only these rows need a look; most documents have no near duplicate.
+    special = written(ids.where("component_id != doc_id or rows > 1"), "repeated_documents")
+    repeated = special.where("component_id = doc_id").select("doc_id")
+    marked = special.select("doc_id")
+    if special.count() <= SENT_IDS:
+        repeated, marked = F.broadcast(repeated), F.broadcast(marked)
+    return (documents.join(marked, "doc_id", "left_anti")
+            .unionByName(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+            .select(*documents.columns))
