@@ -213,16 +213,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE, group_pieces: int =
     done, waiting, count, turn = [], pieces, pieces.count(), 0
     while True:
         groups = max(1, -(-count // group_pieces))
-
-        def pack(group: pd.DataFrame, turn: int = turn) -> pd.DataFrame:
-            name, offset, filled = pack_group(group["length"].tolist(), capacity)
-            first = (turn << 56) + (int(group["packing_group"].iloc[0]) << 24)
-            return group[names].assign(sequence_id=first + name, offset=offset, filled=filled)
-
-        dealt = waiting.withColumn("packing_group", F.pmod(F.xxhash64(*names, F.lit(turn)), F.lit(groups)))
-        packed = written(dealt.groupBy("packing_group").applyInPandas(
-            pack, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-            + ", sequence_id long, offset long, filled long"), "packed_pieces")
+        packed = written(_packed_groups(waiting, groups, turn, capacity), "packed_pieces")
         left = packed.where(F.col("filled") < capacity)
         left_count = left.count() if groups > 1 else 0
         if groups == 1 or left_count > 0.8 * count:
@@ -236,6 +227,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE, group_pieces: int =
     return result.drop("filled")
 
 
+def _packed_groups(pieces: DataFrame, groups: int, turn: int, capacity: int) -> DataFrame:
+    """Deal pieces to groups and pack each; sequence ids name the turn, the group and the bin."""
+    names = pieces.columns
+
+    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        name, offset, filled = pack_group(group["length"].tolist(), capacity)
+        return group[names].assign(sequence_id=(turn << 56) + (int(key[0]) << 24) + name, offset=offset, filled=filled)
+
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return (pieces.withColumn("packing_group", F.pmod(F.xxhash64(*names, F.lit(turn)), F.lit(groups)))
+            .groupBy("packing_group").applyInPandas(pack, f"{columns}, sequence_id long, offset long, filled long"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of 2048 ids."""
     return pack_documents(spark.read.parquet(table_path(folder, "documents"))).drop("copy")
