@@ -19,7 +19,7 @@ import pyarrow as pa
 from eventflow.llm.words import TextChunk, span_hashes, text_chunks
 
 # Known words per worker; beyond that the memory starts anew.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 4_000_000
 # White space outside ASCII, as UTF-8.
 WIDE_SPACES = ["\u0085", " ", " ", *map(chr, range(0x2000, 0x200B)),
                " ", " ", " ", " ", "　"]
@@ -46,11 +46,12 @@ class WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[int, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # ascending
+        self.places = np.zeros(0, np.int64)   # which of the borders belongs to a hash
         self.pool = np.zeros(1 << 20, np.uint32)
         self.borders = np.zeros(1 << 18, np.int64)
 
-    def learn(self, hashes: list[int], parts: list[str]) -> None:
+    def learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         encoded = self.encode(parts)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         known = len(self.places)
@@ -60,20 +61,26 @@ class WordIds:
         self.borders = _with_room(self.borders, known + len(parts) + 1)
         self.pool[used:used + len(flat)] = flat
         self.borders[known + 1:known + 1 + len(parts)] = used + np.cumsum(lengths)
-        self.places.update(zip(hashes, range(known, known + len(parts))))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.places = np.insert(self.places, at, np.arange(known, known + len(parts)))
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        if len(self.hashes) == 0:
+            return np.arange(len(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[at] != hashes)
 
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all spans, joined, and the number of ids of each span."""
         hashes, firsts, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.places) + len(hashes) > KNOWN_WORDS:
             self.clear()
-        listed = hashes.tolist()
-        new = [k for k, h in enumerate(listed) if h not in self.places]
-        if new:
+        new = self.missing(hashes)
+        if len(new):
             text = data.tobytes()
-            self.learn([listed[k] for k in new],
-                       [text[starts[f]:ends[f]].decode() for f in firsts[new].tolist()])
-        places = np.fromiter(map(self.places.__getitem__, listed), np.int64, len(listed))[which]
+            self.learn(hashes[new], [text[starts[f]:ends[f]].decode() for f in firsts[new].tolist()])
+        places = self.places[np.searchsorted(self.hashes, hashes)][which]
         begin = self.borders[places]
         lengths = self.borders[places + 1] - begin
         before = np.cumsum(lengths) - lengths
