@@ -13,6 +13,7 @@ of blocks.  Only as many links leave a group as are needed to keep it connected.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ from eventflow.sources.tables import table_path
 
 # Word runs that are moved to the end of every set because many texts hold them.  Which
 # ones are moved changes only the amount of work, not the links.
-FREQUENT_RUNS = 100_000
+FREQUENT_RUNS = 500_000
 # Sets compared in one step; larger groups are dealt out in pairs of blocks of this size.
 BLOCK_SETS = 256
 # Up to this many ids are sent to every task instead of dealing out all texts by id.
@@ -124,21 +125,34 @@ def text_sets(texts: pa.Array, words: int, order: Order) -> Iterator[tuple[int,
 def index_keys(codes: np.ndarray, percent: int) -> np.ndarray:
     """The index blocks that a set enters.
 
-    Of n runs, the first n - ceil(share * n) + 1 are listed.  Blocks hold sets of 2^k to
-    2^(k+1) - 1 runs.  From position i at most n - i runs can still be shared, which bounds
-    the size of a partner; if that reaches the next block, the set is listed there too.
+    Of n runs, the first n - ceil(share * n) + 1 are listed.  A block holds sets whose sizes
+    are close enough to be linked.  From position i at most n - i runs can still be shared,
+    which bounds the size of a partner; if that reaches the next block, the set is listed
+    there too.
     """
     n = len(codes)
     if n == 0:
         return codes
     listed = codes[:n + (-percent * n // 100) + 1]
-    block = n.bit_length()
+    block, following = size_block(n, percent)
     # shared >= percent / (100 + percent) * (n + m), so m <= (100 + percent) / percent * shared - n
     partner = (100 + percent) * (n - np.arange(len(listed))) // percent - n
-    above = listed[partner >= 1 << block]
+    above = listed[partner >= following]
     return np.concatenate([mix(listed + np.uint64(block)), mix(above + np.uint64(block + 1))])
 
 
+@functools.cache
+def size_block(size: int, percent: int) -> tuple[int, int]:
+    """The block of a set size, and the smallest size of the next block.
+
+    The largest partner of any set in a block lies in the next block at most.
+    """
+    block, following = 0, 100 // percent + 1
+    while size >= following:
+        block, following = block + 1, 100 * following // percent + 1
+    return block, following
+
+
 SET_SCHEMA = "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"
 
 
