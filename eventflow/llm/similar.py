@@ -1,11 +1,11 @@
 """Documents whose sets of word runs are nearly equal, by an exact Jaccard join.
 
 Texts with equal sets count as one.  Each set lists its rarest word runs in an index; two
-sets as similar as asked share at least one of these.  Index lists are cut into blocks by
+sets as similar as asked share several of these.  Index lists are cut into blocks by
 set size, and a set enters the block of larger sets only from positions that leave enough
 of it to overlap: all other blocks are skipped.
 
-The sets of all lists that name the same leading set are compared together.  There the
+Pairs that share enough entries, and all sets of long lists, are compared in groups.  There the
 overlaps of a set are derived from those of a highly similar set already compared, by
 looking up only the word runs in which the two differ.  Large groups are dealt out as pairs
 of blocks.  Only as many links leave a group as are needed to keep it connected.
@@ -34,6 +34,10 @@ FREQUENT_RUNS = 500_000
 BLOCK_SETS = 256
 # Up to this many ids are sent to every task instead of dealing out all texts by id.
 SENT_IDS = 1_000_000
+# Linked sets share this many listed runs, or as many as small sets can.
+SHARED_KEYS = 3
+# Index lists up to this length name their pairs; longer ones are compared as groups.
+SHORT_LIST = 16
 COUNTED_TOGETHER = 3_000_000
 _TOP = np.uint64(1 << 63)
 
@@ -125,32 +129,44 @@ def text_sets(texts: pa.Array, words: int, order: Order) -> Iterator[tuple[int,
 def index_keys(codes: np.ndarray, percent: int) -> np.ndarray:
     """The index blocks that a set enters.
 
-    Of n runs, the first n - ceil(share * n) + 1 are listed.  A block holds sets whose sizes
-    are close enough to be linked.  From position i at most n - i runs can still be shared,
-    which bounds the size of a partner; if that reaches the next block, the set is listed
-    there too.
+    A block holds sets whose sizes are close enough to be linked.  Of n runs, the first
+    n - ceil(share * n) + k are listed; two linked sets then share k of these or more.  From
+    position i at most n - i + k - 1 runs can be shared, which bounds the size of a partner;
+    if that reaches the next block, the set is listed there too.  The last two bits of a key
+    are the k of its block.
     """
     n = len(codes)
     if n == 0:
         return codes
-    listed = codes[:n + (-percent * n // 100) + 1]
-    block, following = size_block(n, percent)
+    block, start, following = size_block(n, percent)
+    first = n + (-percent * n // 100)
+    own, other = shared_keys(start, percent), shared_keys(following, percent)
+    listed = codes[:first + other]
     # shared >= percent / (100 + percent) * (n + m), so m <= (100 + percent) / percent * shared - n
-    partner = (100 + percent) * (n - np.arange(len(listed))) // percent - n
+    partner = (100 + percent) * (n - np.arange(len(listed)) + other - 1) // percent - n
     above = listed[partner >= following]
-    return np.concatenate([mix(listed + np.uint64(block)), mix(above + np.uint64(block + 1))])
+    return np.concatenate([_key(codes[:first + own], block, own), _key(above, block + 1, other)])
+
+
+def _key(codes: np.ndarray, block: int, shared: int) -> np.ndarray:
+    return (mix(codes + np.uint64(block)) & ~np.uint64(3)) | np.uint64(shared)
+
+
+def shared_keys(start: int, percent: int) -> int:
+    """How many keys two linked sets share in the block whose smallest size is ``start``."""
+    return min(SHARED_KEYS, -(-percent * start // 100))
 
 
 @functools.cache
-def size_block(size: int, percent: int) -> tuple[int, int]:
-    """The block of a set size, and the smallest size of the next block.
+def size_block(size: int, percent: int) -> tuple[int, int, int]:
+    """The block of a set size, its smallest size, and the smallest size of the next block.
 
     The largest partner of any set in a block lies in the next block at most.
     """
-    block, following = 0, 100 // percent + 1
+    block, start, following = 0, 1, 100 // percent + 1
     while size >= following:
-        block, following = block + 1, 100 * following // percent + 1
-    return block, following
+        block, start, following = block + 1, following, 100 * following // percent + 1
+    return block, start, following
 
 
 SET_SCHEMA = "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"
@@ -177,13 +193,26 @@ def indexed_sets(documents: DataFrame, kind: Similarity, order: Order) -> DataFr
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, SET_SCHEMA)
 
 
-def leading_groups(firsts: DataFrame) -> DataFrame:
-    """(leader, member) for every index block with two sets or more; a leader leads most of its blocks."""
+def candidate_groups(firsts: DataFrame) -> DataFrame:
+    """(leader, member): sets to be compared with all others of the same leader.
+
+    Short index lists name their pairs, and those that share too few keys are dropped.  All
+    sets of a long list are compared; a set that leads one such list leads most others that
+    it is in, so that few groups come of many alike lists.
+    """
     entries = firsts.select("doc_id", F.explode("keys").alias("key"))
     chance = F.struct(F.xxhash64("doc_id"), F.col("doc_id").alias("leader"))
-    blocks = (entries.groupBy("key").agg(F.min(chance).alias("first"), F.count(F.lit(1)).alias("sets"))
-              .where("sets > 1").select("key", "first.leader"))
-    return entries.join(blocks, "key").select("leader", F.col("doc_id").alias("member")).distinct()
+    lists = (entries.groupBy("key").agg(F.min(chance).alias("first"), F.count(F.lit(1)).alias("sets"))
+             .where("sets > 1").select("key", "first.leader", "sets"))
+    listed = written(entries.join(lists, "key"), "index_lists")
+    groups = listed.where(F.col("sets") > SHORT_LIST).select("leader", F.col("doc_id").alias("member"))
+    ids = F.array_sort(F.collect_set("doc_id"))  # SHORT_LIST at most
+    pairs = (listed.where(F.col("sets") <= SHORT_LIST).groupBy("key").agg(ids.alias("ids"))
+             .select("key", "ids", F.posexplode("ids").alias("place", "leader"))
+             .select("key", "leader", F.explode(F.slice("ids", F.col("place") + 2, F.lit(SHORT_LIST))).alias("member"))
+             .groupBy("leader", "member").agg(F.count(F.lit(1)).alias("shared"), F.min(F.col("key").bitwiseAND(3)).alias("least"))
+             .where("shared >= least").select("leader", "member"))
+    return (groups.unionByName(pairs).unionByName(pairs.select("leader", F.col("leader").alias("member"))).distinct())
 
 
 def comparison_cells(groups: DataFrame) -> DataFrame:
@@ -280,7 +309,7 @@ def similar_documents(documents: DataFrame, kind: Similarity = Similarity()) ->
     equal = written(sets.where("n_shingles > 0 and doc_id is not null").groupBy(*prints)
                     .agg(F.min("doc_id").alias("first")), "equal_sets")
     firsts = sets.join(equal.select(F.col("first").alias("doc_id"), *prints), ["doc_id", *prints], "left_semi")
-    groups = written(leading_groups(firsts), "set_groups")
+    groups = written(candidate_groups(firsts), "set_groups")
     members = groups.select(F.col("member").alias("doc_id")).distinct()
     if groups.count() <= SENT_IDS:
         members = F.broadcast(members)
