@@ -7,7 +7,7 @@ steps the block records the states and its place in the byte stream, so that lon
 can be decoded from several points at once; each such section has its own checksum.
 
 Block layout, little-endian: magic, ids, lanes, sections (4 x uint32); then for each section
-the first word, the words and the CRC-32 of its ids (3 x uint32) and ``lanes`` states
+the first word, the words and the CRC-32 of its states and words (3 x uint32) and ``lanes`` states
 (uint64); then the 32-bit words of all sections.
 """
 
@@ -103,7 +103,7 @@ class BlockCoder:
         for first in range(0, len(ids), step):
             section = ids[first:first + step]
             states, words = self._encode_section(section, lanes)
-            crc = zlib.crc32(section.astype("<u4").tobytes())
+            crc = zlib.crc32(words.tobytes(), zlib.crc32(states.tobytes()))
             heads.append(np.array([first_word, len(words), crc], "<u4").tobytes() + states.astype("<u8").tobytes())
             streams.append(words.tobytes())
             first_word += len(words)
@@ -119,11 +119,10 @@ class BlockCoder:
         first_word, n_words, crc = np.frombuffer(block, "<u4", 3, at).tolist()
         states = np.frombuffer(block, "<u8", lanes, at + 12)
         words = np.frombuffer(block, "<u4", n_words, 16 + sections * head + 4 * first_word)
-        step = lanes * CHECKPOINT
-        ids = self._decode_section(states, words, min(step, count - section * step))
-        if zlib.crc32(ids.astype("<u4").tobytes()) != crc:
+        if zlib.crc32(words.tobytes(), zlib.crc32(states.tobytes())) != crc:
             raise ValueError(f"section {section} of a block of token ids is damaged")
-        return ids
+        step = lanes * CHECKPOINT
+        return self._decode_section(states, words, min(step, count - section * step))
 
     def decode(self, block: bytes) -> np.ndarray:
         sections = int(np.frombuffer(block, "<u4", 1, 12)[0])
