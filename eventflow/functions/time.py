@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The UTC wall-clock text format of the event feeds and reports.
 UTC_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _UTC_TEXT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+FIRST_PRINTABLE_MS, LAST_PRINTABLE_MS = -62_135_596_800_000, 253_402_300_799_999
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -20,6 +21,11 @@ def window_end(ms: Column, size_ms: int) -> Column:
     return window_start(ms, size_ms) + F.lit(size_ms)
 
 
+def printable_ms(ms: Column) -> Column:
+    """``ms`` if it lies in the years 1 to 9999, which the text format can show, else null."""
+    return F.when(ms.between(FIRST_PRINTABLE_MS, LAST_PRINTABLE_MS), ms)
+
+
 def ms_to_utc_text(ms: Column) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     wall = F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ))

@@ -130,10 +130,12 @@ def early_counts(df: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
         F.lit(True).alias("is_final"))
 
     # Early firings: ticks after the opening and before the close.
-    tick_stats = ticks.agg(F.min("tick_slot").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    tick_stats = ticks.agg(F.min("tick_slot").alias("s"), F.max("tick_slot").alias("last"),
+                           F.count(F.lit(1)).alias("n")).first()
     first_slot, n_ticks = tick_stats["s"], tick_stats["n"]
     lo = F.coalesce(F.floor(F.col("open_wm") / every_ms) + 1, F.lit(first_slot).cast("bigint"))
-    hi = F.floor((F.col(END) - 2) / every_ms)
+    # No tick lies beyond the last one, however far ahead a window ends.
+    hi = F.least(F.floor((F.col(END) - 2) / every_ms), F.lit(tick_stats["last"]).cast("bigint"))
     slots = windows.select(
         key, END, "open_seq",
         F.explode(F.when(lo <= hi, F.sequence(lo, hi))
