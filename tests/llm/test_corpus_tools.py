@@ -124,7 +124,16 @@ def test_token_files_hold_the_ids_in_order(spark, tmp_path):
         start += len(expected)
 
 
-def test_packing_is_gapless_and_exchange_saves_sequences():
+def test_exchange_empties_bins():
+    rng = random.Random(5)
+    lengths = [rng.randint(100, 700) for _ in range(300)]
+    bins = packing.exchange([[item] for item in range(300)], lengths, 2048)
+    assert sorted(item for items in bins for item in items) == list(range(300))
+    assert max(sum(lengths[item] for item in items) for items in bins) <= 2048
+    assert len(bins) <= -(-sum(lengths) // 2048) + 1
+
+
+def test_packing_is_gapless():
     rng = random.Random(5)
     lengths = [rng.randint(600, 1400) for _ in range(2000)]
     name, offset, filled = packing.pack_group(lengths, 2048)
@@ -132,7 +141,6 @@ def test_packing_is_gapless_and_exchange_saves_sequences():
     for (bin_a, at, length), (bin_b, following, _) in zip(places, places[1:]):
         assert following == (at + length if bin_a == bin_b else 0)
     assert filled.max() <= 2048
-    assert len(set(name)) < len(packing.best_fit(lengths, 2048))
 
 
 def test_packed_documents_keep_every_piece(spark):
