@@ -73,11 +73,17 @@ class WordIds:
 
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all spans, joined, and the number of ids of each span."""
-        hashes, firsts, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        spans = pa.array(span_hashes(data, starts, ends)).dictionary_encode()
+        order = np.argsort(spans.dictionary.to_numpy())
+        hashes, rank = spans.dictionary.to_numpy()[order], np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        which = rank[spans.indices.to_numpy()]
         if len(self.places) + len(hashes) > KNOWN_WORDS:
             self.clear()
         new = self.missing(hashes)
         if len(new):
+            firsts = np.empty(len(hashes), np.int64)
+            firsts[which] = np.arange(len(which))  # any place of a word will do
             text = data.tobytes()
             self.learn(hashes[new], [text[starts[f]:ends[f]].decode() for f in firsts[new].tolist()])
         places = self.places[np.searchsorted(self.hashes, hashes)][which]
@@ -97,7 +103,8 @@ def _with_room(array: np.ndarray, size: int) -> np.ndarray:
 
 def cut_points(chunk: TextChunk) -> np.ndarray:
     """Ends of the parts of a chunk: before white space that follows a word, and at text ends."""
-    ends = chunk.ends
+    wide = np.flatnonzero(chunk.data[chunk.ends - 1] >= 0x80)
+    ends = chunk.ends[wide]
     after_space = np.zeros(len(ends), bool)
     for space in WIDE_SPACES:
         code = space.encode()
@@ -105,7 +112,12 @@ def cut_points(chunk: TextChunk) -> np.ndarray:
         for k, byte in enumerate(reversed(code), 1):
             here[here] = chunk.data[ends[here] - k] == byte
         after_space |= here
-    return np.union1d(ends[~after_space], chunk.offsets[1:][np.diff(chunk.offsets) > 0])
+    cut = np.zeros(len(chunk.data) + 1, bool)
+    cut[chunk.ends] = True
+    cut[ends[after_space]] = False
+    cut[chunk.offsets] = True
+    cut[0] = False
+    return np.flatnonzero(cut)
 
 
 def token_chunks(texts: pa.Array, words: WordIds) -> Iterator[TokenChunk]:
