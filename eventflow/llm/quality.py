@@ -63,8 +63,9 @@ def _by_text(chunk: TextChunk, hashes: np.ndarray, text: np.ndarray) -> np.ndarr
 def repeated_lines(chunk: TextChunk) -> np.ndarray:
     """Per text, the lines holding a word that equal an earlier line of that text."""
     breaks = np.flatnonzero(chunk.data == ord("\n"))
-    starts = np.union1d(breaks + 1, chunk.offsets[:-1])
-    starts = starts[starts < len(chunk.data)]
+    begins = np.zeros(len(chunk.data) + 1, bool)
+    begins[breaks + 1] = begins[chunk.offsets] = True
+    starts = np.flatnonzero(begins[:-1])
     ends = np.searchsorted(breaks, starts)
     ends = np.append(breaks, len(chunk.data))[ends]
     text = np.searchsorted(chunk.offsets, starts, side="right") - 1
@@ -126,14 +127,14 @@ def weighted_shares(chunk: TextChunk, hashes: np.ndarray, weights: np.ndarray) -
 def _fit(shares: np.ndarray, good: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression by accelerated gradient steps; both classes weigh the same."""
     weight = np.where(good, 0.5 / max(good.sum(), 1), 0.5 / max((~good).sum(), 1))
-    scale = 1 / np.sqrt(shares.mean(axis=0) + 1e-4)
+    scale = (1 / np.sqrt(shares.mean(axis=0) + 1e-4)).astype(shares.dtype)
     x = shares * scale
     rate = 4 / (float((x * x).sum(axis=1).max()) + 1)
-    w = ahead = np.zeros(x.shape[1])
+    w = ahead = np.zeros(x.shape[1], x.dtype)  # one type throughout, or each step would copy x
     b = b_ahead = 0.0
     for step in range(steps):
-        error = weight * (_logistic(x @ ahead + b_ahead) - good)
-        new_w = ahead - rate * (x.T @ error + penalty * ahead)
+        error = (weight * (_logistic(x @ ahead + b_ahead) - good)).astype(x.dtype)
+        new_w = ahead - rate * (error @ x + penalty * ahead)
         new_b = b_ahead - rate * error.sum()
         momentum = step / (step + 3)
         ahead, b_ahead = new_w + momentum * (new_w - w), new_b + momentum * (new_b - b)
