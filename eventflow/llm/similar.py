@@ -123,7 +123,8 @@ def text_sets(texts: pa.Array, words: int, order: Order) -> Iterator[tuple[int,
         codes = order.codes(runs)
         borders = np.searchsorted(owner, np.arange(len(chunk.offsets))).tolist()
         for k, (a, b) in enumerate(zip(borders, borders[1:])):
-            yield chunk.first + k, np.unique(codes[a:b])
+            ordered = np.sort(codes[a:b])
+            yield chunk.first + k, ordered[np.append(True, ordered[1:] != ordered[:-1])[:b - a]]
 
 
 def index_keys(codes: np.ndarray, percent: int) -> np.ndarray:
