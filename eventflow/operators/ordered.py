@@ -4,8 +4,8 @@ Watermarks, running sums and "previous row" lookups depend on arrival order.  Wr
 as a plain ``Window.orderBy(seq)`` they move every row into a single task, and written
 as ``Window.partitionBy(key).orderBy(seq)`` a hot key (one sensor with a third of the
 rows) does the same.  The operators here split the order into *buckets*: contiguous
-ranges of the order column with roughly equal row counts, found from approximate
-quantiles.  A running aggregate is then computed in two levels:
+ranges of the order column with roughly equal row counts, found from the quantiles of
+a sample.  A running aggregate is then computed in two levels:
 
 1. one partial aggregate per (key, bucket), a small table;
 2. an exclusive running aggregate over that small table, per key, in bucket order;
@@ -31,6 +31,8 @@ BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Below this many rows per bucket, task overhead outweighs the work.
 MIN_ROWS_PER_BUCKET = 10_000
+# Rows looked at to place the cuts between buckets; they decide balance, not results.
+SAMPLED_ROWS_PER_BUCKET = 100
 # Bucket tables up to this many rows are broadcast; beyond it they join by shuffle.
 BROADCAST_BUCKET_ROWS = 200_000
 
@@ -51,15 +53,8 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     if min_buckets is None:
         min_buckets = 4 * _parallelism(spark)
 
-    def quantiles(k: int) -> tuple[int, list]:
-        probs = [i / k for i in range(1, k)] or [0.5]
-        row = df.agg(F.count(F.col(order_col)).alias("n"),
-                     F.percentile_approx(F.col(order_col), probs, _accuracy(k)).alias("q")).first()
-        return row["n"], row["q"] or []
-
-    # One pass gives the count and the quantiles for the minimum bucket count.  Fewer
-    # buckets take every few of those quantiles; more need a second, finer pass.
-    n, q = quantiles(min_buckets)
+    values = df.select(F.col(order_col).alias("v")).where("v is not null")
+    n = values.count()
     k = max(1, min(math.ceil(n / min_rows_per_bucket),
                    max(min_buckets, math.ceil(n / rows_per_bucket))))
     # One bucket: a column-dependent zero, so joins on the bucket stay equi-joins
@@ -67,11 +62,11 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     single = F.when(F.col(order_col).isNotNull(), F.lit(0))
     if k <= 1:
         return df.withColumn(out, single), 1
-    if k > min_buckets:
-        n, q = quantiles(k)
-    elif k < min_buckets and q:
-        q = [q[min(len(q) - 1, round(j * min_buckets / k) - 1)] for j in range(1, k)]
-    splits = sorted({float(s) for s in q})
+    # What the tasks send to find the cuts grows with the buckets, not with the rows.
+    fraction = SAMPLED_ROWS_PER_BUCKET * k / n
+    sampled = values.sample(fraction, seed=0) if fraction < 1 else values
+    cuts = sampled.agg(F.percentile_approx("v", [i / k for i in range(1, k)], max(10_000, 20 * k))).first()[0]
+    splits = sorted({float(s) for s in cuts or []})
     if not splits:
         return df.withColumn(out, single), 1
     tmp = f"{out}_order"
@@ -88,12 +83,6 @@ def _parallelism(spark) -> int:
         return shuffle_partitions(spark)
 
 
-def _accuracy(k: int) -> int:
-    """Sketch accuracy for ``k`` buckets: fine enough to balance them, capped so the
-    per-task quantile sketch stays a few megabytes however large the table."""
-    return min(max(10_000, 20 * k), 1_000_000)
-
-
 def _agg(how: str, col: Column) -> Column:
     return {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}[how](col)
 
