@@ -1,13 +1,16 @@
 """Katz backoff language model of words, counted over a corpus and scored per document.
 
-A text is its lower-cased words and one end mark.  The model keeps Good-Turing discounted
-counts of single words and of frequent word pairs, and gives the mass that discounting
-frees back through weights that make every distribution sum to exactly one.  All words that
-training never saw share one place in the vocabulary.
-
-A pair is frequent if it makes up at least ``PAIR_SHARE`` of the training tokens, so there
-are at most 1 / PAIR_SHARE of them at any corpus size; likewise the words that every task
-holds.  Rarer words are looked up in the partitioned count table by a join.
+A text is its lower-cased words and one end mark, which also stands before its first word.
+The model keeps Good-Turing discounted counts of all words and of all word pairs seen
+``LEAST_PAIRS`` times or more, and gives the mass that discounting frees back through
+weights that make every distribution sum to exactly one.  All words that training never saw
+share one place in the vocabulary.
+
+The score of a text is a sum: each word adds its own probability and its weight as the word
+before the next one, and each known pair adds what it is better or worse than that.  So words
+and pairs live in one table of keys, which grows with the corpus and is dealt into buckets;
+texts ask the buckets for their keys.  Only keys that make up a fixed share of all tokens, and
+whose number that share bounds, are sent to every task: they would crowd a bucket.
 """
 
 from __future__ import annotations
@@ -17,48 +20,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.scratch import task_count, written
-from eventflow.llm.words import TextChunk, join_hashes, mix, text_chunks, word_hashes
+from eventflow.llm.words import TextChunk, mix, text_chunks, word_hashes
 from eventflow.sources.tables import table_path
 
-PAIR_SHARE = 2e-6
-WORD_SHARE = 5e-7
+# Pairs seen less often back off to single words.
+LEAST_PAIRS = 3
+# Keys with at least this share of all tokens are sent to every task: a million words and pairs each at most.
+SENT_SHARE = 1e-6
 # Counts above this are reliable and not discounted.
 DISCOUNTED = 5
-# Tokens counted together before they are sent on.
+# Tokens counted together before they are sent on, and tokens whose keys share a bucket.
 CHUNK_TOKENS = 3_000_000
-END, START = mix(np.array([1, 2], np.uint64))
+BUCKET_TOKENS = 10_000_000
+END = mix(np.array([1], np.uint64))[0]
 FOLDS, HELD_OUT = 7, 2
 
 
-class CountTable(NamedTuple):
-    """Hashes in ascending order and their counts."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        return find_values(self.hashes, self.counts, hashes, 0)
-
-
-def find_values(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    """The values of wanted keys in a sorted table, or ``missing``."""
-    if len(keys) == 0:
-        return np.full(len(wanted), missing, values.dtype)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], np.asarray(missing, values.dtype))
-
-
 def document_tokens(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of the texts with an end mark each, the token before each, and the text borders."""
     tokens = np.insert(word_hashes(chunk), chunk.word_offsets[1:], END)
     borders = chunk.word_offsets + np.arange(len(chunk.word_offsets))
-    before = np.concatenate([[START], tokens[:-1]]).astype(np.uint64)
-    before[borders[:-1]] = START
-    return tokens, before, borders
+    return tokens, np.concatenate([[END], tokens[:-1]]).astype(np.uint64), borders
 
 
 def pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -73,60 +59,74 @@ def held_out(doc_id: str = "doc_id"):
 def word_counts(documents: DataFrame) -> DataFrame:
     """Every distinct token's hash and count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, _ in _gathered(batches):
+        for tokens, *_ in gathered(batches):
             found, counts = np.unique(tokens, return_counts=True)
             yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tokens and the tokens before them, about CHUNK_TOKENS at a time."""
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Tokens of the last column, the tokens before them, and tokens per text, about CHUNK_TOKENS at a time."""
     parts, size = [], 0
     for batch in batches:
-        for chunk in text_chunks(batch.column(0)):
-            parts.append(document_tokens(chunk)[:2])
-            size += len(parts[-1][0])
+        for chunk in text_chunks(batch.column(batch.num_columns - 1)):
+            tokens, before, borders = document_tokens(chunk)
+            parts.append((tokens, before, np.diff(borders)))
+            size += len(tokens)
             if size >= CHUNK_TOKENS:
-                yield np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+                yield tuple(map(np.concatenate, zip(*parts)))
                 parts, size = [], 0
     if parts:
-        yield np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+        yield tuple(map(np.concatenate, zip(*parts)))
 
 
-PAIR_SCHEMA = "before long, word long, n long"
+def bucket_count(spark: SparkSession, tokens: int) -> int:
+    return max(task_count(spark), tokens // BUCKET_TOKENS)
 
 
-def pair_counts(documents: DataFrame, least: int) -> DataFrame:
-    """Word pairs that occur at least ``least`` times, and how many pairs occur 1, 2, ... times.
+def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each key; it never falls as keys rise."""
+    return ((keys >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
 
-    The latter are rows with a null ``before`` and the number of occurrences in ``word``.
-    Counts travel as packed arrays, dealt by a hash of the pair.
-    """
-    buckets = task_count(documents.sparkSession)
 
+def packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The bytes of the values between neighbouring borders."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(borders.tolist(), borders[1:].tolist())], pa.binary())
+
+
+PAIR_SCHEMA = "key long, before long, word long, n long"
+
+
+def pair_counts(documents: DataFrame, buckets: int) -> DataFrame:
+    """Word pairs that occur at least LEAST_PAIRS times, and how many pairs occur 1, 2, ... times.
+
+    The latter are rows with a null ``key`` and the number of occurrences in ``word``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, before in _gathered(batches):
-            hashes, first, counts = np.unique(pair_hashes(before, tokens), return_index=True, return_counts=True)
-            # Sorted hashes make each bucket one stretch.
-            bucket = ((hashes >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
-            borders = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
-            columns = [before[first], tokens[first], counts.astype(np.uint32)]
-            yield pa.record_batch([pa.array(range(buckets), pa.int32()), *(
-                pa.array([c[a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary()) for c in columns)],
-                ["bucket", "before", "word", "n"])
+        for tokens, before, _ in gathered(batches):
+            keys, first, counts = np.unique(pair_hashes(before, tokens), return_index=True, return_counts=True)
+            bucket = buckets_of(keys, buckets)
+            # Equal first words side by side take little room.
+            order = np.lexsort((before[first], bucket))
+            borders = np.searchsorted(bucket, np.arange(buckets + 1))
+            yield pa.record_batch([pa.array(range(buckets), pa.int32()), packed(before[first][order], borders),
+                                   packed(tokens[first][order], borders), packed(counts[order].astype(np.uint32), borders)],
+                                  ["bucket", "before", "word", "n"])
 
     def merge(group: pa.Table) -> pa.Table:
         before, word, n = (np.frombuffer(b"".join(group[name].to_pylist()), kind)
                            for name, kind in (("before", np.uint64), ("word", np.uint64), ("n", np.uint32)))
-        _, first, which = np.unique(pair_hashes(before, word), return_index=True, return_inverse=True)
+        keys, first, which = np.unique(pair_hashes(before, word), return_index=True, return_inverse=True)
         total = np.bincount(which, weights=n, minlength=len(first)).astype(np.int64)
-        kept = first[total >= least]
+        kept = total >= LEAST_PAIRS
         rare = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
+        none = pa.nulls(len(rare), pa.int64())
         return pa.table({
-            "before": pa.concat_arrays([pa.nulls(len(rare), pa.int64()), pa.array(before[kept].view(np.int64))]),
-            "word": np.concatenate([np.arange(1, len(rare) + 1), word[kept].view(np.int64)]),
-            "n": np.concatenate([rare, total[total >= least]])})
+            "key": pa.concat_arrays([none, pa.array(keys[kept].view(np.int64))]),
+            "before": pa.concat_arrays([none, pa.array(before[first[kept]].view(np.int64))]),
+            "word": np.concatenate([np.arange(1, len(rare) + 1), word[first[kept]].view(np.int64)]),
+            "n": np.concatenate([rare, total[kept]])})
 
     return (documents.select("text").mapInArrow(count, "bucket int, before binary, word binary, n binary")
             .groupBy("bucket").applyInArrow(merge, PAIR_SCHEMA))
@@ -147,137 +147,188 @@ def good_turing(numbers: np.ndarray) -> np.ndarray:
     return factors
 
 
-def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
+def discounted(n: Column, factors: np.ndarray) -> Column:
+    factor = F.element_at(F.lit(factors.tolist()), F.least(n, F.lit(DISCOUNTED)).cast("int") + 1)
+    return n * F.when(n > DISCOUNTED, 1.0).otherwise(factor)
 
 
 class KatzModel(NamedTuple):
-    """What every scoring task holds; ``word_rules`` give the probability of any count."""
+    """``scores`` has a row for every known word and pair: key, n, score, sent.
+
+    ``n`` is the count of a word and 0 for a pair.  A word's ``score`` is the log10 of its
+    probability over that of an unknown word, plus its weight as the word before; a pair's is
+    what it adds to those of its words.
+    """
 
     tokens: int
     vocabulary: int
-    factors: np.ndarray        # discounts of single words
-    scale: float
-    unknown: float             # probability of all words that training never saw
-    words: CountTable          # frequent words
-    pairs: np.ndarray          # hashes of frequent pairs, ascending
-    pair_scores: np.ndarray    # log10 probability of the second word after the first
-    histories: np.ndarray      # words that begin a frequent pair, ascending
-    backoff: np.ndarray        # log10 weight of the single-word model after them
-
-    def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        seen = self.scale * discounted(counts, self.factors) / max(self.tokens, 1)
-        return np.where(counts > 0, seen, self.unknown)
-
-    def base_scores(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 probabilities with one added to each count."""
-        return np.log10((counts + 1) / (self.tokens + self.vocabulary + 1))
-
-
-def train(words: DataFrame, pairs: DataFrame, tokens: int, vocabulary: int) -> KatzModel:
-    """Build the model from the two count tables; only the frequent rows come to one place."""
-    rare = np.zeros(DISCOUNTED + 1)
-    for row in words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect():
-        rare[row["n"] - 1] = row["count"]
+    unknown: float  # probability of all words that training never saw
+    scores: DataFrame
+
+
+def _numbers(rows: list) -> np.ndarray:
+    """How many items occur 1, 2, ... DISCOUNTED + 1 times."""
+    numbers = np.zeros(DISCOUNTED + 1)
+    for times, items in rows:
+        numbers[times - 1] = items
+    return numbers
+
+
+def train(documents: DataFrame) -> KatzModel:
+    """Count the words and pairs of the texts and weigh them."""
+    words = written(word_counts(documents), "word_counts")
+    tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    counted = written(pair_counts(documents, bucket_count(documents.sparkSession, tokens)), "pair_counts")
+
+    rare = _numbers(words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
     factors = good_turing(rare)
     freed = sum((1 - factors[r]) * r * rare[r - 1] for r in range(1, DISCOUNTED + 1)) / max(tokens, 1)
     unknown = max(freed, 1 / (tokens + 1))
-    model = KatzModel(tokens, vocabulary, factors, (1 - unknown) / max(1 - freed, 1e-300), unknown,
-                      _frequent(words.where(F.col("n") >= WORD_SHARE * tokens)), *(np.zeros(0),) * 4)
-
-    found = pairs.groupBy("before", "word").agg(F.sum("n").alias("n")).toArrow()
-    counted = found.filter(pa.compute.is_null(found["before"])).sort_by("word")
-    numbers = np.zeros(DISCOUNTED + 1)
-    numbers[counted["word"].to_numpy() - 1] = counted["n"].to_numpy()
-    found = found.filter(pa.compute.is_valid(found["before"]))
-    before, word = (found[c].to_numpy().astype(np.int64).view(np.uint64) for c in ("before", "word"))
-    n = found["n"].to_numpy().astype(np.int64)
-    histories, which = np.unique(before, return_inverse=True)
-    # A text begins as often as it ends.
-    total = model.words.find(np.where(histories == START, END, histories)).astype(float)
-    weight = discounted(n, good_turing(numbers))
-    taken = np.bincount(which, weight, len(histories))
-    most = total - 0.5  # something is always left for other words
-    shrink = np.minimum(1, most / np.maximum(taken, 1e-300))
-    probability = weight * shrink[which] / total[which]
-    rest = 1 - np.bincount(which, probability, len(histories))
-    others = 1 - np.bincount(which, model.word_probability(model.words.find(word)), len(histories))
-    hashes = pair_hashes(before, word)
-    order = np.argsort(hashes)
-    return model._replace(pairs=hashes[order], pair_scores=np.log10(probability[order]), histories=histories,
-                          backoff=np.log10(rest / others))
-
-
-def _frequent(rows: DataFrame) -> CountTable:
-    table = rows.select("word", "n").toArrow()
-    hashes = table["word"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return CountTable(hashes[order], table["n"].to_numpy().astype(np.int64)[order])
-
-
-SCORE_SCHEMA = ("row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
-                "rare array<long>")
-
-
-def _score_chunk(chunk: TextChunk, model: KatzModel) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """Sums over the frequent words of each text; hashes of its other words and their borders."""
-    tokens, before, borders = document_tokens(chunk)
-    distinct, which = np.unique(tokens, return_inverse=True)
-    counts = model.words.find(distinct)
-    rare = counts[which] == 0
-    pair = find_values(model.pairs, model.pair_scores, pair_hashes(before, tokens), np.nan)
-    alone = (np.log10(model.word_probability(np.maximum(counts, 1)))[which] * ~rare
-             + find_values(model.histories, model.backoff, before, 0.0))
-    total = lambda values: np.add.reduceat(values, borders[:-1])  # every text has its end mark
-    sums = {"n_tokens": np.diff(borders), "n_known": total((~rare).astype(np.int64)),
-            "base_score": total(model.base_scores(counts)[which] * ~rare),
-            "score": total(np.where(np.isnan(pair), alone, pair))}
-    return sums, tokens[rare], np.concatenate([[0], np.cumsum(rare)])[borders]
-
-
-def score_documents(documents: DataFrame, model: KatzModel, words: DataFrame) -> DataFrame:
+    scale = (1 - unknown) / max(1 - freed, 1e-300) / max(tokens, 1)
+    alone = words.select("word", "n", (scale * discounted(F.col("n"), factors)).alias("alone"))
+
+    pair_factors = good_turing(_numbers(counted.where("key is null").groupBy("word").agg(F.sum("n")).collect()))
+    pairs = written(
+        counted.where("key is not null").withColumnRenamed("n", "times").join(alone.drop("n"), "word")
+        .select("key", "before", "times", "alone", discounted(F.col("times"), pair_factors).alias("weight")), "pair_weights")
+    taken = pairs.groupBy("before").agg(F.sum("weight").alias("taken"), F.sum("alone").alias("others"))
+    # Something is always left for other words.
+    shrink = F.least(F.lit(1.0), (F.col("n") - 0.5) / F.col("taken"))
+    weighed = written(
+        alone.join(taken.withColumnRenamed("before", "word"), "word", "left").withColumn("shrink", shrink / F.col("n"))
+        .select("word", "n", "alone", "shrink", F.coalesce(
+            F.log10((1 - F.col("taken") * F.col("shrink")) / (1 - F.col("others"))), F.lit(0.0)).alias("backoff")),
+        "word_weights")
+    sent = lambda n: (F.col(n) >= SENT_SHARE * tokens).alias("sent")
+    word_scores = weighed.select(F.col("word").alias("key"), "n",
+                                 (F.log10("alone") - float(np.log10(unknown)) + F.col("backoff")).alias("score"), sent("n"))
+    pair_scores = pairs.join(weighed.select(F.col("word").alias("before"), "shrink", "backoff"), "before").select(
+        "key", F.lit(0).cast("long").alias("n"),
+        (F.log10(F.col("weight") * F.col("shrink") / F.col("alone")) - F.col("backoff")).alias("score"), sent("times"))
+    return KatzModel(tokens, vocabulary, unknown, written(word_scores.unionByName(pair_scores), "key_scores"))
+
+
+class KeyScores(NamedTuple):
+    """Keys in ascending order with what each adds to the sums of a text."""
+
+    keys: np.ndarray
+    sums: np.ndarray  # known words, log10 of count + 1, score
+
+    @classmethod
+    def of(cls, table: pa.Table) -> KeyScores:
+        keys = table["key"].to_numpy().astype(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        n = table["n"].to_numpy()[order]
+        return cls(keys[order], np.stack([n > 0, np.log10(n + 1.0), table["score"].to_numpy()[order]]))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are known, and the sums of those."""
+        if len(self.keys) == 0:
+            return np.zeros(len(wanted), bool), self.sums
+        place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        known = self.keys[place] == wanted
+        return known, self.sums[:, place[known]]
+
+
+def text_sums(found: np.ndarray, sizes: np.ndarray, texts: np.ndarray, count: int) -> list[np.ndarray]:
+    """Add up found sums per text; key k belongs to the next ``sizes[k]`` of ``texts``."""
+    return [np.bincount(texts, np.repeat(values, sizes), count) for values in found]
+
+
+SUMS = ["n_known", "base_score", "score"]
+TEXT_SCHEMA = "row long, doc_id long, n_tokens long, n_known double, base_score double, score double"
+ASKED_SCHEMA = ("bucket int, first long, keys binary, sizes binary, texts binary, "
+                f"documents array<struct<{TEXT_SCHEMA}>>")
+
+
+def asked_keys(documents: DataFrame, model: KatzModel, buckets: int) -> DataFrame:
+    """Per bucket the keys that texts need from it; the first bucket's row has the texts themselves."""
+    sent = documents.sparkSession.sparkContext.broadcast(  # at most 2 / SENT_SHARE keys
+        KeyScores.of(model.scores.where("sent").select("key", "n", "score").toArrow()))
+    base, unknown = -np.log10(model.tokens + model.vocabulary + 1), np.log10(model.unknown)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = []
+
+        def kept_ids() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids.append(pa.table(batch.select(["row", "doc_id"]).columns, ["row", "doc_id"]))
+                yield batch
+
+        for tokens, before, lengths in gathered(kept_ids()):
+            count = len(lengths)
+            owner = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), lengths)
+            keys = np.concatenate([tokens, pair_hashes(before, tokens)])
+            order = np.argsort(keys)
+            keys, texts = keys[order], np.concatenate([owner, owner])[order]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            keys, sizes = keys[starts], np.diff(np.append(starts, len(keys)))
+            known, found = sent.value.find(keys)
+            answered = np.repeat(known, sizes)
+            n_known, base_score, score = text_sums(found, sizes[known], texts[answered], count)
+
+            waiting = pa.concat_tables(ids)
+            rows = waiting.slice(0, count)
+            ids[:] = [waiting.slice(count)]
+            columns = [rows["row"].combine_chunks(), rows["doc_id"].combine_chunks(), pa.array(lengths), pa.array(n_known),
+                       pa.array(base_score + lengths * base), pa.array(score + lengths * unknown)]
+            scored = pa.StructArray.from_arrays(columns, ["row", "doc_id", "n_tokens", *SUMS])
+
+            keys, sizes, texts = keys[~known], sizes[~known], texts[~answered]
+            borders = np.searchsorted(buckets_of(keys, buckets), np.arange(buckets + 1))
+            ends = np.append(0, np.cumsum(sizes))[borders]
+            # The texts travel with one of the buckets, another one for each chunk.
+            first = rows["row"][0].as_py()
+            holder = first % buckets
+            lists = pa.ListArray.from_arrays(pa.array([0] * (holder + 1) + [count] * (buckets - holder), pa.int32()), scored)
+            yield pa.record_batch([pa.array(range(buckets), pa.int32()), pa.array([first] * buckets, pa.int64()),
+                                   packed(keys, borders), packed(sizes.astype(np.uint32), borders), packed(texts, ends), lists],
+                                  ["bucket", "first", "keys", "sizes", "texts", "documents"])
+
+    return (documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+            .mapInArrow(ask, ASKED_SCHEMA))
+
+
+def answer(asked: pa.Table, scores: pa.Table) -> pa.Table:
+    """The texts that travelled with a bucket, and what its keys add to the sums of any text."""
+    table = KeyScores.of(scores)
+    names = ["row", "doc_id", "n_tokens", *SUMS]
+    parts = [pa.Table.from_struct_array(chunk.flatten()) for chunk in asked["documents"].chunks if len(chunk.flatten())]
+    for first, *columns in zip(*(asked[name].to_pylist() for name in ("first", "keys", "sizes", "texts"))):
+        keys, sizes = np.frombuffer(columns[0], np.uint64), np.frombuffer(columns[1], np.uint32)
+        if len(keys) == 0:
+            continue
+        texts = np.frombuffer(columns[2], f"u{len(columns[2]) // int(sizes.sum())}")
+        known, found = table.find(keys)
+        texts = texts[np.repeat(known, sizes)]
+        if len(texts):
+            sums = text_sums(found, sizes[known], texts, int(texts.max()) + 1)
+            some = np.unique(texts)
+            parts.append(pa.table([pa.array(first + some.astype(np.int64)), pa.nulls(len(some), pa.int64()),
+                                   np.zeros(len(some), np.int64), *(values[some] for values in sums)], names))
+    empty = pa.table([pa.array([], kind) for kind in [pa.int64()] * 3 + [pa.float64()] * 3], names)
+    return pa.concat_tables([empty, *parts])
+
+
+def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     """Log10 probability of every whole text; a null text counts as empty, its end mark alone.
 
     Returns doc_id, n_tokens, n_known, base_score and score.  Rows with equal doc_id stay apart.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the two shares
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch.column(2)):
-                sums, rare, borders = _score_chunk(chunk, shared.value)
-                size = len(borders) - 1
-                lists = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(rare.view(np.int64)))
-                yield pa.record_batch([batch.column(0).slice(chunk.first, size), batch.column(1).slice(chunk.first, size),
-                                       *map(pa.array, sums.values()), lists], ["row", "doc_id", *sums, "rare"])
-
-    scored = written(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-                     .mapInArrow(score, SCORE_SCHEMA), "text_scores")
-    # Words too rare for the shared table: few of all tokens, but most of the vocabulary.
-    counts = F.coalesce(F.col("n"), F.lit(0))
-    smooth = F.element_at(F.lit(model.factors.tolist()), F.least(counts, F.lit(DISCOUNTED)).cast("int") + 1)
-    probability = F.when(counts == 0, model.unknown).otherwise(
-        F.lit(model.scale / max(model.tokens, 1)) * counts * F.when(counts > DISCOUNTED, 1.0).otherwise(smooth))
-    times = F.col("times")
-    looked_up = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-                 .join(words.where(F.col("n") < WORD_SHARE * model.tokens), "word", "left")
-                 .groupBy("row").agg(
-                     F.sum(F.when(counts > 0, times).otherwise(0)).alias("more_known"),
-                     F.sum(times * F.log10((counts + 1) / F.lit(float(model.tokens + model.vocabulary + 1)))).alias("more_base"),
-                     F.sum(times * F.log10(probability)).alias("more_score")))
-    plus = lambda name, more: (F.col(name) + F.coalesce(F.col(more), F.lit(0))).alias(name)
-    return scored.drop("rare").join(looked_up, "row", "left").select(
-        "doc_id", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", "more_score"))
+    buckets = bucket_count(documents.sparkSession, model.tokens)
+    bucket = F.shiftright(F.shiftrightunsigned("key", 40) * buckets, 24).cast("int")
+    scores = model.scores.where("not sent").select(bucket.alias("bucket"), "key", "n", "score")
+    parts = (asked_keys(documents, model, buckets).groupBy("bucket").cogroup(scores.groupBy("bucket"))
+             .applyInArrow(answer, TEXT_SCHEMA))
+    return parts.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").cast("long").alias("n_known"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model of those that are not held out."""
     documents = spark.read.parquet(table_path(folder, "documents"))
-    training = documents.where(~held_out())
-    words = written(word_counts(training), "word_counts")
-    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(2, int(np.ceil(PAIR_SHARE * size[0])))
-    model = train(words, written(pair_counts(training, least), "pair_counts"), *size)
-    return score_documents(documents, model, words).select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(size[0]).cast("long").alias("train_tokens"),
+    model = train(documents.where(~held_out()))
+    return score_documents(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

@@ -179,23 +179,49 @@ def test_quality_counts_and_held_out_accuracy(spark):
         assert (rows[k].n_words, rows[k].word_chars, rows[k].kept) == (len(words), sum(map(len, words)), False)
 
 
-def test_model_distribution_sums_to_one(spark):
-    """The probabilities of all words after a frequent one, unknown words as one, add up to 1."""
-    texts = made_up_texts(40) + ODD_TEXTS
-    frame = documents(spark, texts)
-    words = katz.word_counts(frame)
-    total = sum(r.n for r in words.collect())
-    model = katz.train(words, katz.pair_counts(frame, 2), total, words.count())
-    after = model.histories
-    for history in after[:20]:
-        pair = katz.find_values(model.pairs, model.pair_scores, katz.pair_hashes(np.full(len(model.words.hashes), history),
-                                                                              model.words.hashes), np.nan)
-        alone = model.word_probability(model.words.counts) * 10 ** model.backoff[after == history][0]
-        rest = model.unknown * 10 ** model.backoff[after == history][0]
-        assert np.where(np.isnan(pair), alone, 10 ** pair).sum() + rest == pytest.approx(1)
-    rows = {r.doc_id: r for r in katz.score_documents(frame, model, words).collect()}
-    assert rows[40].n_tokens == 1 and len(rows) == len(texts)
-    assert all(r.n_known == r.n_tokens for r in rows.values())
+def test_scores_match_brute_force(spark, monkeypatch):
+    """The probabilities of all words after any other, unknown words as one, add up to 1 and give the scores."""
+    monkeypatch.setattr(katz, "SENT_SHARE", 3e-3)  # some words and pairs are sent, others asked for
+    texts = made_up_texts(150) + ODD_TEXTS * 2
+    texts += [texts[0], "of " * 300]
+    lists = [WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")) + [None] for text in texts]
+    words = Counter(word for words in lists for word in words)
+    pairs = Counter(pair for words in lists for pair in zip([None, *words], words))
+    total = sum(words.values())
+
+    def factors(counts):
+        return katz.good_turing(np.array([sum(n == r for n in counts.values()) for r in range(1, katz.DISCOUNTED + 2)]))
+
+    def discounted(n, factors):
+        return n * (factors[n] if n <= katz.DISCOUNTED else 1)
+
+    alone = {word: discounted(n, factors(words)) / total for word, n in words.items()}
+    unknown = 1 - sum(alone.values())
+    after = {word: {} for word in words}
+    for (before, word), n in pairs.items():
+        if n >= katz.LEAST_PAIRS:
+            after[before][word] = discounted(n, factors(pairs)) / words[before]
+    backoff = {}
+    for before, known in after.items():
+        taken = sum(known.values())
+        most = 1 - 0.5 / words[before]
+        known.update({word: p * min(1, most / taken) for word, p in known.items()})
+        backoff[before] = (1 - sum(known.values())) / (1 - sum(alone[word] for word in known))
+
+    def probability(before, word):
+        return after.get(before, {}).get(word, alone.get(word, unknown) * backoff.get(before, 1))
+
+    assert all(sum(probability(before, word) for word in [*words, "never seen"]) == pytest.approx(1)
+               for before in list(words)[:50])
+    new = ["never seen words", "of never of of"]
+    frame = documents(spark, texts + new)
+    rows = {r.doc_id: r for r in katz.score_documents(frame, katz.train(documents(spark, texts))).collect()}
+    assert len(rows) == len(texts + new)
+    for k, found in enumerate(lists + [[*text.split(), None] for text in new]):
+        assert (rows[k].n_tokens, rows[k].n_known) == (len(found), sum(word in words for word in found))
+        assert rows[k].score == pytest.approx(sum(np.log10(probability(*pair)) for pair in zip([None, *found], found)))
+        assert rows[k].base_score == pytest.approx(
+            sum(np.log10((words[word] + 1) / (total + len(words) + 1)) for word in found))
 
 
 def test_pseudonyms_keep_format_and_links(spark):
@@ -264,5 +290,4 @@ def test_empty_table(spark):
     path = os.path.join(tokens.tokenizer_folder(), "byte_bpe_50k.json")
     assert token_files.token_ids(empty, path, 2).count() == 0
     assert pseudonyms.replace_personal_data(empty, "key").count() == 0
-    words = katz.word_counts(empty)
-    assert katz.score_documents(empty, katz.train(words, katz.pair_counts(empty, 2), 0, 0), words).count() == 0
+    assert katz.score_documents(empty, katz.train(empty)).count() == 0
