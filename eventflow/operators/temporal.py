@@ -7,11 +7,9 @@
 * :func:`rising_alerts` -- a per-sensor timer that fires when a rise is not followed
   by a fall within the hold time.
 
-Interval lookups are range joins.  A bare inequality join would become a nested loop,
-so each interval is cut into fixed time slots and joined on ``(key, slot)`` plus the
-range test.  Intervals of one key never overlap once merged, so the slot table is no
-larger than the intervals plus the time span in slots; it is broadcast only when a
-count proves it small.
+Control rows and readings are ordered together by arrival, control rows first on equal
+times, and a running aggregate carries the latest control state to each reading.  The work
+grows with the rows alone, however many openings there are and however long they last.
 """
 
 from __future__ import annotations
@@ -22,29 +20,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.ordered import (BROADCAST_BUCKET_ROWS, BUCKET, add_order_buckets,
-                                         neighbour_values, next_value, previous_value,
-                                         running_aggregate)
+from eventflow.operators.ordered import (BUCKET, add_order_buckets, neighbour_values, next_value,
+                                         previous_value, running_aggregate)
 
-SLOT_MS = 60_000
+# The end of openings that outlast 64-bit times.
+LONGEST = (1 << 63) - 1
 FIRE_MESSAGE = "Risk of fire!"
 
 
-def _slot_join(rows: DataFrame, intervals: DataFrame, keys: list[str], at: str,
-               start: str, end: str, slot_ms: int) -> DataFrame:
-    """Rows whose ``at`` lies in ``[start, end)`` of an interval with the same keys.
-
-    ``end`` must be non-null.  Returns the rows joined with the interval columns.
-    """
-    slotted = intervals.withColumn(
-        "_slot", F.explode(F.sequence(F.floor(F.col(start) / slot_ms),
-                                      F.floor((F.col(end) - 1) / slot_ms))))
-    n = slotted.count()
-    if n <= BROADCAST_BUCKET_ROWS:
-        slotted = F.broadcast(slotted)
-    probe = rows.withColumn("_slot", F.floor(F.col(at) / slot_ms))
-    joined = probe.join(slotted, keys + ["_slot"])
-    return joined.where((F.col(at) >= F.col(start)) & (F.col(at) < F.col(end))).drop("_slot")
+def _with_control(readings: DataFrame, control: DataFrame, state: str, arrival: str, keys: list[str]) -> DataFrame:
+    """Readings with the greatest ``state`` of the control rows that arrived no later than they did."""
+    feed = readings.withColumn("_reading", F.lit(1)).unionByName(
+        control.select(*keys, arrival, state).withColumn("_reading", F.lit(0)), allowMissingColumns=True)
+    bucketed, k = add_order_buckets(feed, arrival)
+    carried = running_aggregate(bucketed, [arrival, "_reading"], state, "max", "_carried", keys=keys, n_buckets=k)
+    return carried.where("_reading = 1").select(*readings.columns, F.col("_carried").alias(state))
 
 
 def normalized_level(level: Column) -> Column:
@@ -72,37 +62,28 @@ def level_intervals(smoke: DataFrame, level: str = "level", arrival: str = "arri
 
 
 def readings_at_level(readings: DataFrame, smoke: DataFrame, level: str = "High",
-                      arrival: str = "arrival_ms", slot_ms: int = SLOT_MS) -> DataFrame:
+                      arrival: str = "arrival_ms", order: str = "seq") -> DataFrame:
     """Readings that arrive while the shared control level is ``level``.
 
     The level starts Low and holds until replaced; on equal arrival times the control
-    row applies first.  Runs of the level are joined on time slots; the last run, which
-    has no end, is at most one row and becomes a plain filter.
+    row applies first.
     """
-    runs = level_intervals(smoke, arrival=arrival).where(F.col("level") == level)
-    closed = runs.where(F.col("end_ms").isNotNull() & (F.col("start_ms") < F.col("end_ms"))) \
-        .select("start_ms", "end_ms")
-    joined = _slot_join(readings, closed, [], arrival, "start_ms", "end_ms", slot_ms) \
-        .drop("start_ms", "end_ms")
-    last = runs.where(F.col("end_ms").isNull()).select("start_ms").first()
-    if last is not None:
-        joined = joined.unionByName(readings.where(F.col(arrival) >= F.lit(last["start_ms"])))
-    return joined
+    levels = smoke.select(arrival, F.struct(F.col(arrival).alias("at"), F.col(order).alias("order"),
+                                            normalized_level(F.col("level")).alias("level")).alias("_latest")) \
+        .where(F.col("_latest.level").isNotNull())
+    current = F.coalesce(F.col("_latest.level"), F.lit("Low"))
+    return _with_control(readings, levels, "_latest", arrival, []).where(current == level).drop("_latest")
 
 
 def fire_alerts(readings: DataFrame, smoke: DataFrame, above: float = 100.0,
-                value: str = "temperature", arrival: str = "arrival_ms",
-                slot_ms: int = SLOT_MS) -> DataFrame:
+                value: str = "temperature", arrival: str = "arrival_ms") -> DataFrame:
     """Readings above ``above`` that arrive while the latest smoke level is High.
 
     The level starts Low and holds until replaced; on equal arrival times the control
-    row applies first.  Only High runs matter, so the readings (filtered first) are
-    joined to those runs' ``[start, end)`` ranges.  Returns the readings plus
-    ``message``.
+    row applies first.  Returns the readings plus ``message``.
     """
     hot = readings.where(F.col(value) > F.lit(above))
-    return readings_at_level(hot, smoke, "High", arrival, slot_ms) \
-        .withColumn("message", F.lit(FIRE_MESSAGE))
+    return readings_at_level(hot, smoke, "High", arrival).withColumn("message", F.lit(FIRE_MESSAGE))
 
 
 def merged_open_intervals(switches: DataFrame, key: str = "id", duration: str = "duration_ms",
@@ -115,7 +96,7 @@ def merged_open_intervals(switches: DataFrame, key: str = "id", duration: str =
     """
     opens = switches.where(F.col(key).isNotNull() & (F.col(duration) > 0)).select(
         key, order, F.col(arrival).alias("open_ms"),
-        (F.col(arrival) + F.col(duration)).alias("close_ms"))
+        F.coalesce(F.try_add(F.col(arrival), F.col(duration)), F.lit(LONGEST)).alias("close_ms"))
     bucketed, k = add_order_buckets(opens, "open_ms")
     reach = running_aggregate(bucketed, ["open_ms", order], "close_ms", "max", "reach_before",
                               keys=[key], inclusive=False)
@@ -129,18 +110,17 @@ def merged_open_intervals(switches: DataFrame, key: str = "id", duration: str =
         F.count(F.lit(1)).alias("switches")).drop("island")
 
 
-def gate_readings(readings: DataFrame, switches: DataFrame, key: str = "id",
-                  arrival: str = "arrival_ms", slot_ms: int = SLOT_MS) -> DataFrame:
+def gate_readings(readings: DataFrame, switches: DataFrame, key: str = "id", duration: str = "duration_ms",
+                  arrival: str = "arrival_ms") -> DataFrame:
     """Readings that arrive while a switch for their key holds the gate open.
 
     A switch arriving at ``a`` opens ``[a, a + duration)``; overlapping switches never
-    shorten an opening and do not add up, so the open time is the union of the
-    openings.  A reading passes once, however many switches cover it.
+    shorten an opening and do not add up, so the gate is open until the latest end of any
+    switch so far.  A reading passes once, however many switches cover it.
     """
-    intervals = merged_open_intervals(switches, key=key, arrival=arrival) \
-        .select(key, "open_ms", "close_ms")
-    joined = _slot_join(readings, intervals, [key], arrival, "open_ms", "close_ms", slot_ms)
-    return joined.drop("open_ms", "close_ms")
+    close = F.coalesce(F.try_add(F.col(arrival), F.col(duration)), F.lit(LONGEST))
+    openings = switches.where(F.col(key).isNotNull() & (F.col(duration) > 0)).select(key, arrival, close.alias("_close"))
+    return _with_control(readings, openings, "_close", arrival, [key]).where(F.col("_close") > F.col(arrival)).drop("_close")
 
 
 def rising_alerts(readings: DataFrame, key: str = "id", value: str = "temperature",
