@@ -33,9 +33,8 @@ LEAST_PAIRS = 3
 SENT_SHARE = 1e-6
 # Counts above this are reliable and not discounted.
 DISCOUNTED = 5
-# Tokens counted together before they are sent on, and tokens whose keys share a bucket.
+# Tokens counted together before they are sent on.
 CHUNK_TOKENS = 3_000_000
-BUCKET_TOKENS = 10_000_000
 END = mix(np.array([1], np.uint64))[0]
 FOLDS, HELD_OUT = 7, 2
 
@@ -75,16 +74,12 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
             parts.append((tokens, before, np.diff(borders)))
             size += len(tokens)
             if size >= CHUNK_TOKENS:
-                yield tuple(map(np.concatenate, zip(*parts)))
-                parts, size = [], 0
+                parts, size = [tuple(map(np.concatenate, zip(*parts)))], 0
+                yield parts.pop()
     if parts:
         yield tuple(map(np.concatenate, zip(*parts)))
 
 
-def bucket_count(spark: SparkSession, tokens: int) -> int:
-    return max(task_count(spark), tokens // BUCKET_TOKENS)
-
-
 def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each key; it never falls as keys rise."""
     return ((keys >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)
@@ -98,11 +93,13 @@ def packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
 PAIR_SCHEMA = "key long, before long, word long, n long"
 
 
-def pair_counts(documents: DataFrame, buckets: int) -> DataFrame:
+def pair_counts(documents: DataFrame) -> DataFrame:
     """Word pairs that occur at least LEAST_PAIRS times, and how many pairs occur 1, 2, ... times.
 
     The latter are rows with a null ``key`` and the number of occurrences in ``word``.
     """
+    buckets = task_count(documents.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, before, _ in gathered(batches):
             keys, first, counts = np.unique(pair_hashes(before, tokens), return_index=True, return_counts=True)
@@ -178,7 +175,7 @@ def train(documents: DataFrame) -> KatzModel:
     """Count the words and pairs of the texts and weigh them."""
     words = written(word_counts(documents), "word_counts")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    counted = written(pair_counts(documents, bucket_count(documents.sparkSession, tokens)), "pair_counts")
+    counted = written(pair_counts(documents), "pair_counts")
 
     rare = _numbers(words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
     factors = good_turing(rare)
@@ -259,8 +256,10 @@ def asked_keys(documents: DataFrame, model: KatzModel, buckets: int) -> DataFram
             count = len(lengths)
             owner = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), lengths)
             keys = np.concatenate([tokens, pair_hashes(before, tokens)])
+            del tokens, before
             order = np.argsort(keys)
             keys, texts = keys[order], np.concatenate([owner, owner])[order]
+            del order, owner
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             keys, sizes = keys[starts], np.diff(np.append(starts, len(keys)))
             known, found = sent.value.find(keys)
@@ -315,7 +314,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
 
     Returns doc_id, n_tokens, n_known, base_score and score.  Rows with equal doc_id stay apart.
     """
-    buckets = bucket_count(documents.sparkSession, model.tokens)
+    buckets = task_count(documents.sparkSession)
     bucket = F.shiftright(F.shiftrightunsigned("key", 40) * buckets, 24).cast("int")
     scores = model.scores.where("not sent").select(bucket.alias("bucket"), "key", "n", "score")
     parts = (asked_keys(documents, model, buckets).groupBy("bucket").cogroup(scores.groupBy("bucket"))
