@@ -17,6 +17,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventflow.functions.time import window_end
 
@@ -31,7 +32,7 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     """Zero or more output rows per input row, from a per-row generator ``fn``."""
-    columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+    columns = StructType.fromDDL(schema).fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -207,7 +208,7 @@ def keyed_process(df: DataFrame, key: str, order: str | list[str], processor: Ke
     Rows are handed to the processor in chunks, so memory holds one chunk and the
     key's state, not the key's rows.
     """
-    columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+    columns = StructType.fromDDL(schema).fieldNames()
     order = [order] if isinstance(order, str) else list(order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from eventflow.functions.time import window_end
 from eventflow.operators.udf import KeyedProcessor, run_keyed
@@ -81,7 +82,7 @@ def keyed_process(stream: DataFrame, key: str | Column, order: list[str], proces
     Within a micro-batch a key's rows are sorted by ``order``; across micro-batches the
     batch order is the arrival order.
     """
-    columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+    columns = StructType.fromDDL(schema).fieldNames()
 
     def step(k: tuple, pdfs, state: GroupState):
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")

@@ -90,7 +90,7 @@ class FireLevel(KeyedProcessor):
 
     def process(self, key, row, state, timers):
         if row["input"] == 0:
-            level = (row["level"] or "").strip().lower()
+            level = (row["level"] or "").strip(" ").lower()
             if level in ("high", "low"):
                 state = "High" if level == "high" else "Low"
             return state, ()

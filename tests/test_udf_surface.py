@@ -55,6 +55,12 @@ def test_map_and_flat_map_rows(spark):
     assert sorted(r["text"] for r in letters) == ["a", "aa", "aaa"]
 
 
+def test_result_types_may_hold_commas(spark):
+    rows = U.flat_map_rows(spark.range(3), lambda row: [{"id": row["id"], "pair": {"a": 1, "b": 2}}],
+                           "id long, pair struct<a: int, b: int>")
+    assert sorted((r.id, r.pair.a, r.pair.b) for r in rows.collect()) == [(0, 1, 2), (1, 1, 2), (2, 1, 2)]
+
+
 @pytest.mark.parametrize("chunk", [2, 5000])
 def test_keyed_process_long_key_streams_in_chunks(spark, chunk):
     rows = [(i, "k", i * 100, float(i)) for i in range(1, chunk + 3)]
