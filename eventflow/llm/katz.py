@@ -1,10 +1,9 @@
 """Katz backoff language model of words, counted over a corpus and scored per document.
 
 A text is its lower-cased words and one end mark, which also stands before its first word.
-The model keeps Good-Turing discounted counts of all words and of all word pairs seen
-``LEAST_PAIRS`` times or more, and gives the mass that discounting frees back through
-weights that make every distribution sum to exactly one.  All words that training never saw
-share one place in the vocabulary.
+The model keeps Good-Turing discounted counts of all words and of all word pairs, and gives
+the mass that discounting frees back through weights that make every distribution sum to
+exactly one.  All words that training never saw share one place in the vocabulary.
 
 The score of a text is a sum: each word adds its own probability and its weight as the word
 before the next one, and each known pair adds what it is better or worse than that.  So words
@@ -27,8 +26,6 @@ from eventflow.llm.scratch import task_count, written
 from eventflow.llm.words import TextChunk, mix, text_chunks, word_hashes
 from eventflow.sources.tables import table_path
 
-# Pairs seen less often back off to single words.
-LEAST_PAIRS = 3
 # Keys with at least this share of all tokens are sent to every task: a million words and pairs each at most.
 SENT_SHARE = 1e-6
 # Counts above this are reliable and not discounted.
@@ -94,7 +91,7 @@ PAIR_SCHEMA = "key long, before long, word long, n long"
 
 
 def pair_counts(documents: DataFrame) -> DataFrame:
-    """Word pairs that occur at least LEAST_PAIRS times, and how many pairs occur 1, 2, ... times.
+    """Every distinct word pair and its count, and how many pairs occur 1, 2, ... times.
 
     The latter are rows with a null ``key`` and the number of occurrences in ``word``.
     """
@@ -116,14 +113,13 @@ def pair_counts(documents: DataFrame) -> DataFrame:
                            for name, kind in (("before", np.uint64), ("word", np.uint64), ("n", np.uint32)))
         keys, first, which = np.unique(pair_hashes(before, word), return_index=True, return_inverse=True)
         total = np.bincount(which, weights=n, minlength=len(first)).astype(np.int64)
-        kept = total >= LEAST_PAIRS
         rare = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
         none = pa.nulls(len(rare), pa.int64())
         return pa.table({
-            "key": pa.concat_arrays([none, pa.array(keys[kept].view(np.int64))]),
-            "before": pa.concat_arrays([none, pa.array(before[first[kept]].view(np.int64))]),
-            "word": np.concatenate([np.arange(1, len(rare) + 1), word[first[kept]].view(np.int64)]),
-            "n": np.concatenate([rare, total[kept]])})
+            "key": pa.concat_arrays([none, pa.array(keys.view(np.int64))]),
+            "before": pa.concat_arrays([none, pa.array(before[first].view(np.int64))]),
+            "word": np.concatenate([np.arange(1, len(rare) + 1), word[first].view(np.int64)]),
+            "n": np.concatenate([rare, total])})
 
     return (documents.select("text").mapInArrow(count, "bucket int, before binary, word binary, n binary")
             .groupBy("bucket").applyInArrow(merge, PAIR_SCHEMA))
@@ -185,9 +181,10 @@ def train(documents: DataFrame) -> KatzModel:
     alone = words.select("word", "n", (scale * discounted(F.col("n"), factors)).alias("alone"))
 
     pair_factors = good_turing(_numbers(counted.where("key is null").groupBy("word").agg(F.sum("n")).collect()))
-    pairs = written(
-        counted.where("key is not null").withColumnRenamed("n", "times").join(alone.drop("n"), "word")
-        .select("key", "before", "times", "alone", discounted(F.col("times"), pair_factors).alias("weight")), "pair_weights")
+    # The weight follows from the count, which takes less room.
+    pairs = written(counted.where("key is not null").withColumnRenamed("n", "times").join(alone.drop("n"), "word")
+                    .select("key", "before", "times", "alone"), "pair_weights").withColumn(
+        "weight", discounted(F.col("times"), pair_factors))
     taken = pairs.groupBy("before").agg(F.sum("weight").alias("taken"), F.sum("alone").alias("others"))
     # Something is always left for other words.
     shrink = F.least(F.lit(1.0), (F.col("n") - 0.5) / F.col("taken"))
