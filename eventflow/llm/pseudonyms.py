@@ -21,7 +21,8 @@ KEY_SETTING = "spark.eventflow.pseudonym.key"
 ROUNDS = 8
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-CREDENTIAL = r"AKIA[0-9A-Z]{16}|(?<=(?:token|secret|api_key) ?[=:] ?\"?)[0-9a-f]{32,64}|(?<=password ?[=:] ?\"?)[^\s\"]{8,64}"
+CREDENTIAL = (r"AKIA[0-9A-Z]{16}|(?i:(?<=(?:token|secret|api_key) ?[=:] ?\"?)[0-9a-f]{32,64}"
+              r"|(?<=password ?[=:] ?\"?)[^\s\"]{8,64})")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
@@ -29,7 +30,7 @@ PHONE = r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 ANY = "|".join([EMAIL, CREDENTIAL, ADDRESS, DATE, SOCIAL, PHONE, CARD])
 # Texts without any of these hold nothing to replace; a plain class is quick to search.
-HINT = "[0-9@]|AKIA|password"
+HINT = "[0-9@]|AKIA|(?i:password|token|secret|api_key)"
 # 1904 to 2099 are 71,589 days, the product of these two.
 FIRST_DAY, DAYS_LEFT, DAYS_RIGHT = "1904-01-01", 147, 487
 

@@ -238,6 +238,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert rows[1:] == ["again " + found[4], "clean text", None, ""]
 
 
+def test_credentials_are_found_in_any_letter_case(spark):
+    # Made-up credentials.
+    values = ["9233A8EC" * 4, "deadbeef" * 4, "FEEDFACE" * 5, "Open-Sesame"]
+    texts = [f'TOKEN = "{values[0]}"', f"token={values[1]}", f"Api_Key: {values[2]}", f"PASSWORD={values[3]}"]
+    rows = [r.text for r in pseudonyms.replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    for row, text, value in zip(rows, texts, values, strict=True):
+        before, after = text.split(value)
+        assert value not in row and re.fullmatch(f"{re.escape(before)}[0-9a-f]{{{len(value)}}}{after}", row)
+
+
 def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(0, 71589, 7).selectExpr("cast(date_add(date'1904-01-01', cast(id as int)) as string) day")
     changed = days.select(pseudonyms.pseudonym("key", days["day"]).alias("day"))
