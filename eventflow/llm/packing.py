@@ -144,7 +144,7 @@ def exchange(bins: list[list[int]], lengths: list[int], capacity: int) -> list[l
             for item in contents[name]:
                 donors.remove(item)
             while fill[name] < capacity:
-                swap = _best_exchange(contents[name], capacity - fill[name], donors, lengths)
+                swap = _best_exchange(name, contents[name], fill, capacity, donors, lengths)
                 if swap is None:
                     break
                 given, taken = swap
@@ -166,9 +166,27 @@ def exchange(bins: list[list[int]], lengths: list[int], capacity: int) -> list[l
     return [sorted(items) for items in contents.values()]
 
 
-def _best_exchange(held: set[int], room: int, donors: _Donors, lengths: list[int]) -> tuple[int | None, tuple[int, ...]] | None:
-    """The move, swap or two-for-one swap that uses most of ``room``: (item given, items taken)."""
-    best, found = 0, None
+def _ordered_pair(name: int, given: int, pair: tuple[int, int], fill: dict[int, int], capacity: int, donors: _Donors,
+                  lengths: list[int]) -> tuple[int, int] | None:
+    """The pair with an item last whose bin can hold ``given`` once both have left, if that raises the squared fills."""
+    for taken in (pair, pair[::-1]):
+        homes = [donors.items[lengths[item]][item] for item in taken]
+        after = {bin_name: fill[bin_name] for bin_name in (name, *homes)}
+        before = sum(size * size for size in after.values())
+        for item, home in zip(taken, homes):
+            after[home] -= lengths[item]
+            after[name] += lengths[item]
+        after[name] -= lengths[given]
+        after[homes[1]] += lengths[given]
+        if after[homes[1]] <= capacity and sum(size * size for size in after.values()) > before:
+            return taken
+    return None
+
+
+def _best_exchange(name: int, held: set[int], fill: dict[int, int], capacity: int, donors: _Donors,
+                   lengths: list[int]) -> tuple[int | None, tuple[int, ...]] | None:
+    """The move, swap or two-for-one swap that uses most of a bin's room: (item given, items taken)."""
+    best, found, room = 0, None, capacity - fill[name]
     item = donors.longest(room)
     if item is not None:
         best, found = lengths[item], (None, (item,))
@@ -183,8 +201,9 @@ def _best_exchange(held: set[int], room: int, donors: _Donors, lengths: list[int
         if best == room:
             break
         pair = donors.best_pair(length + best, length + room)
-        # The item given goes to the bin of the second item, which must hold it.
-        if pair and lengths[pair[1]] >= length:
+        # The item given goes to the bin of the second item.
+        pair = pair and _ordered_pair(name, given, pair, fill, capacity, donors, lengths)
+        if pair:
             best, found = lengths[pair[0]] + lengths[pair[1]] - length, (given, pair)
     return found
 

@@ -133,6 +133,13 @@ def test_exchange_empties_bins():
     assert len(bins) <= -(-sum(lengths) // 2048) + 1
 
 
+def test_one_long_piece_makes_room_for_two():
+    lengths = [4, 8, 4, 13, 10, 3, 5, 11]
+    bins = packing.exchange(packing.best_fit(lengths, 20), lengths, 20)
+    assert sorted(item for items in bins for item in items) == list(range(8))
+    assert [sum(lengths[item] for item in items) <= 20 for items in bins] == [True] * 3
+
+
 def test_packing_is_gapless():
     rng = random.Random(5)
     lengths = [rng.randint(600, 1400) for _ in range(2000)]
