@@ -126,10 +126,13 @@ def best_rows(block: SlicedBlock, query_id: int, query: np.ndarray, k: int) -> t
     if int(np.bitwise_count(rows).sum()) > k:
         digits = weighted_sum(block, query)
         rest = (1 << block.shift) - 1
-        slack = int(np.abs(query).sum()) * rest >> block.shift
+        slack = sum(map(abs, query.tolist())) * rest >> block.shift
         rows = at_least(digits, rows, max(0, kth_value(digits, rows, k) - slack))
     chosen = _places(rows)
     scores = block.vectors[chosen] @ query
+    # A sum that left the range of a long is off by a multiple of 2^64.
+    if (np.abs(block.vectors[chosen].astype(float) @ query.astype(float) - scores) > 2.0 ** 62).any():
+        raise OverflowError(f"an inner product of vector {query_id} does not fit a long")
     order = np.lexsort([block.ids[chosen], -scores])[:k]
     return block.ids[chosen][order], scores[order]
 
@@ -138,12 +141,17 @@ INDEX_SCHEMA = "dims int, block int, ids binary, vectors binary, slices binary,
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """vec_id and floor(1024 * x) of each component; rows with a null or non-finite component are left out."""
+    """vec_id and floor(1024 * x) of each component; rows with a null or non-finite component are left out.
+
+    A finite component of 2^52 or more is an error.
+    """
     value = lambda x: x.cast("double")
-    fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(value(x)) < F.lit(float(1 << 30))))
+    fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(value(x)) < F.lit(float("inf"))))
+    whole = lambda x: F.when(F.abs(value(x)) < F.lit(float(1 << 52)), F.floor(value(x) * 1024)).otherwise(
+        F.raise_error(F.lit("a vector component is too large for scores that fit a long")).cast("long"))
     return (embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & fine)
             .select(F.col("vec_id").cast("long"), F.size("embedding").alias("dims"),
-                    F.transform("embedding", lambda x: F.floor(value(x) * 1024)).alias("vector")))
+                    F.transform("embedding", whole).alias("vector")))
 
 
 def _matrix(column: pa.ChunkedArray, dims: int) -> np.ndarray:

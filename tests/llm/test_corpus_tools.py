@@ -94,6 +94,19 @@ def test_top_inner_products_match_brute_force(spark):
             (place + 1, k, -score) for place, (score, k) in enumerate(best)]
 
 
+def test_large_components_take_part_or_fail(spark):
+    def best(*vectors):
+        frame = spark.createDataFrame(list(enumerate(map(list, vectors))), "vec_id long, embedding array<double>")
+        found = bit_slices.usable_vectors(frame)
+        return [(r.vec_id, r.score) for r in bit_slices.top_inner_products(found, found.where("vec_id = 1")).orderBy("rank").collect()]
+
+    assert best((2.0 ** 31, 0.0), (1.0, 0.0), (0.5, 1.0)) == [(0, 2 ** 51), (2, 2 ** 19)]
+    with pytest.raises(Exception, match="does not fit a long"):
+        best((2.0 ** 31, 0.0), (2.0 ** 31, 0.0))
+    with pytest.raises(Exception, match="too large"):
+        best((2.0 ** 60, 0.0), (1.0, 0.0))
+
+
 def test_block_coder_round_trip():
     rng = np.random.default_rng(4)
     ids = np.minimum(rng.geometric(0.01, 700_000), 5000).astype(np.uint32)
