@@ -6,6 +6,11 @@ card number keeps a valid check digit, a date stays a date.  The same value gets
 pseudonym in every document, so linked records stay linked, and different values never
 meet.  E-mail addresses and credentials become keyed hashes.  Everything is a column
 expression.
+
+Dates are numeric, of the years 1900 to 2099, with the year first or last.  With the year last,
+dots put the day first, slashes and hyphens the month, unless only the other order is a date.
+Left alone are dates with names of months or years of two digits, and phone numbers that are
+neither North American nor start with a plus sign and the country code.
 """
 
 from __future__ import annotations
@@ -24,15 +29,20 @@ EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CREDENTIAL = (r"AKIA[0-9A-Z]{16}|(?i:(?<=(?:token|secret|api_key) ?[=:] ?\"?)[0-9a-f]{32,64}"
               r"|(?<=password ?[=:] ?\"?)[^\s\"]{8,64})")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
+YEAR, PART = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
+DATE = (r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)|(?<!\d)(?<!\d[./-])(?:"
+        + "|".join(f"{YEAR}{mark}{PART}{mark}{PART}|{PART}{mark}{PART}{mark}{YEAR}" for mark in ("-", "/", r"\."))
+        + r")(?![./-]?\d)")
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
-PHONE = r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+PHONE = (r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+         r"|(?<![\d+])\+[1-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)")
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 ANY = "|".join([EMAIL, CREDENTIAL, ADDRESS, DATE, SOCIAL, PHONE, CARD])
 # Texts without any of these hold nothing to replace; a plain class is quick to search.
 HINT = "[0-9@]|AKIA|(?i:password|token|secret|api_key)"
-# 1904 to 2099 are 71,589 days, the product of these two.
-FIRST_DAY, DAYS_LEFT, DAYS_RIGHT = "1904-01-01", 147, 487
+# 1900 to 2099 are 73,049 days, the product of these two.
+FIRST_DAY, DAYS_LEFT, DAYS_RIGHT = "1900-01-01", 17, 4297
 
 
 def keyed_number(key: str, *parts: Column) -> Column:
@@ -92,6 +102,38 @@ def in_template(template: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(template)), character), "")
 
 
+def permuted_date(key: str, found: Column) -> Column:
+    """Another date in the same format; null if ``found`` is no date in any order."""
+    parts, mark = F.split(found, "[-/.]"), F.regexp_extract(found, "[-/.]", 0)
+    year_first, dots = F.length(parts[0]) == 4, mark == "."
+    year = F.when(year_first, parts[0]).otherwise(parts[2])
+    month = F.when(year_first | dots, parts[1]).otherwise(parts[0])
+    day = F.when(year_first, parts[2]).when(dots, parts[0]).otherwise(parts[1])
+    read = lambda month, day: F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
+    usual = read(month, day)
+    date = F.coalesce(usual, F.when(~year_first, read(day, month)))
+    on = lambda number: F.date_add(F.lit(FIRST_DAY).cast("date"), number.cast("int"))
+
+    def turn(number: Column, count: Column) -> Column:
+        other = F.transform(
+            F.array(permuted(key, "date", F.floor(number / DAYS_RIGHT), number % DAYS_RIGHT, F.lit(DAYS_LEFT), F.lit(DAYS_RIGHT))),
+            lambda p: p["left"] * DAYS_RIGHT + p["right"])[0]
+        return F.when((count > 0) & (F.dayofmonth(on(number)) > 12), number).otherwise(other)
+
+    # A date in the unusual order is permuted until its pseudonym can be read in that order alone.
+    turns = F.sequence(F.lit(0), F.when(usual.isNull(), 99).otherwise(0))
+    number = F.aggregate(turns, F.datediff(date, F.lit(FIRST_DAY).cast("date")).cast("long"), turn)
+    short = found.rlike(r"(?<!\d)\d(?!\d)")
+
+    def text(new: Column) -> Column:
+        two = lambda x: F.when(short, x.cast("string")).otherwise(F.lpad(x.cast("string"), 2, "0"))
+        y, m, d = F.year(new).cast("string"), two(F.month(new)), two(F.dayofmonth(new))
+        return (F.when(year_first, F.concat(y, mark, m, mark, d))
+                .when(dots == usual.isNotNull(), F.concat(d, mark, m, mark, y)).otherwise(F.concat(m, mark, d, mark, y)))
+
+    return F.when(date.isNotNull(), F.transform(F.array(number), lambda n: text(on(n)))[0])
+
+
 def pseudonym(key: str, found: Column) -> Column:
     """The pseudonym of a match; a number that fails its check stays as it is."""
     digits = F.regexp_replace(found, "[^0-9]", "")
@@ -105,21 +147,18 @@ def pseudonym(key: str, found: Column) -> Column:
         F.array(permuted(key, "address", 256 * octet(0) + octet(1), 256 * octet(2) + octet(3), size, size)),
         lambda p: F.concat_ws(".", F.floor(p["left"] / 256), p["left"] % 256, F.floor(p["right"] / 256), p["right"] % 256))[0]
 
-    day = F.datediff(F.try_to_date(found, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    date = F.transform(
-        F.array(permuted(key, "date", F.floor(day / DAYS_RIGHT), day % DAYS_RIGHT, F.lit(DAYS_LEFT), F.lit(DAYS_RIGHT))),
-        lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["left"] * DAYS_RIGHT + p["right"]).cast("int")).cast("string"))[0]
-
     inner = F.substring(digits, F.lit(2), F.length(digits) - 2)
     card = F.transform(
         F.array(F.concat(F.substring(digits, 1, 1), permuted_digits(key, "card", inner))),
         lambda front: F.concat(front, F.pmod(10 - luhn_sum(F.concat(front, F.lit("0"))) % 10, F.lit(10)).cast("string")))[0]
     # A leading country code stays.
-    phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), permuted_digits(key, "phone", F.substring(digits, -10, 10)))
+    country = F.when(found.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(F.length(digits) - 10)
+    phone = F.concat(F.substring(digits, F.lit(1), country),
+                     permuted_digits(key, "phone", F.substring(digits, country + 1, F.length(digits))))
 
     return (F.when(whole(EMAIL), F.concat(F.substring(digest, 1, 12), F.lit("@example.com")))
             .when(whole(ADDRESS), F.when(fine_octets, address).otherwise(found))
-            .when(whole(DATE), F.when(day >= 0, date).otherwise(found))
+            .when(whole(DATE), F.coalesce(permuted_date(key, found), found))
             .when(whole(SOCIAL), in_template(found, permuted_digits(key, "social", digits)))
             .when(whole(PHONE), in_template(found, phone))
             .when(whole(CARD), F.when(luhn_sum(digits) % 10 == 0, in_template(found, card)).otherwise(found))

@@ -274,6 +274,20 @@ def test_dates_are_permuted_without_collisions(spark):
     assert changed.distinct().count() == days.count()
 
 
+def test_dates_and_phone_numbers_of_other_formats(spark):
+    # Made-up dates and phone numbers.
+    shapes = {"14.03.1987": r"\d\d\.\d\d\.\d{4}", "03/14/1987": r"\d\d/\d\d/\d{4}", "1901-05-06": r"\d{4}-\d\d-\d\d",
+              "3/4/1987": r"\d\d?/\d\d?/\d{4}", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}", "+4930901820": r"\+49\d{8}"}
+    texts = [f"on {value}, yes" for value in shapes]
+    rows = [r.text for r in pseudonyms.replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    for row, text, shape in zip(rows, texts, shapes.values(), strict=True):
+        assert row != text and re.fullmatch(f"on {shape}, yes", row)
+    days = spark.range(0, 73049, 29).selectExpr("date_format(date_add(date'1900-01-01', cast(id as int)), 'dd/MM/yyyy') day")
+    changed = days.select("day", pseudonyms.pseudonym("key", days["day"]).alias("new")).collect()
+    assert len({r.new for r in changed}) == len(changed)
+    assert all((int(r.day[:2]) > 12) == (int(r.new[:2]) > 12) for r in changed)
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     at = lambda day: datetime(2024, 1, day)
     entries = spark.createDataFrame(
