@@ -7,6 +7,7 @@ training and held against a fixed threshold.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.words import TextChunk, join_hashes, mix, span_hashes, text_chunks, word_hashes
+from eventflow.llm.words import TextChunk, join_hashes, mix, text_chunks, word_hashes
 from eventflow.sources.tables import table_path
 
 MIN_WORDS = 20
@@ -29,8 +30,17 @@ TRAINING_ROWS = 4000
 # Documents less likely than this to be good are rejected.
 THRESHOLD = 0.5
 
+# Texts are worked through about this many bytes at a time.
+PART_BYTES = 1 << 20
+# Weights count as whole multiples of 1 / WEIGHT_UNIT.
+WEIGHT_UNIT = 1 << 24
+
+_SEPARATORS = re.compile(rb"[ \t-\r]")
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(SYMBOLS.encode())] = True
+# The first byte of every character that is no separator.
+_WORD_CHARACTER = (np.arange(256) & 0xC0) != 0x80
+_WORD_CHARACTER[[0x20, *range(0x09, 0x0E)]] = False
 
 
 class Classifier(NamedTuple):
@@ -50,78 +60,81 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def text_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sum of the values between neighbouring offsets."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
-    return total[offsets[1:]] - total[offsets[:-1]]
-
-
-def _by_text(chunk: TextChunk, hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    return mix(hashes + (text.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-
-
-def repeated_lines(chunk: TextChunk) -> np.ndarray:
-    """Per text, the lines holding a word that equal an earlier line of that text."""
-    breaks = np.flatnonzero(chunk.data == ord("\n"))
-    begins = np.zeros(len(chunk.data) + 1, bool)
-    begins[breaks + 1] = begins[chunk.offsets] = True
-    starts = np.flatnonzero(begins[:-1])
-    ends = np.searchsorted(breaks, starts)
-    ends = np.append(breaks, len(chunk.data))[ends]
-    text = np.searchsorted(chunk.offsets, starts, side="right") - 1
-    ends = np.minimum(ends, chunk.offsets[text + 1])
-    words = np.searchsorted(chunk.starts, ends) > np.searchsorted(chunk.starts, starts)
-    starts, ends, text = starts[words], ends[words], text[words]
-    _, first = np.unique(_by_text(chunk, span_hashes(chunk.data, starts, ends), text), return_index=True)
-    texts = len(chunk.offsets) - 1
-    return np.bincount(text, minlength=texts) - np.bincount(text[first], minlength=texts)
+def text_parts(texts: pa.Array, size: int = PART_BYTES) -> tuple[pa.Array, np.ndarray]:
+    """Texts with those over ``size`` bytes cut before a separator, and the text of each part.
 
-
-def repeated_words(chunk: TextChunk, hashes: np.ndarray, window: int = REPEAT_WINDOW) -> np.ndarray:
+    A null text counts as empty.  Cuts depend on the text alone.  A longer word stays whole.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    counts, borders = np.ones(len(texts), np.int64), [offsets[:1]]
+    done = 0
+    for row in np.flatnonzero(np.diff(offsets) > size).tolist():
+        cuts, data = [], memoryview(data_buffer)[offsets[row]:offsets[row + 1]]
+        while (found := _SEPARATORS.search(data, (cuts[-1] if cuts else 0) + size)):
+            cuts.append(found.start())
+        borders += [offsets[done + 1:row + 1], offsets[row] + np.array(cuts, np.int64)]
+        counts[row] += len(cuts)
+        done = row
+    ends = np.concatenate([*borders, offsets[done + 1:]]).astype(np.int64)
+    parts = pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), data_buffer or pa.py_buffer(b""))
+    return parts, np.repeat(np.arange(len(texts)), counts)
+
+
+def repeated_lines(text: bytes) -> int:
+    """The lines holding a word that equal an earlier line of the text."""
+    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
+    return len(lines) - len(set(lines))
+
+
+def repeated_words(hashes: np.ndarray, word_offsets: np.ndarray, window: int = REPEAT_WINDOW) -> np.ndarray:
     """Per text, the words inside runs of ``window`` words that the text holds twice or more."""
+    texts = len(word_offsets) - 1
+    text = np.repeat(np.arange(texts, dtype=np.int32), np.diff(word_offsets))
     runs = join_hashes(hashes, window)
-    text = np.repeat(np.arange(len(chunk.offsets) - 1), np.diff(chunk.word_offsets))
-    place = np.flatnonzero(text[:len(runs)] == text[window - 1:window - 1 + len(runs)])
-    _, which, counts = np.unique(_by_text(chunk, runs[place], text[place]), return_inverse=True, return_counts=True)
-    found = place[counts[which] > 1]
-    change = np.bincount(found, minlength=len(hashes) + 1) - np.bincount(found + window, minlength=len(hashes) + 1)
-    return text_sums(np.cumsum(change)[:len(hashes)] > 0, chunk.word_offsets)
+    inside = text[:len(runs)] == text[window - 1:window - 1 + len(runs)]
+    if texts > 1:
+        runs = mix(runs + (text[:len(runs)].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+    ordered = np.sort(runs[inside])
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if len(twice) == 0:
+        return np.zeros(texts, np.int64)
+    at = np.minimum(np.searchsorted(twice, runs), len(twice) - 1)
+    found = np.flatnonzero((twice[at] == runs) & inside)
+    covered = np.zeros(len(hashes), bool)
+    for k in range(window):
+        covered[found + k] = True
+    return np.bincount(text[covered], minlength=texts)
 
 
 def gram_buckets(chunk: TextChunk, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each kind of n-gram: bucket and text borders of the n-grams, and their number per text."""
+    """For each kind of n-gram: their buckets, and where those of each text begin and end.
+
+    N-grams that reach into the next text lie outside these ranges.
+    """
     shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-    yield (hashes >> shift).astype(np.int32), chunk.word_offsets, np.diff(chunk.word_offsets)
+    begins, ends = chunk.word_offsets[:-1], chunk.word_offsets[1:]
+    yield (hashes >> shift).astype(np.int32), begins, ends
     pairs = (join_hashes(hashes, 2) >> shift).astype(np.int32)
     pairs[hashes[1:] == hashes[:-1]] = 0  # a word said twice counts alike for all words
-    borders = np.minimum(chunk.word_offsets, len(pairs))
-    yield pairs, borders, np.diff(borders)
+    begins = np.minimum(begins, len(pairs))
+    yield pairs, begins, np.maximum(begins, ends - 1)
     padded = np.concatenate([chunk.data, np.zeros(4, np.uint8)])
     runs = np.ndarray(len(chunk.data), dtype="<u4", buffer=padded.data, strides=(1,)) & np.uint32(0xFFFFFF)
     yield ((runs * np.uint32(2654435769)) >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int32), \
-        chunk.offsets, np.diff(chunk.offsets)
+        chunk.offsets[:-1], np.maximum(chunk.offsets[:-1], chunk.offsets[1:] - 2)
 
 
 def gram_shares(texts: pa.Array) -> np.ndarray:
     """The classifier's input: per text the share of each bucket among its n-grams of each kind."""
-    rows = []
-    for chunk in text_chunks(texts, lower=False):
-        hashes, size = word_hashes(chunk), len(chunk.offsets) - 1
-        kinds = []
-        for buckets, borders, counts in gram_buckets(chunk, hashes):
-            text = np.repeat(np.arange(size), counts)
-            found = np.bincount(text * BUCKETS + buckets[:len(text)], minlength=size * BUCKETS).reshape(size, BUCKETS)
-            kinds.append(found / np.maximum(counts, 1)[:, None])
-        rows.append(np.hstack(kinds).astype(np.float32))
-    return np.vstack(rows) if rows else np.zeros((0, 3 * BUCKETS), np.float32)
-
-
-def weighted_shares(chunk: TextChunk, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The shares of a text's n-grams times their weights, added up."""
-    total = np.zeros(len(chunk.offsets) - 1)
-    for (buckets, borders, counts), kind in zip(gram_buckets(chunk, hashes), weights):
-        total += text_sums(kind[buckets], borders) / np.maximum(counts, 1)
-    return total
+    parts, owner = text_parts(texts)
+    found = np.zeros((len(texts), 3, BUCKETS), np.float32)
+    for chunk in text_chunks(parts, lower=False, size=PART_BYTES):
+        for kind, (buckets, begins, ends) in enumerate(gram_buckets(chunk, word_hashes(chunk))):
+            for part in np.flatnonzero(ends > begins).tolist():
+                found[owner[chunk.first + part], kind] += np.bincount(buckets[begins[part]:ends[part]], minlength=BUCKETS)
+    return (found / np.maximum(found.sum(axis=2, keepdims=True), 1)).reshape(len(texts), 3 * BUCKETS)
 
 
 def _fit(shares: np.ndarray, good: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
@@ -192,24 +205,47 @@ REPORT_SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_
                  "base_failed boolean, good_probability double, kept boolean")
 
 
-def _report(texts: pa.Array, classifier: Classifier, threshold: float) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-    """First row and columns of the report, chunk by chunk."""
-    for chunk in text_chunks(texts, lower=False):
-        hashes = word_hashes(chunk)
-        counts = {
-            "n_words": np.diff(chunk.word_offsets),
-            "word_chars": np.zeros(len(chunk.offsets) - 1, np.int64),
-            "n_symbols": text_sums(_SYMBOL[chunk.data], chunk.offsets),
-            "n_dup_lines": repeated_lines(chunk),
-            "n_repeat_words": repeated_words(chunk, hashes),
-        }
-        characters = np.concatenate([[0], np.cumsum((chunk.data & 0xC0) != 0x80)])
-        counts["word_chars"] = text_sums(characters[chunk.ends] - characters[chunk.starts], chunk.word_offsets)
-        failed = ((counts["n_words"] < MIN_WORDS)
-                  | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]))
-        probability = classifier.probability(weighted_shares(chunk, hashes, classifier.weights))
-        yield chunk.first, counts | {"base_failed": failed, "good_probability": probability,
-                                     "kept": ~failed & (probability >= threshold)}
+def _between(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of whole numbers between places, so that neighbours leave no rounding behind."""
+    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    return total[ends] - total[begins]
+
+
+def _report(texts: pa.Array, classifier: Classifier, threshold: float) -> dict[str, np.ndarray]:
+    """Columns of the report for all texts of a batch, about PART_BYTES at a time."""
+    parts, owner = text_parts(texts)
+    size, weights = len(texts), np.rint(classifier.weights * WEIGHT_UNIT).astype(np.int64)
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counts = {name: np.zeros(size, np.int64) for name in names}
+    sums, grams = np.zeros((3, size), np.int64), np.zeros((3, size), np.int64)
+    pieces, waiting = np.bincount(owner, minlength=size), []
+    for chunk in text_chunks(parts, lower=False, size=PART_BYTES):
+        text = owner[chunk.first:chunk.first + len(chunk.offsets) - 1]
+        begins, ends, hashes = chunk.offsets[:-1], chunk.offsets[1:], word_hashes(chunk)
+        np.add.at(counts["n_words"], text, np.diff(chunk.word_offsets))
+        np.add.at(counts["n_symbols"], text, _between(_SYMBOL[chunk.data], begins, ends))
+        np.add.at(counts["word_chars"], text, _between(_WORD_CHARACTER[chunk.data], begins, ends))
+        for kind, (buckets, first, last) in enumerate(gram_buckets(chunk, hashes)):
+            np.add.at(sums[kind], text, _between(weights[kind][buckets], first, last))
+            np.add.at(grams[kind], text, last - first)
+        whole = pieces[text] == 1
+        if whole.all():
+            counts["n_repeat_words"][text] = repeated_words(hashes, chunk.word_offsets)
+            continue
+        for part, row in enumerate(text.tolist()):  # a long text is looked through when its last part is there
+            waiting.append(hashes[chunk.word_offsets[part]:chunk.word_offsets[part + 1]])
+            if len(waiting) == pieces[row]:
+                joined, waiting = np.concatenate(waiting), []
+                counts["n_repeat_words"][row] = repeated_words(joined, np.array([0, len(joined)]))[0]
+    data, offsets = parts.buffers()[2], np.frombuffer(parts.buffers()[1], np.int64)
+    lines = memoryview(data)
+    firsts = np.concatenate([[0], np.cumsum(pieces)])
+    borders = offsets[firsts].tolist()
+    counts["n_dup_lines"][:] = [repeated_lines(bytes(lines[a:b])) for a, b in zip(borders, borders[1:])]
+    failed = ((counts["n_words"] < MIN_WORDS)
+              | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]))
+    probability = classifier.probability((sums / np.maximum(grams, 1)).sum(axis=0) / WEIGHT_UNIT)
+    return counts | {"base_failed": failed, "good_probability": probability, "kept": ~failed & (probability >= threshold)}
 
 
 def quality_report(documents: DataFrame, classifier: Classifier, threshold: float = THRESHOLD) -> DataFrame:
@@ -218,25 +254,21 @@ def quality_report(documents: DataFrame, classifier: Classifier, threshold: floa
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, columns in _report(batch.column(1), shared.value, threshold):
-                size = len(columns["kept"])
-                yield pa.record_batch([batch.column(0).slice(first, size), *map(pa.array, columns.values())],
-                                      ["doc_id", *columns])
+            columns = _report(batch.column(1), shared.value, threshold)
+            yield pa.record_batch([batch.column(0), *map(pa.array, columns.values())], ["doc_id", *columns])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(report, REPORT_SCHEMA)
 
 
 def keep_good(documents: DataFrame, classifier: Classifier, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
+    """The documents that the rules keep, with all their columns; only texts go to Python workers."""
     shared = documents.sparkSession.sparkContext.broadcast(classifier)  # 3 x BUCKETS weights
-    place = documents.columns.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, columns in _report(batch.column(place), shared.value, threshold):
-                yield batch.slice(first, len(columns["kept"])).filter(pa.array(columns["kept"]))
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array(_report(texts, shared.value, threshold)["kept"])
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(good("text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

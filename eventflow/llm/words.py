@@ -43,8 +43,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def text_chunks(texts: pa.Array, lower: bool = True) -> Iterator[TextChunk]:
-    """Split the texts of an Arrow array, about ``CHUNK_BYTES`` at a time.
+def text_chunks(texts: pa.Array, lower: bool = True, size: int = CHUNK_BYTES) -> Iterator[TextChunk]:
+    """Split the texts of an Arrow array, about ``size`` bytes at a time.
 
     A null text counts as empty.  One text is never cut, however long it is.
     ``lower`` turns the letters A-Z into lower case first.
@@ -57,7 +57,7 @@ def text_chunks(texts: pa.Array, lower: bool = True) -> Iterator[TextChunk]:
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         part = data[offsets[first]:offsets[last]]
         part = _LOWER[part] if lower else part
