@@ -101,6 +101,19 @@ def early_counts(df: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
     ``end - 1 + delay``, found by a suffix minimum over event-time order.
     """
     rows = with_max_event_time(df, ts=ts, order=order, out="max_before")
+    early, windows = early_firings(rows, key, ts, size_ms, delay_ms, every_ms, order)
+    final = windows.select(key, END, "wm_ms", "cnt", F.lit(True).alias("is_final"))
+    return early.withColumn("is_final", F.lit(False)).unionByName(final)
+
+
+def early_firings(rows: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int, every_ms: int, order: str = "seq",
+                  opened: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Early results of all windows, and the windows with the watermark that closed them.
+
+    ``rows`` carry ``max_before``, the largest event time before them.  ``opened`` holds windows
+    that earlier rows opened: key, window_end_ms, cnt and open_wm, the watermark they opened
+    under.  The second frame has the same columns and ``wm_ms``, null while a window is open.
+    """
     rows = rows.withColumn(END, window_end(F.col(ts), size_ms))
     rows = rows.withColumn("wm_before", F.col("max_before") - F.lit(delay_ms))
     rows = rows.withColumn("wm_after", F.greatest(F.col("max_before"), F.col(ts)) - F.lit(delay_ms))
@@ -115,47 +128,44 @@ def early_counts(df: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
              F.floor(F.col("wm_after") / every_ms).alias("tick_slot"))
 
     # Rows that join their window (the window was not yet closed when they arrived).
-    joined = rows.where(~window_closed(F.col(END), F.col("wm_before")))
+    joined = rows.where(~window_closed(F.col(END), F.col("wm_before"))).select(
+        key, END, F.col(order).alias("at_seq"), F.lit(1).cast("bigint").alias("weight"), F.col("wm_before").alias("open_wm"))
+    if opened is not None:
+        # An open window counts as a row of its own, before all others.
+        joined = joined.unionByName(opened.select(
+            key, END, F.lit(-(1 << 63)).alias("at_seq"), F.col("cnt").alias("weight"), "open_wm"))
     windows = joined.groupBy(key, END).agg(
-        F.min(order).alias("open_seq"),
-        F.min_by(F.col("wm_before"), F.col(order)).alias("open_wm"),
-        F.count(F.lit(1)).alias("total"))
+        F.min_by(F.col("open_wm"), F.col("at_seq")).alias("open_wm"), F.sum("weight").alias("cnt"))
 
     # Final firing: the first row (in seq order) whose event time reaches end - 1 + delay.
-    finals = _first_row_reaching(rows.select(order, ts), windows.select(key, END),
+    # It raises the watermark, so only such rows are looked at.
+    finals = _first_row_reaching(changes.select(order, ts), windows.select(key, END),
                                  F.col(END) - 1 + F.lit(delay_ms), order, ts)
-    finals = finals.withColumn("final_wm", F.col("final_ts") - F.lit(delay_ms))
-    final_rows = windows.join(finals, [key, END], "left").select(
-        key, END, F.col("final_wm").alias("wm_ms"), F.col("total").alias("cnt"),
-        F.lit(True).alias("is_final"))
+    closed = windows.join(finals, [key, END], "left").select(
+        key, END, "cnt", "open_wm", (F.col("final_ts") - F.lit(delay_ms)).alias("wm_ms"))
 
     # Early firings: ticks after the opening and before the close.
     tick_stats = ticks.agg(F.min("tick_slot").alias("s"), F.max("tick_slot").alias("last"),
                            F.count(F.lit(1)).alias("n")).first()
-    first_slot, n_ticks = tick_stats["s"], tick_stats["n"]
-    lo = F.coalesce(F.floor(F.col("open_wm") / every_ms) + 1, F.lit(first_slot).cast("bigint"))
+    n_ticks = tick_stats["n"]
+    first_slot, last_slot = (F.lit(tick_stats[name]).cast("bigint") for name in ("s", "last"))
+    lo = F.greatest(F.floor(F.col("open_wm") / every_ms) + 1, first_slot)
     # No tick lies beyond the last one, however far ahead a window ends.
-    hi = F.least(F.floor((F.col(END) - 2) / every_ms), F.lit(tick_stats["last"]).cast("bigint"))
+    hi = F.least(F.floor((F.col(END) - 2) / every_ms), last_slot)
     slots = windows.select(
-        key, END, "open_seq",
-        F.explode(F.when(lo <= hi, F.sequence(lo, hi))
+        key, END,
+        F.explode(F.when((lo <= hi) & last_slot.isNotNull(), F.sequence(lo, hi))
                   .otherwise(F.array().cast("array<bigint>"))).alias("tick_slot"))
     tick_table = F.broadcast(ticks) if n_ticks <= BROADCAST_BUCKET_ROWS else ticks
     early = slots.join(tick_table, "tick_slot").where(F.col("tick_wm") < F.col(END) - 1)
 
     # Count at each early firing: joined rows of the window up to the tick's row.
-    marks = early.select(key, END, F.col("tick_seq").alias("at_seq"), F.lit(1).alias("is_mark"),
-                         F.col("tick_wm"))
-    data = joined.select(key, END, F.col(order).alias("at_seq"), F.lit(0).alias("is_mark"),
-                         F.lit(None).cast("bigint").alias("tick_wm"))
-    per_window = (Window.partitionBy(key, END).orderBy("at_seq", "is_mark")
+    marks = early.select(key, END, F.col("tick_seq").alias("at_seq"), F.lit(0).cast("bigint").alias("weight"), F.col("tick_wm"))
+    data = joined.select(key, END, "at_seq", "weight", F.lit(None).cast("bigint").alias("tick_wm"))
+    per_window = (Window.partitionBy(key, END).orderBy("at_seq", F.col("tick_wm").isNotNull())
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = data.unionByName(marks).withColumn(
-        "cnt", F.sum(1 - F.col("is_mark")).over(per_window))
-    early_rows = counted.where(F.col("is_mark") == 1).select(
-        key, END, F.col("tick_wm").alias("wm_ms"), F.col("cnt").cast("bigint").alias("cnt"),
-        F.lit(False).alias("is_final"))
-    return early_rows.unionByName(final_rows)
+    counted = data.unionByName(marks).withColumn("cnt", F.sum("weight").over(per_window))
+    return counted.where(F.col("tick_wm").isNotNull()).select(key, END, F.col("tick_wm").alias("wm_ms"), "cnt"), closed
 
 
 def _first_row_reaching(rows: DataFrame, probes: DataFrame, threshold: Column,

@@ -2,15 +2,10 @@
 
 Building blocks:
 
-* :func:`windowed_aggregate` -- tumbling windows under Spark's own watermark, appended
-  once closed.  Spark evicts a window when ``end <= watermark``; the recorded jobs close
-  it when ``end - 1 <= max_ts - delay``, so the Spark delay is one millisecond less.
 * :func:`keyed_process` -- a :class:`~eventflow.operators.udf.KeyedProcessor` run with
   ``applyInPandasWithState``; its state and pending timers are checkpointed, so a
   restarted query continues where it stopped.  Timers fire when a later row of the key
   arrives (the input is a recorded feed, not a clock).
-* :func:`late_aware_windows` -- window counts that also divert rows of closed windows,
-  reading Spark's watermark inside the state function (no rows are dropped before it).
 * :func:`write_tagged` -- one query, several tables: each micro-batch's rows go to the
   table of their tag, in a folder named by batch id, so a replayed batch overwrites
   itself instead of duplicating rows.
@@ -21,18 +16,17 @@ and returns the :class:`~pyspark.sql.streaming.StreamingQuery`.
 
 from __future__ import annotations
 
-import json
 import pickle
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from eventflow.functions.time import window_end
 from eventflow.operators.udf import KeyedProcessor, run_keyed
 
 STATE_SCHEMA = "blob binary"
@@ -64,17 +58,6 @@ def write_tagged(df: DataFrame, tag: str, sinks: dict[str, str], checkpoint: str
     return _writer(df, checkpoint, available_now).foreachBatch(each_batch).start()
 
 
-def windowed_aggregate(stream: DataFrame, keys: list[str], ts: str, size_ms: int,
-                       aggs: dict[str, Column], delay_ms: int) -> DataFrame:
-    """Keyed tumbling-window aggregates, emitted once the watermark closes the window."""
-    spark_delay = max(delay_ms - 1, 0)
-    rows = stream.withColumn("_event_time", F.timestamp_millis(F.col(ts))) \
-        .withWatermark("_event_time", f"{spark_delay} milliseconds")
-    grouped = rows.groupBy(*keys, F.window("_event_time", f"{size_ms} milliseconds").alias("_w"))
-    out = grouped.agg(*[c.alias(n) for n, c in aggs.items()])
-    return out.select(*keys, F.unix_millis(F.col("_w.end")).alias("window_end_ms"), *aggs)
-
-
 def keyed_process(stream: DataFrame, key: str | Column, order: list[str], processor: KeyedProcessor,
                   schema: str, time_col: str | None = None) -> DataFrame:
     """Run a keyed processor over a stream with checkpointed per-key state and timers.
@@ -100,155 +83,6 @@ def keyed_process(stream: DataFrame, key: str | Column, order: list[str], proces
         step, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def late_aware_windows(stream: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
-                       payload: list[str], buckets: int = 64) -> DataFrame:
-    """Window counts per key, with rows of already-closed windows diverted as late.
-
-    A row is late when ``end - 1 <= watermark``; the watermark is Spark's (largest event
-    time of earlier micro-batches minus ``delay_ms``), read inside the state function,
-    which sees every row because no event-time timeout is set.  Keys are hashed into
-    ``buckets`` state groups; a group's closed windows are emitted whenever it receives
-    rows, so with a steady feed every window is reported soon after it closes.  Output
-    rows: ``output`` ('count' or 'late'), key, window_end_ms, cnt and the ``payload``
-    columns of late rows (as text).
-    """
-    rows = stream.withColumn("_event_time", F.timestamp_millis(F.col(ts))) \
-        .withWatermark("_event_time", f"{delay_ms} milliseconds") \
-        .withColumn("window_end_ms", window_end(F.col(ts), size_ms)) \
-        .withColumn("_group", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    schema = (f"output string, {key} string, window_end_ms bigint, cnt bigint, "
-              + ", ".join(f"{c} string" for c in payload))
-    columns = ["output", key, "window_end_ms", "cnt", *payload]
-
-    def step(_group: tuple, pdfs, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        counts = json.loads(state.get[0]) if state.exists else {}
-        out = []
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        for row in pdf.to_dict("records"):
-            end = int(row["window_end_ms"])
-            if wm > 0 and end - 1 <= wm:
-                out.append(["late", row[key], end, None, *[_text(row[c]) for c in payload]])
-            else:
-                slot = json.dumps([row[key], end])
-                counts[slot] = counts.get(slot, 0) + 1
-        for slot in list(counts):
-            name, end = json.loads(slot)
-            if wm > 0 and end - 1 <= wm:
-                out.append(["count", name, end, counts.pop(slot), *[None] * len(payload)])
-        state.update((json.dumps(counts),))
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return rows.groupBy("_group").applyInPandasWithState(
-        step, schema, "counts string", "append", GroupStateTimeout.NoTimeout)
-
-
-def late_updates(stream: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
-                 lateness_ms: int, buckets: int = 64) -> DataFrame:
-    """Window counts with allowed lateness: a first firing, then one update per late row.
-
-    Per window the state holds its count and whether it fired.  A window fires when the
-    watermark passes ``end - 1``; a row with ``end - 1 <= wm < end - 1 + lateness``
-    joins and fires again at once; later rows are dropped and the window's state is
-    removed.  Keys are hashed into ``buckets`` state groups, each checked whenever it
-    receives rows.
-    """
-    rows = stream.withColumn("_event_time", F.timestamp_millis(F.col(ts))) \
-        .withWatermark("_event_time", f"{delay_ms} milliseconds") \
-        .withColumn("window_end_ms", window_end(F.col(ts), size_ms)) \
-        .withColumn("_group", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    schema = f"{key} string, window_end_ms bigint, cnt bigint, kind string"
-
-    def step(_group: tuple, pdfs, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        windows = json.loads(state.get[0]) if state.exists else {}
-        out = []
-
-        def due(end: int, lateness: int = 0) -> bool:
-            return wm > 0 and end - 1 + lateness <= wm
-
-        for slot, (count, fired) in list(windows.items()):
-            name, end = json.loads(slot)
-            if not fired and due(end):
-                out.append([name, end, count, "first"])
-                windows[slot] = [count, True]
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        for row in pdf.to_dict("records"):
-            end = int(row["window_end_ms"])
-            if due(end, lateness_ms):
-                continue
-            slot = json.dumps([row[key], end])
-            count, fired = windows.get(slot, [0, False])
-            count += 1
-            if due(end):
-                out.append([row[key], end, count, "update" if fired else "first"])
-                fired = True
-            windows[slot] = [count, fired]
-        for slot in list(windows):
-            if due(json.loads(slot)[1], lateness_ms):
-                del windows[slot]
-        state.update((json.dumps(windows),))
-        if out:
-            yield pd.DataFrame(out, columns=[key, "window_end_ms", "cnt", "kind"])
-
-    return rows.groupBy("_group").applyInPandasWithState(
-        step, schema, "windows string", "append", GroupStateTimeout.NoTimeout)
-
-
-def early_counts(stream: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
-                 every_ms: int = 1000, buckets: int = 64) -> DataFrame:
-    """Cumulative window counts while open, at most once per watermark interval, then final.
-
-    Per window the state holds its count and its next timer.  When a state group sees
-    a new watermark ``w`` (Spark's, read inside the function), each open window emits
-    its final count if ``w >= end - 1``, else an early count when ``w`` reached its
-    timer, and re-arms the timer at the next ``every_ms`` boundary; then the group's new
-    rows join their windows unless the watermark already reached ``end - 1``.  Groups
-    see the watermark when they receive rows, so a quiet group reports at its next row.
-    """
-    rows = stream.withColumn("_event_time", F.timestamp_millis(F.col(ts))) \
-        .withWatermark("_event_time", f"{delay_ms} milliseconds") \
-        .withColumn("window_end_ms", window_end(F.col(ts), size_ms)) \
-        .withColumn("_group", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    schema = f"{key} string, window_end_ms bigint, wm_ms bigint, cnt bigint, is_final boolean"
-
-    def step(_group: tuple, pdfs, state: GroupState):
-        raw_wm = state.getCurrentWatermarkMs()
-        wm = raw_wm if raw_wm > 0 else None
-        st = json.loads(state.get[0]) if state.exists else {"seen": None, "windows": {}}
-        out = []
-        if wm is not None and (st["seen"] is None or wm > st["seen"]):
-            for slot, w in list(st["windows"].items()):
-                name, end = json.loads(slot)
-                if wm >= end - 1:
-                    out.append([name, end, wm, w["cnt"], True])
-                    del st["windows"][slot]
-                elif w["timer"] is None or wm >= w["timer"]:
-                    out.append([name, end, wm, w["cnt"], False])
-                    w["timer"] = (wm // every_ms + 1) * every_ms
-            st["seen"] = wm
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
-        for row in pdf.to_dict("records"):
-            end = int(row["window_end_ms"])
-            if wm is not None and wm >= end - 1:
-                continue
-            slot = json.dumps([row[key], end])
-            timer = None if wm is None else (wm // every_ms + 1) * every_ms
-            w = st["windows"].setdefault(slot, {"cnt": 0, "timer": timer})
-            w["cnt"] += 1
-        state.update((json.dumps(st),))
-        if out:
-            yield pd.DataFrame(out, columns=[key, "window_end_ms", "wm_ms", "cnt", "is_final"])
-
-    return rows.groupBy("_group").applyInPandasWithState(
-        step, schema, "early string", "append", GroupStateTimeout.NoTimeout)
-
-
-def _text(v) -> str | None:
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
-
-
 def late_reading_split(stream: DataFrame, delay_ms: int = 5000, key: str = "id") -> DataFrame:
     """Each reading with Spark's current watermark and whether its event time is behind it.
 
@@ -273,38 +107,6 @@ def late_reading_split(stream: DataFrame, delay_ms: int = 5000, key: str = "id")
         step, schema, "unused int", "append", GroupStateTimeout.NoTimeout)
 
 
-def fire_alerts(readings: DataFrame, smoke: DataFrame, buckets: int = 64,
-                above: float = 100.0) -> DataFrame:
-    """Readings above ``above`` while the shared smoke level is High, on two streams.
-
-    The level is shared by all sensors, so every smoke row is copied to each of
-    ``buckets`` key buckets and each bucket keeps its own copy of the level: no single
-    task holds all readings.
-    """
-    from eventflow.streaming.processors import FireLevel
-    r = readings.select(F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("_bucket"),
-                        F.lit(1).alias("input"), "seq", "arrival_ms", "id", "ts_ms", "temperature",
-                        F.lit(None).cast("string").alias("level"))
-    s = smoke.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))
-                     .alias("_bucket"), F.lit(0).alias("input"), "seq", "arrival_ms",
-                     F.lit(None).cast("string").alias("id"), F.lit(None).cast("bigint").alias("ts_ms"),
-                     F.lit(None).cast("double").alias("temperature"), "level")
-    return keyed_process(r.unionByName(s), "_bucket", ["arrival_ms", "input", "seq"], FireLevel(above),
-                         "seq bigint, id string, ts_ms bigint, temperature double, message string")
-
-
-def gate_readings(readings: DataFrame, switches: DataFrame) -> DataFrame:
-    """Readings passing while their sensor's switch holds the gate open, on two streams."""
-    from eventflow.streaming.processors import SwitchGate
-    r = readings.select(F.lit(1).alias("input"), "seq", "arrival_ms", "id", "ts_ms", "temperature",
-                        F.lit(None).cast("bigint").alias("duration_ms"))
-    s = switches.where(F.col("id").isNotNull()).select(
-        F.lit(0).alias("input"), "seq", "arrival_ms", "id", F.lit(None).cast("bigint").alias("ts_ms"),
-        F.lit(None).cast("double").alias("temperature"), "duration_ms")
-    return keyed_process(r.unionByName(s), "id", ["arrival_ms", "input", "seq"], SwitchGate(),
-                         "seq bigint, id string, ts_ms bigint, temperature double")
-
-
 def land_batches(target: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges broker messages into ``target`` once each.
 
@@ -327,7 +129,9 @@ def land_batches(target: str) -> Callable[[DataFrame, int], None]:
         fresh = msgs
         try:
             landed = spark.read.parquet(target).select(*MESSAGE_KEY)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             landed = None
         if landed is not None:
             touched = None

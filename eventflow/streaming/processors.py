@@ -13,9 +13,6 @@ from typing import Any
 
 from eventflow.operators.udf import KeyedProcessor
 
-FIRE_MESSAGE = "Risk of fire!"
-
-
 def _missing(v: Any) -> bool:
     return v is None or (isinstance(v, float) and math.isnan(v))
 
@@ -79,27 +76,6 @@ class WordCount(KeyedProcessor):
         return state, [{"seq": row["seq"], "pos": row["pos"], "word": key, "cnt": state}]
 
 
-class FireLevel(KeyedProcessor):
-    """Shared smoke level (copied to every key bucket) and the readings of that bucket."""
-
-    def __init__(self, above: float = 100.0):
-        self.above = above
-
-    def initial_state(self):
-        return "Low"
-
-    def process(self, key, row, state, timers):
-        if row["input"] == 0:
-            level = (row["level"] or "").strip(" ").lower()
-            if level in ("high", "low"):
-                state = "High" if level == "high" else "Low"
-            return state, ()
-        if state == "High" and row["temperature"] > self.above:
-            return state, [{"seq": row["seq"], "id": row["id"], "ts_ms": row["ts_ms"],
-                            "temperature": row["temperature"], "message": FIRE_MESSAGE}]
-        return state, ()
-
-
 class SwitchGate(KeyedProcessor):
     """Readings pass while a switch holds the gate open: state = the gate's deadline."""
 

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.readings import fahrenheit_to_celsius, reject_reason, valid_reading
-from eventflow.functions.text import words
+from eventflow.functions.text import java_split, words
 from eventflow.functions.time import ms_to_utc_text
 from eventflow.operators import telemetry as TM
 from eventflow.operators.events import LATE_PREFIX, parse_event_lines
 from eventflow.streaming import jobs as J
 from eventflow.streaming import processors as P
+from eventflow.streaming import windows as W
+from eventflow.streaming.carried import Tables, start_carrying
+from eventflow.streaming.feeds import fire_alert_feed, start_controlled, switch_gate_feed
 
 DELAY_MS = 5000
 
@@ -28,57 +31,69 @@ def _valid(readings: DataFrame) -> DataFrame:
     return readings.where(valid_reading())
 
 
-def start_window_job(readings: DataFrame, sink: str, checkpoint: str, size_ms: int,
-                     aggs: dict, delay_ms: int = DELAY_MS, available_now: bool = True) -> StreamingQuery:
-    """Sensor window aggregates under a watermark, closed windows appended to ``sink``."""
-    out = J.windowed_aggregate(_valid(readings), ["id"], "ts_ms", size_ms, aggs, delay_ms)
-    return J.start_to_table(out, sink, checkpoint, available_now)
+def window_job(name: str) -> W.WindowJob:
+    """The named sensor window job: size, partial results and published columns."""
+    count, total = (F.count(F.lit(1)), "sum", "bigint"), lambda column: (F.sum(column), "sum", "double")
+    lowest, highest = (F.min("temperature"), "min", "double"), (F.max("temperature"), "max", "double")
+    size, partials, results = {
+        "sensor_window_average": (1000, {"total": total(fahrenheit_to_celsius(F.col("temperature"))), "n": count},
+                                  {"avg_celsius": F.col("total") / F.col("n")}),
+        "window_min_temperature": (15_000, {"lowest": lowest}, {"min_temp": F.col("lowest")}),
+        "window_avg_temperature": (15_000, {"total": total("temperature"), "n": count}, {"avg_temp": F.col("total") / F.col("n")}),
+        "window_min_max_temperature": (5000, {"lowest": lowest, "highest": highest},
+                                       {"min_temp": F.col("lowest"), "max_temp": F.col("highest")}),
+        "custom_window_count": (30_000, {"n": count}, {"cnt": F.col("n")}),
+    }[name]
+    return W.WindowJob({"id": "string"}, "ts_ms", size, DELAY_MS, partials, results)
+
+
+def late_side_job(size_ms: int = 10_000) -> W.WindowJob:
+    """Counts per sensor and window, with the rows of closed windows aside."""
+    return W.WindowJob({"id": "string"}, "ts_ms", size_ms, DELAY_MS, {"n": (F.count(F.lit(1)), "sum", "bigint")},
+                       {"cnt": F.col("n")}, {"seq": "bigint", "id": "string", "ts_ms": "bigint", "temperature": "double"})
+
+
+def edit_total_job() -> W.WindowJob:
+    """Signed byte totals per editor and 5-second window of arrival.
+
+    Arrival times never fall, so a delay of one millisecond makes no row late.
+    """
+    return W.WindowJob({"user": "string"}, "arrival_ms", 5000, 1, {"total": (F.sum(F.col("byte_diff").cast("bigint")), "sum", "bigint")},
+                       {"byte_total": F.col("total")})
+
+
+def token_count_job(render: bool = True) -> W.WindowJob:
+    """Raw tokens per 5-second window of arrival, rendered ``word : count`` if asked."""
+    line = {"line": F.concat(F.col("word"), F.lit(" : "), F.col("n"))} if render else {}
+    return W.WindowJob({"word": "string"}, "arrival_ms", 5000, 1, {"n": (F.count(F.lit(1)), "sum", "bigint")}, {"cnt": F.col("n")} | line)
+
+
+def start_window_job(readings: DataFrame, job: W.WindowJob, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the closed windows of a sensor window job to ``sink``.
+
+    ``finish_windows`` publishes the open ones when the feed has ended.
+    """
+    return W.start_windows(_valid(readings), job, {"windows": sink}, checkpoint, available_now)
 
 
 def start_sensor_window_average(readings: DataFrame, sink: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """The flagship stream: mean Celsius per sensor and one-second window, 5 s watermark."""
-    celsius = _valid(readings).withColumn("celsius", fahrenheit_to_celsius(F.col("temperature")))
-    out = J.windowed_aggregate(celsius, ["id"], "ts_ms", 1000, {"avg_celsius": F.avg("celsius")},
-                               DELAY_MS)
-    return J.start_to_table(out, sink, checkpoint, available_now)
-
-
-def window_job_spec(name: str) -> tuple[int, dict]:
-    """Window size and aggregates of the named sensor window job."""
-    specs = {
-        "window_min_temperature": (15_000, lambda: {"min_temp": F.min("temperature")}),
-        "window_avg_temperature": (15_000, lambda: {"avg_temp": F.avg("temperature")}),
-        "window_min_max_temperature": (5000, lambda: {"min_temp": F.min("temperature"),
-                                                      "max_temp": F.max("temperature")}),
-        "custom_window_count": (30_000, lambda: {"cnt": F.count(F.lit(1))}),
-    }
-    size, aggs = specs[name]
-    return size, aggs()
+    return start_window_job(readings, window_job("sensor_window_average"), sink, checkpoint, available_now)
 
 
 def start_edit_byte_totals(edits: DataFrame, sink: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Signed byte totals per editor and 5-second processing-time window.
-
-    Processing time is the recorded arrival time, so windows close as arrivals pass
-    them (no delay).
-    """
+    """Signed byte totals per editor and 5-second processing-time window."""
     rows = edits.where(F.col("user").isNotNull() & F.col("byte_diff").isNotNull())
-    out = J.windowed_aggregate(rows, ["user"], "arrival_ms", 5000,
-                               {"byte_total": F.sum(F.col("byte_diff").cast("bigint"))}, 0)
-    return J.start_to_table(out, sink, checkpoint, available_now)
+    return W.start_windows(rows, edit_total_job(), {"windows": sink}, checkpoint, available_now)
 
 
 def start_token_counts(lines: DataFrame, separator: str, sink: str, checkpoint: str,
                        render: bool = True, available_now: bool = True) -> StreamingQuery:
     """Raw tokens counted per 5-second processing-time window, rendered ``word : count``."""
-    from eventflow.functions.text import java_split
-    tokens = lines.select("arrival_ms", F.explode(java_split(F.col("value"), separator)).alias("word"))
-    out = J.windowed_aggregate(tokens, ["word"], "arrival_ms", 5000, {"cnt": F.count(F.lit(1))}, 0)
-    if render:
-        out = out.withColumn("line", F.concat(F.col("word"), F.lit(" : "), F.col("cnt")))
-    return J.start_to_table(out, sink, checkpoint, available_now)
+    tokens = lines.select("seq", "arrival_ms", F.explode(java_split(F.col("value"), separator)).alias("word"))
+    return W.start_windows(tokens, token_count_job(render), {"windows": sink}, checkpoint, available_now)
 
 
 def start_running_word_count(lines: DataFrame, sink: str, checkpoint: str,
@@ -128,15 +143,15 @@ def start_rising_alerts(readings: DataFrame, sink: str, checkpoint: str, hold_ms
 
 
 def start_fire_alerts(readings: DataFrame, smoke: DataFrame, sink: str, checkpoint: str,
-                      buckets: int = 64, available_now: bool = True) -> StreamingQuery:
-    return J.start_to_table(J.fire_alerts(_valid(readings), smoke, buckets), sink, checkpoint,
-                            available_now)
+                      available_now: bool = True) -> StreamingQuery:
+    """Hot readings while the smoke level at their arrival is High; see ``finish_controlled``."""
+    return start_controlled(_valid(readings), smoke, fire_alert_feed(), sink, checkpoint, available_now)
 
 
 def start_gated_readings(readings: DataFrame, switches: DataFrame, sink: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    return J.start_to_table(J.gate_readings(_valid(readings), switches), sink, checkpoint,
-                            available_now)
+    """Readings that arrive while a switch holds their gate open; see ``finish_controlled``."""
+    return start_controlled(_valid(readings), switches, switch_gate_feed(), sink, checkpoint, available_now)
 
 
 def start_late_split(readings: DataFrame, on_time: str, late: str, checkpoint: str,
@@ -150,25 +165,23 @@ def start_late_split(readings: DataFrame, on_time: str, late: str, checkpoint: s
 
 
 def start_late_side_windows(readings: DataFrame, counts: str, late: str, checkpoint: str,
-                            size_ms: int = 10_000, available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True) -> StreamingQuery:
     """Counts per sensor and window to one table; rows of closed windows to a side table."""
-    out = J.late_aware_windows(_valid(readings), "id", "ts_ms", size_ms, DELAY_MS, ["seq"])
-    return J.write_tagged(out, "output", {"count": counts, "late": late}, checkpoint, available_now)
+    return W.start_windows(_valid(readings), late_side_job(), {"windows": counts, "late": late}, checkpoint, available_now)
 
 
 def start_late_updates(readings: DataFrame, sink: str, checkpoint: str, size_ms: int = 10_000,
                        lateness_ms: int = 5000, available_now: bool = True) -> StreamingQuery:
-    """Window counts per sensor with allowed lateness: first firings and late updates."""
-    out = J.late_updates(_valid(readings), "id", "ts_ms", size_ms, DELAY_MS, lateness_ms)
-    return J.start_to_table(out, sink, checkpoint, available_now)
+    """Window counts per sensor with allowed lateness: first results and late updates."""
+    step = W.late_update_step("ts_ms", size_ms, DELAY_MS, lateness_ms)
+    return start_carrying(_valid(readings), step, W.publish_updates, W.UPDATE_SCHEMAS, {"counts": sink}, checkpoint, available_now)
 
 
 def start_early_counts(readings: DataFrame, sink: str, checkpoint: str, size_ms: int = 30_000,
-                       every_ms: int = 1000, buckets: int = 64,
-                       available_now: bool = True) -> StreamingQuery:
+                       every_ms: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Early cumulative counts per sensor window once per watermark second, then final."""
-    out = J.early_counts(_valid(readings), "id", "ts_ms", size_ms, DELAY_MS, every_ms, buckets)
-    return J.start_to_table(out, sink, checkpoint, available_now)
+    step = W.early_count_step("ts_ms", size_ms, DELAY_MS, every_ms)
+    return start_carrying(_valid(readings), step, W.publish_early, W.EARLY_SCHEMAS, {"counts": sink}, checkpoint, available_now)
 
 
 def start_freezing_alarms(readings: DataFrame, main: str, alarms: str, checkpoint: str,
@@ -215,23 +228,30 @@ def start_fault_feed(messages: DataFrame, main: str, quarantine: str, checkpoint
                           available_now)
 
 
+def event_report_job(size_ms: int = 5000) -> W.WindowJob:
+    """Windows of parsed events by name under a zero-delay watermark, reported as ``name,start,end``."""
+    end = F.col("window_end_ms")
+    line = F.concat_ws(",", F.col("name"), ms_to_utc_text(end - size_ms), ms_to_utc_text(end))
+    return W.WindowJob({"name": "string"}, "ts_ms", size_ms, 0, {"n": (F.count(F.lit(1)), "sum", "bigint")}, {"line": line},
+                       {"seq": "bigint", "name": "string", "datetime": "string"})
+
+
 def start_event_report(lines: DataFrame, windows: str, late: str, quarantine: str,
-                       checkpoint: str, size_ms: int = 5000, available_now: bool = True) -> StreamingQuery:
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Events keyed by name into windows with a zero-delay watermark: window reports,
     late-event notices and rejected lines, each in its own table."""
-    parsed = parse_event_lines(lines)
-    ok = parsed.where(~F.col("rejected"))
-    counted = J.late_aware_windows(ok, "name", "ts_ms", size_ms, 0, ["seq", "datetime"])
-    rendered = counted.select(
-        "output", "name", "window_end_ms", F.col("seq").cast("bigint").alias("seq"),
-        F.when(F.col("output") == "count", F.concat_ws(
-            ",", F.col("name"), ms_to_utc_text(F.col("window_end_ms") - size_ms),
-            ms_to_utc_text(F.col("window_end_ms"))))
-         .otherwise(F.concat(F.lit(LATE_PREFIX + "|name:"), F.col("name"), F.lit("|datetime:"),
-                             F.col("datetime"))).alias("line"))
-    rejects = parsed.where(F.col("rejected")).select(
-        F.lit("reject").alias("output"), F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("bigint").alias("window_end_ms"), "seq", F.col("value").alias("line"))
-    return J.write_tagged(rendered.unionByName(rejects), "output",
-                          {"count": windows, "late": late, "reject": quarantine}, checkpoint,
-                          available_now)
+    job = event_report_job()
+    count_windows = W.window_step(job)
+
+    def step(rows: DataFrame, carried: Tables) -> Tables:
+        parsed = parse_event_lines(rows)
+        return count_windows(parsed.where(~F.col("rejected")), carried) | {
+            "rejects": parsed.where("rejected").select("seq", F.col("value").alias("line"))}
+
+    def publish(tables: Tables) -> Tables:
+        notice = F.concat(F.lit(LATE_PREFIX + "|name:"), F.col("name"), F.lit("|datetime:"), F.col("datetime"))
+        found = W.publish_windows(job, True)(tables)
+        return found | {"late": found["late"].withColumn("line", notice), "rejects": tables["rejects"]}
+
+    return start_carrying(lines, step, publish, job.schemas() | {"rejects": "seq bigint, line string"},
+                          {"windows": windows, "late": late, "rejects": quarantine}, checkpoint, available_now)

@@ -28,3 +28,12 @@ def head(path: str, rows: int, sort_by: str = "seq") -> pa.Table:
     """The first ``rows`` rows of a recorded table in ``sort_by`` order."""
     table = pq.read_table(path)
     return table.sort_by(sort_by).slice(0, rows)
+
+
+def finished(query, seconds: int = 300) -> None:
+    """Wait for an available-now query; stop it and fail if it does not end in time."""
+    if not query.awaitTermination(seconds):
+        query.stop()
+        raise AssertionError("streaming query did not finish")
+    if query.exception() is not None:
+        raise AssertionError(str(query.exception()))

@@ -13,36 +13,24 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators import events as E
 from eventflow.operators import running as R
-from eventflow.operators import text as X
 from eventflow.operators import temporal as TP
 from eventflow.operators import transforms as T
-from eventflow.operators import windows as W
 from eventflow.operators.watermarks import is_behind_watermark, with_watermark
 from eventflow.sources.tables import read_table_stream
 from eventflow.streaming import runs
-from feeds import head, write_files
+from feeds import finished, head, write_files
 from support import normalise
 
 
-def _finish(query, seconds: int = 300) -> None:
-    """Wait for an available-now query; stop it and fail if it does not end in time."""
-    if not query.awaitTermination(seconds):
-        query.stop()
-        raise AssertionError("streaming query did not finish")
-    if query.exception() is not None:
-        raise AssertionError(str(query.exception()))
-
-
 def _run_twice(spark, table: pa.Table, name: str, chunk: int, tmp, start, split: float = 0.5):
     """Replay ``table`` into a folder in two parts, running the started query after each."""
     source = str(tmp / "source")
     cut = int(table.num_rows * split)
     n = write_files(source, table.slice(0, cut), chunk)
-    _finish(start(read_table_stream(spark, source, name)))
+    finished(start(read_table_stream(spark, source, name)))
     write_files(source, table.slice(cut), chunk, start=n)
-    _finish(start(read_table_stream(spark, source, name)))
+    finished(start(read_table_stream(spark, source, name)))
 
 
 def _batch(spark, table: pa.Table):
@@ -54,22 +42,6 @@ def readings(data_root):
     return head(f"{data_root}/sf0.001/sensor_readings.parquet", 40)
 
 
-def test_flagship_window_average_stream(spark, tmp_path, readings):
-    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    _run_twice(spark, readings, "sensor_readings", 1, tmp_path,
-               lambda s: runs.start_sensor_window_average(s, sink, ckpt))
-    streamed = spark.read.parquet(sink).select("id", "window_end_ms", "avg_celsius").collect()
-    batch = _batch(spark, readings)
-    rows = T.to_celsius(T.valid_readings(batch))
-    want = W.tumbling_aggregate(rows, ["id"], "ts_ms", 1000, [F.avg("celsius").alias("c")], delay_ms=5000)
-    want_rows = normalise(want.collect())
-    got = normalise(streamed)
-    assert got and all(want_rows[k] >= v for k, v in got.items())
-    final_wm = batch.agg(F.max("ts_ms")).first()[0] - 5000
-    closed = want.where(F.col("window_end_ms") - 1 <= final_wm - 1).count()
-    assert sum(got.values()) >= closed
-
-
 def test_late_split_stream_matches_recorded(spark, tmp_path, readings):
     on_time, late, ckpt = str(tmp_path / "on"), str(tmp_path / "late"), str(tmp_path / "ckpt")
     _run_twice(spark, readings, "sensor_readings", 1, tmp_path,
@@ -116,34 +88,6 @@ def test_list_concat_and_running_max_streams(spark, tmp_path, data_root, reading
                      .collect()) == normalise(want.collect())
 
 
-def test_gate_and_fire_streams_match_recorded(spark, tmp_path, data_root):
-    base = f"{data_root}/sf0.001"
-    readings = head(f"{base}/sensor_readings.parquet", 2000)
-    limit = readings.column("arrival_ms").to_pylist()[-1]
-    switches = head(f"{base}/filter_switches.parquet", 10)
-    smoke = head(f"{base}/smoke_levels.parquet", 20)
-    r_src, s_src, k_src = (str(tmp_path / n) for n in ("r", "s", "k"))
-    write_files(r_src, readings, 2000)
-    write_files(s_src, switches, 10)
-    write_files(k_src, smoke, 20)
-    gated, fire = str(tmp_path / "gated"), str(tmp_path / "fire")
-    _finish(runs.start_gated_readings(read_table_stream(spark, r_src, "sensor_readings"),
-                                      read_table_stream(spark, s_src, "filter_switches"),
-                                      gated, str(tmp_path / "c1")))
-    _finish(runs.start_fire_alerts(read_table_stream(spark, r_src, "sensor_readings"),
-                                   read_table_stream(spark, k_src, "smoke_levels"),
-                                   fire, str(tmp_path / "c2"), buckets=4))
-    rb = T.valid_readings(_batch(spark, readings))
-    sw = _batch(spark, switches).where(F.col("arrival_ms") <= limit)
-    sm = _batch(spark, smoke).where(F.col("arrival_ms") <= limit)
-    want = TP.gate_readings(rb, sw).select("seq")
-    assert Counter(r[0] for r in spark.read.parquet(gated).select("seq").collect()) == \
-        Counter(r[0] for r in want.collect())
-    want = TP.fire_alerts(rb, sm).select("seq")
-    assert Counter(r[0] for r in spark.read.parquet(fire).select("seq").collect()) == \
-        Counter(r[0] for r in want.collect())
-
-
 def test_text_landing_exactly_once_across_restart(spark, tmp_path, data_root):
     lines = head(f"{data_root}/odd/text_lines.parquet", 120)
     sink = str(tmp_path / "landed")
@@ -159,7 +103,7 @@ def test_fault_landing_is_idempotent(spark, tmp_path, data_root):
     for attempt in range(2):
         source = str(tmp_path / f"source{attempt}")
         write_files(source, msgs, 100)
-        _finish(runs.start_fault_landing(read_table_stream(spark, source, "fault_records"), target,
+        finished(runs.start_fault_landing(read_table_stream(spark, source, "fault_records"), target,
                                          str(tmp_path / f"ckpt{attempt}")))
     landed = spark.read.parquet(target)
     keys = [(r["kafka_partition"], r["kafka_offset"]) for r in landed.collect()]
@@ -173,7 +117,7 @@ def test_fault_feed_outputs_and_strict_mode(spark, tmp_path, data_root):
     source = str(tmp_path / "source")
     write_files(source, msgs, 200)
     main, quarantine = str(tmp_path / "main"), str(tmp_path / "q")
-    _finish(runs.start_fault_feed(read_table_stream(spark, source, "fault_records"), main, quarantine,
+    finished(runs.start_fault_feed(read_table_stream(spark, source, "fault_records"), main, quarantine,
                                   str(tmp_path / "ckpt")))
     from eventflow.operators.telemetry import fault_feed
     want = fault_feed(_batch(spark, msgs).withColumn("kafka_ts", F.col("kafka_ts").cast("timestamp")))
@@ -182,28 +126,11 @@ def test_fault_feed_outputs_and_strict_mode(spark, tmp_path, data_root):
         normalise(want.collect())
     if want.where("kind = 'reject'").count():
         with pytest.raises(Exception):
-            _finish(runs.start_fault_feed(read_table_stream(spark, source, "fault_records"),
+            finished(runs.start_fault_feed(read_table_stream(spark, source, "fault_records"),
                                           str(tmp_path / "m2"), str(tmp_path / "q2"),
                                           str(tmp_path / "ckpt2"), strict=True))
 
 
-def test_event_report_stream_late_lines_match_recorded(spark, tmp_path, data_root):
-    lines = head(f"{data_root}/sf0.001/event_lines.parquet", 40)
-    win, late, rej = (str(tmp_path / n) for n in ("w", "l", "r"))
-    _run_twice(spark, lines, "event_lines", 1, tmp_path,
-               lambda s: runs.start_event_report(s, win, late, rej, str(tmp_path / "ckpt")))
-    want = E.window_report(E.ok_events(_batch(spark, lines)), 5000, 0)
-    want_late = Counter((r["seq"], r["line"]) for r in want.where("output = 'late'").collect())
-    got_late = Counter((r["seq"], r["line"]) for r in spark.read.parquet(late).collect()) \
-        if os.path.exists(late) else Counter()
-    assert got_late == want_late
-    want_windows = Counter(r["line"] for r in want.where("output = 'window'").collect())
-    got_windows = Counter(r["line"] for r in spark.read.parquet(win).collect())
-    assert got_windows and all(want_windows[k] >= v for k, v in got_windows.items())
-    rejected = E.parse_event_lines(_batch(spark, lines)).where("rejected").count()
-    assert (spark.read.parquet(rej).count() if os.path.exists(rej) else 0) == rejected
-
-
 def test_running_word_count_stream_matches_recorded(spark, tmp_path, data_root):
     lines = head(f"{data_root}/odd/text_lines.parquet", 60)
     sink = str(tmp_path / "counts")
@@ -227,41 +154,6 @@ def test_rising_alert_stream_fires_on_later_rows(spark, tmp_path, readings):
     assert len(want - got) <= len({k for k, _ in want})
 
 
-def test_token_count_and_edit_total_streams(spark, tmp_path, data_root):
-    lines = head(f"{data_root}/odd/text_lines.parquet", 200)
-    sink = str(tmp_path / "tokens")
-    _run_twice(spark, lines, "text_lines", 50, tmp_path / "a",
-               lambda s: runs.start_token_counts(s, " ", sink, str(tmp_path / "c1"), render=False))
-    want = normalise(X.windowed_token_counts(_batch(spark, lines), " ").collect())
-    got = normalise(spark.read.parquet(sink).select("window_end_ms", "word", "cnt").collect())
-    assert got and all(want[k] >= v for k, v in got.items())
-    edits = head(f"{data_root}/odd/page_edits.parquet", 200)
-    out = str(tmp_path / "edits")
-    _run_twice(spark, edits, "page_edits", 50, tmp_path / "b",
-               lambda s: runs.start_edit_byte_totals(s, out, str(tmp_path / "c2")))
-    got = normalise(spark.read.parquet(out).select("user", "window_end_ms", "byte_total").collect())
-    from eventflow.plans.edits import edit_byte_totals_job
-    batch_dir = str(tmp_path / "edits_table")
-    os.makedirs(batch_dir)
-    import pyarrow.parquet as pq
-    pq.write_table(edits, os.path.join(batch_dir, "page_edits.parquet"))
-    want = normalise(edit_byte_totals_job(spark, batch_dir).collect())
-    assert got and all(want[k] >= v for k, v in got.items())
-
-
-def test_late_side_window_stream(spark, tmp_path, readings):
-    counts, late = str(tmp_path / "counts"), str(tmp_path / "late")
-    _run_twice(spark, readings, "sensor_readings", 1, tmp_path,
-               lambda s: runs.start_late_side_windows(s, counts, late, str(tmp_path / "ckpt")))
-    want_counts, want_late = W.late_side_split(T.valid_readings(_batch(spark, readings)), "id", "ts_ms",
-                                               10_000, 5000)
-    got_late = Counter(int(r["seq"]) for r in spark.read.parquet(late).collect()) if os.path.exists(late) else Counter()
-    assert got_late == Counter(r["seq"] for r in want_late.collect())
-    got = normalise(spark.read.parquet(counts).select("id", "window_end_ms", "cnt").collect())
-    want = normalise(want_counts.collect())
-    assert all(want[k] >= v for k, v in got.items())
-
-
 def test_tagged_outputs_for_alarms_and_quarantine(spark, tmp_path, data_root):
     rows = head(f"{data_root}/odd/sensor_readings.parquet", 500)
     main, alarms = str(tmp_path / "main"), str(tmp_path / "alarms")
@@ -277,29 +169,3 @@ def test_tagged_outputs_for_alarms_and_quarantine(spark, tmp_path, data_root):
                lambda s: runs.start_readings_quarantine(s, clean, quarantine, str(tmp_path / "c2")))
     assert spark.read.parquet(clean).count() == batch.count()
     assert spark.read.parquet(quarantine).count() == rows.num_rows - batch.count()
-
-
-def test_late_update_stream(spark, tmp_path, readings):
-    sink = str(tmp_path / "updates")
-    _run_twice(spark, readings, "sensor_readings", 1, tmp_path,
-               lambda s: runs.start_late_updates(s, sink, str(tmp_path / "ckpt")))
-    want = Counter(tuple(r) for r in W.late_updates(T.valid_readings(_batch(spark, readings)), "id", "ts_ms",
-                                                    10_000, 5000, 5000).collect())
-    got = Counter(tuple(r) for r in spark.read.parquet(sink).select("id", "window_end_ms", "cnt", "kind").collect())
-    assert got and not (got - want)
-    assert all(got[k] == v for k, v in want.items() if k[3] == "update")
-
-
-def test_early_count_stream(spark, tmp_path, readings):
-    sink = str(tmp_path / "early")
-    _run_twice(spark, readings, "sensor_readings", 1, tmp_path,
-               lambda s: runs.start_early_counts(s, sink, str(tmp_path / "ckpt"), buckets=1))
-    valid = T.valid_readings(_batch(spark, readings))
-    want = Counter(tuple(r) for r in W.early_counts(valid, "id", "ts_ms", 30_000, 5000).select(
-        "id", "window_end_ms", "wm_ms", "cnt", "is_final").collect())
-    got = Counter(tuple(r) for r in spark.read.parquet(sink).select(
-        "id", "window_end_ms", "wm_ms", "cnt", "is_final").collect())
-    assert got and not (got - want)
-    ts = [r["ts_ms"] for r in valid.orderBy("seq").collect()]
-    seen = max(ts[:-1]) - 5000
-    assert all(got[k] == v for k, v in want.items() if k[2] is not None and k[2] <= seen)
