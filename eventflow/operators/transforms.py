@@ -84,3 +84,10 @@ def render_records(df: DataFrame, style: str) -> DataFrame:
     else:
         raise ValueError(f"unknown style {style!r}")
     return df.select(line.alias("line"))
+
+
+def first_copies(readings: DataFrame) -> DataFrame:
+    """The first copy by ``seq`` of readings equal in id, ts_ms and temperature (0.0 equals -0.0)."""
+    first = F.min_by(F.struct("seq", "arrival_ms", "temperature"), F.col("seq")).alias("first")
+    return readings.groupBy("id", "ts_ms", F.col("temperature").alias("same")).agg(first).select(
+        "first.seq", "first.arrival_ms", "id", "ts_ms", "first.temperature")

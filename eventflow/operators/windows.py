@@ -139,7 +139,7 @@ def early_firings(rows: DataFrame, key: str, ts: str, size_ms: int, delay_ms: in
 
     # Final firing: the first row (in seq order) whose event time reaches end - 1 + delay.
     # It raises the watermark, so only such rows are looked at.
-    finals = _first_row_reaching(changes.select(order, ts), windows.select(key, END),
+    finals = first_row_reaching(changes.select(order, ts), windows.select(key, END),
                                  F.col(END) - 1 + F.lit(delay_ms), order, ts)
     closed = windows.join(finals, [key, END], "left").select(
         key, END, "cnt", "open_wm", (F.col("final_ts") - F.lit(delay_ms)).alias("wm_ms"))
@@ -168,9 +168,9 @@ def early_firings(rows: DataFrame, key: str, ts: str, size_ms: int, delay_ms: in
     return counted.where(F.col("tick_wm").isNotNull()).select(key, END, F.col("tick_wm").alias("wm_ms"), "cnt"), closed
 
 
-def _first_row_reaching(rows: DataFrame, probes: DataFrame, threshold: Column,
+def first_row_reaching(rows: DataFrame, probes: DataFrame, threshold: Column,
                         order: str, ts: str) -> DataFrame:
-    """For each probe, the event time of the earliest row (by ``order``) with ts >= threshold.
+    """For each probe, event time and order of the earliest row (by ``order``) with ts >= threshold.
 
     A suffix minimum of (seq, ts) over descending event time, with probes placed after
     rows of equal time so they see them; computed with the bucketed running aggregate.
@@ -187,4 +187,4 @@ def _first_row_reaching(rows: DataFrame, probes: DataFrame, threshold: Column,
     result = running_aggregate(bucketed, ["_neg_t", "_probe"], "_hit", "min", "_first",
                                inclusive=True, n_buckets=k)
     return result.where(F.col("_probe") == 1).select(
-        *probe_cols, F.col("_first.t").alias("final_ts"))
+        *probe_cols, F.col("_first.t").alias("final_ts"), F.col("_first.s").alias("final_seq"))

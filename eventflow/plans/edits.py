@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import window_end
+from eventflow.operators.gaps import page_totals, session_pages, sessions
 from eventflow.sources.tables import read_table
 
 
@@ -33,3 +34,18 @@ def approx_distinct_editors_per_window(spark: SparkSession, base: str, rsd: floa
     rows = page_edits(spark, base).where(F.col("user").isNotNull())
     return rows.groupBy(window_end(F.col("arrival_ms"), 60_000).alias("window_end_ms")).agg(
         F.approx_count_distinct("user", rsd).cast("double").alias("distinct_users"))
+
+
+def editor_session_job(spark: SparkSession, base: str) -> DataFrame:
+    """Editing sessions per user: edits at most five minutes apart, with pages touched and bytes changed."""
+    return sessions(session_pages(page_totals(page_edits(spark, base))))
+
+
+EDITOR_SESSION_JOB_SQL = """
+WITH e AS (SELECT *, CASE WHEN arrival_ms - lag(arrival_ms) OVER (PARTITION BY "user" ORDER BY arrival_ms, seq) <= 300000
+                          THEN 0 ELSE 1 END AS starts FROM page_edits WHERE "user" IS NOT NULL),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY "user" ORDER BY arrival_ms, seq) AS session FROM e)
+SELECT "user", min(arrival_ms) AS start_ms, max(arrival_ms) AS end_ms, count(*) AS edits,
+       count(DISTINCT title) AS pages, sum(coalesce(byte_diff, 0))::BIGINT AS byte_diff
+FROM n GROUP BY "user", session
+"""

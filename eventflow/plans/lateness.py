@@ -254,3 +254,58 @@ SELECT tot.id, rows, invalid, coalesce(repeats, 0)::BIGINT AS repeats,
        coalesce(late, 0)::BIGINT AS late
 FROM tot LEFT JOIN rep USING (id) LEFT JOIN late USING (id)
 """
+
+
+MARKER_DELAY_MS = 60_000
+MARKER_ID = "sensor_1"
+
+
+def marker_window_average_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mean temperature per sensor and 15-second window when only the marker sensor advances the clock.
+
+    ``closed_by_seq`` is the marker reading that closed the window, null if the end of input did.
+    """
+    rows = valid(spark, base)
+    marker = F.col("id") == MARKER_ID
+    seen = with_watermark(W.with_window_end(rows, "ts_ms", 15_000), MARKER_DELAY_MS, marker=marker)
+    windows = seen.where(~window_closed(F.col(W.END), F.col("wm_ms"))).groupBy("id", W.END).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temp"))
+    closers = W.first_row_reaching(rows.where(marker).select("seq", "ts_ms"), windows.select(W.END).distinct(),
+                                   F.col(W.END) - 1 + MARKER_DELAY_MS, "seq", "ts_ms")
+    return windows.join(closers, W.END, "left").select(
+        "id", W.END, "readings", "avg_temp", F.col("final_seq").alias("closed_by_seq"))
+
+
+MARKER_WINDOW_AVERAGE_JOB_SQL = f"""
+WITH v AS (SELECT * FROM sensor_readings WHERE {VALID_READING_FILTER}),
+r AS (SELECT *, {_end_sql(15_000)} AS window_end_ms, max(CASE WHEN id = '{MARKER_ID}' THEN ts_ms END)
+             OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {MARKER_DELAY_MS} AS wm FROM v),
+w AS (SELECT id, window_end_ms, count(*) AS readings, avg(temperature) AS avg_temp FROM r
+      WHERE wm IS NULL OR window_end_ms - 1 > wm GROUP BY ALL)
+SELECT id, window_end_ms, readings, avg_temp,
+       (SELECT min(seq) FROM v WHERE v.id = '{MARKER_ID}' AND v.ts_ms - {MARKER_DELAY_MS} >= w.window_end_ms - 1) AS closed_by_seq
+FROM w
+"""
+
+
+def window_average_correction_job(spark: SparkSession, base: str) -> DataFrame:
+    """Corrected one-second sensor averages for the windows that late readings missed.
+
+    One row per window with late readings: the average published without them (null if the
+    window was never published) and the average of all its readings.
+    """
+    rows = valid(spark, base).withColumn("celsius", fahrenheit_to_celsius(F.col("temperature")))
+    seen = with_watermark(W.with_window_end(rows, "ts_ms", 1000), DELAY_MS)
+    late = window_closed(F.col(W.END), F.col("wm_ms"))
+    return seen.groupBy("id", W.END).agg(
+        F.count_if(late).alias("late_readings"), F.avg(F.when(~late, F.col("celsius"))).alias("published_avg"),
+        F.avg("celsius").alias("corrected_avg")).where("late_readings > 0")
+
+
+WINDOW_AVERAGE_CORRECTION_JOB_SQL = f"""
+WITH r AS ({_wm_sql(DELAY_MS)}),
+w AS (SELECT *, {_end_sql(1000)} AS window_end_ms, (temperature - 32) * (5.0::DOUBLE / 9.0::DOUBLE) AS c FROM r)
+SELECT id, window_end_ms, count(*) FILTER (window_end_ms - 1 <= wm) AS late_readings,
+       avg(c) FILTER (wm IS NULL OR window_end_ms - 1 > wm) AS published_avg, avg(c) AS corrected_avg
+FROM w GROUP BY id, window_end_ms HAVING late_readings > 0
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.time import window_end
 from eventflow.operators import transforms as T
+from eventflow.operators.gaps import silences
 from eventflow.sources.tables import read_table
 
 VALID_READING_FILTER = ("id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL "
@@ -150,3 +151,35 @@ def approx_temperature_quantiles(spark: SparkSession, base: str,
         F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select("id", "window_end_ms", "n", F.col("q")[0].alias("p50"),
                       F.col("q")[1].alias("p95"))
+
+
+def sensor_silence_alert_job(spark: SparkSession, base: str) -> DataFrame:
+    """Sensors that sent nothing for a minute of arrival time, and their return.
+
+    Any row with an id is a sign of life.  Time ends with the last row of the table.
+    """
+    rows = readings(spark, base)
+    end = rows.agg(F.max("arrival_ms")).first()[0]
+    return silences(rows.select("id", "arrival_ms", F.lit(False).alias("reported")), end)
+
+
+SENSOR_SILENCE_ALERT_JOB_SQL = """
+WITH s AS (SELECT DISTINCT id, arrival_ms FROM sensor_readings WHERE id IS NOT NULL),
+n AS (SELECT *, lead(arrival_ms) OVER (PARTITION BY id ORDER BY arrival_ms) AS next_ms FROM s),
+q AS (SELECT * FROM n WHERE next_ms IS NULL OR next_ms >= arrival_ms + 60000)
+SELECT id, 'silent' AS kind, arrival_ms + 60000 AS at_ms, arrival_ms AS last_seen_ms FROM q
+WHERE arrival_ms + 60000 <= (SELECT max(arrival_ms) FROM sensor_readings)
+UNION ALL
+SELECT id, 'back', next_ms, arrival_ms FROM q WHERE next_ms IS NOT NULL
+"""
+
+
+def reading_dedup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct valid reading once, as its first copy by ``seq``."""
+    return T.first_copies(valid(spark, base))
+
+
+READING_DEDUP_JOB_SQL = f"""
+SELECT seq, arrival_ms, id, ts_ms, temperature FROM sensor_readings WHERE {VALID_READING_FILTER}
+QUALIFY row_number() OVER (PARTITION BY id, ts_ms, temperature + 0.0 ORDER BY seq) = 1
+"""
