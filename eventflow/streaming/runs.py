@@ -47,6 +47,13 @@ def window_job(name: str) -> W.WindowJob:
     return W.WindowJob({"id": "string"}, "ts_ms", size, DELAY_MS, partials, results)
 
 
+def marker_window_job() -> W.WindowJob:
+    """Mean temperature per sensor and 15-second window on the marker sensor's clock, 60 s behind."""
+    partials = {"total": (F.sum("temperature"), "sum", "double"), "n": (F.count(F.lit(1)), "sum", "bigint")}
+    results = {"readings": F.col("n"), "avg_temp": F.col("total") / F.col("n"), "closed_by_seq": F.col("closed_by_seq")}
+    return W.WindowJob({"id": "string"}, "ts_ms", 15_000, 60_000, partials, results, marker=F.col("id") == "sensor_1")
+
+
 def late_side_job(size_ms: int = 10_000) -> W.WindowJob:
     """Counts per sensor and window, with the rows of closed windows aside."""
     return W.WindowJob({"id": "string"}, "ts_ms", size_ms, DELAY_MS, {"n": (F.count(F.lit(1)), "sum", "bigint")},
@@ -133,15 +140,6 @@ def start_running_max_reading(readings: DataFrame, sink: str, checkpoint: str,
     return J.start_to_table(out, sink, checkpoint, available_now)
 
 
-def start_rising_alerts(readings: DataFrame, sink: str, checkpoint: str, hold_ms: int = 1000,
-                        available_now: bool = True) -> StreamingQuery:
-    out = J.keyed_process(_valid(readings), "id", ["seq"], P.RisingTemperature(hold_ms),
-                          "id string, alert_ms bigint", time_col="arrival_ms")
-    out = out.withColumn("message", F.concat(F.lit("Temperature of sensor '"), F.col("id"),
-                                             F.lit("' monotonically increased for 1 second.")))
-    return J.start_to_table(out, sink, checkpoint, available_now)
-
-
 def start_fire_alerts(readings: DataFrame, smoke: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Hot readings while the smoke level at their arrival is High; see ``finish_controlled``."""

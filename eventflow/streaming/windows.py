@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.time import window_end
 from eventflow.operators.watermarks import window_closed, with_max_event_time
-from eventflow.operators.windows import END, early_firings
+from eventflow.operators.windows import END, early_firings, first_row_reaching
 from eventflow.session import reuse_point
 from eventflow.streaming.carried import Publish, Step, Tables, finish, start_carrying
 
@@ -29,6 +29,8 @@ class WindowJob(NamedTuple):
 
     ``partials`` names aggregates of a batch's rows with the way two of them merge (sum, min or
     max); ``results`` are columns over them.  ``late`` lists the columns of late rows to publish.
+    With a ``marker`` only the rows it holds for advance the watermark, and each window carries
+    ``closed_by_seq``, the marker row that closed it.
     """
 
     keys: dict[str, str]
@@ -38,10 +40,12 @@ class WindowJob(NamedTuple):
     partials: dict[str, tuple[Column, str, str]]
     results: dict[str, Column]
     late: dict[str, str] = {}
+    marker: Column | None = None
 
     def schemas(self) -> dict[str, str]:
         ddl = lambda columns: ", ".join(f"{name} {kind}" for name, kind in columns.items())
         windows = {**self.keys, END: "bigint", **{name: kind for name, (_, _, kind) in self.partials.items()}, "closed": "boolean"}
+        windows |= {"closed_by_seq": "bigint"} if self.marker is not None else {}
         found = {"windows": ddl(windows), "clock": CLOCK_SCHEMA}
         return found | ({"late": ddl({**self.late, END: "bigint"})} if self.late else {})
 
@@ -72,13 +76,18 @@ def window_step(job: WindowJob, order: str = "seq") -> Step:
 
     def step(rows: DataFrame, carried: Tables) -> Tables:
         before = largest_event_time(carried["clock"])
-        after = clock_after(rows, job.ts, before)
-        seen = with_carried_maximum(rows, before, job.ts, order).withColumn(END, window_end(F.col(job.ts), job.size_ms))
+        clock_rows = rows if job.marker is None else rows.where(job.marker)
+        after = clock_after(clock_rows, job.ts, before)
+        seen = with_carried_maximum(rows, before, job.ts, order, job.marker).withColumn(END, window_end(F.col(job.ts), job.size_ms))
         seen = seen.withColumn("is_late", window_closed(F.col(END), F.col("max_before") - job.delay_ms))
         new = seen.where(~F.col("is_late")).groupBy(*keys).agg(*[column.alias(name) for name, (column, _, _) in job.partials.items()])
-        waiting = carried["windows"].where(~F.col("closed")).drop("closed")
+        waiting = carried["windows"].where(~F.col("closed")).select(*new.columns)
         merged = waiting.unionByName(new).groupBy(*keys).agg(
             *[MERGES[how](name).alias(name) for name, (_, how, _) in job.partials.items()])
+        if job.marker is not None:
+            closers = first_row_reaching(clock_rows.select(order, job.ts), merged.select(END).distinct(),
+                                         F.col(END) - 1 + job.delay_ms, order, job.ts)
+            merged = merged.join(closers.select(END, F.col("final_seq").alias("closed_by_seq")), END, "left")
         tables = {"windows": merged.withColumn("closed", window_closed(F.col(END), F.lit(after).cast("bigint") - job.delay_ms)),
                   "clock": clock_table(rows, after)}
         return tables | ({"late": seen.where("is_late").select(*job.late, END)} if job.late else {})

@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators import running as R
-from eventflow.operators import temporal as TP
 from eventflow.operators import transforms as T
 from eventflow.operators.watermarks import is_behind_watermark, with_watermark
 from eventflow.sources.tables import read_table_stream
@@ -142,18 +141,6 @@ def test_running_word_count_stream_matches_recorded(spark, tmp_path, data_root):
         normalise(want.collect())
 
 
-def test_rising_alert_stream_fires_on_later_rows(spark, tmp_path, readings):
-    sink = str(tmp_path / "alerts")
-    _run_twice(spark, readings, "sensor_readings", 5, tmp_path,
-               lambda s: runs.start_rising_alerts(s, sink, str(tmp_path / "ckpt")))
-    got = Counter((r["id"], r["alert_ms"]) for r in spark.read.parquet(sink).collect()) \
-        if os.path.exists(sink) else Counter()
-    want = Counter((r["id"], r["alert_ms"]) for r in TP.rising_alerts(T.valid_readings(_batch(spark, readings))).collect())
-    # the recorded form also fires timers still pending at the end of input
-    assert not (got - want)
-    assert len(want - got) <= len({k for k, _ in want})
-
-
 def test_tagged_outputs_for_alarms_and_quarantine(spark, tmp_path, data_root):
     rows = head(f"{data_root}/odd/sensor_readings.parquet", 500)
     main, alarms = str(tmp_path / "main"), str(tmp_path / "alarms")
