@@ -19,7 +19,11 @@ import pyarrow as pa
 from eventflow.llm.words import TextChunk, span_hashes, text_chunks
 
 # Known words per worker; beyond that the memory starts anew.
-KNOWN_WORDS = 4_000_000
+KNOWN_WORDS = 1_000_000
+# New words encoded at a time; the library's own records of a word take far more room than its ids.
+NEW_WORDS = 4096
+# Texts are split into words about this many bytes at a time.
+PART_BYTES = 1 << 20
 # White space outside ASCII, as UTF-8.
 WIDE_SPACES = ["\u0085", " ", " ", *map(chr, range(0x2000, 0x200B)),
                " ", " ", " ", " ", "　"]
@@ -52,11 +56,14 @@ class WordIds:
         self.borders = np.zeros(1 << 18, np.int64)
 
     def learn(self, hashes: np.ndarray, parts: list[str]) -> None:
-        encoded = self.encode(parts)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        found = []
+        for at in range(0, len(parts), NEW_WORDS):
+            encoded = self.encode(parts[at:at + NEW_WORDS])
+            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            found.append((sizes, np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))))
+        lengths, flat = (np.concatenate(column) for column in zip(*found))
         known = len(self.places)
         used = int(self.borders[known])
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
         self.pool = _with_room(self.pool, used + len(flat))
         self.borders = _with_room(self.borders, known + len(parts) + 1)
         self.pool[used:used + len(flat)] = flat
@@ -122,7 +129,7 @@ def cut_points(chunk: TextChunk) -> np.ndarray:
 
 def token_chunks(texts: pa.Array, words: WordIds) -> Iterator[TokenChunk]:
     """Ids of every whole text of an Arrow array; a null text has none."""
-    for chunk in text_chunks(texts, lower=False):
+    for chunk in text_chunks(texts, lower=False, size=PART_BYTES):
         ends = cut_points(chunk)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         ids, lengths = words.ids(chunk.data, starts, ends) if len(ends) else (np.zeros(0, np.uint32), ends)
