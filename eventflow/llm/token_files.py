@@ -28,6 +28,8 @@ from eventflow.sources.tables import table_path
 
 MAGIC = 0x31534E52
 SCALE_BITS = 20
+# Known words per worker.
+MOST_WORDS = 4_000_000
 LANES = 1024
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 20
@@ -135,7 +137,7 @@ def token_ids(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     A null text counts as empty and has the end id alone.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = library_words(vocabulary)
+        words = library_words(vocabulary, MOST_WORDS)
         for batch in batches:
             for chunk in token_chunks(batch.column(1), words):
                 chunk = with_end(chunk, end_id)

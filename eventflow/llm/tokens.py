@@ -45,8 +45,8 @@ def tokenizer_folder(folder: str | None = None) -> str:
 class WordIds:
     """Ids of text parts, remembered by the hash of their bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = KNOWN_WORDS):
+        self.encode, self.most = encode, most
         self.clear()
 
     def clear(self) -> None:
@@ -85,7 +85,7 @@ class WordIds:
         hashes, rank = spans.dictionary.to_numpy()[order], np.empty_like(order)
         rank[order] = np.arange(len(order))
         which = rank[spans.indices.to_numpy()]
-        if len(self.places) + len(hashes) > KNOWN_WORDS:
+        if len(self.places) + len(hashes) > self.most:
             self.clear()
         new = self.missing(hashes)
         if len(new):
@@ -138,14 +138,14 @@ def token_chunks(texts: pa.Array, words: WordIds) -> Iterator[TokenChunk]:
 
 
 @functools.cache
-def library_words(path: str) -> WordIds:
+def library_words(path: str, most: int = KNOWN_WORDS) -> WordIds:
     """Remembered ids of the ``tokenizers`` vocabulary at ``path``, without special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordIds(lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+    return WordIds(lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], most)
 
 
 def with_end(chunk: TokenChunk, end_id: int) -> TokenChunk:
