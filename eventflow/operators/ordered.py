@@ -172,6 +172,25 @@ def neighbour_values(df: DataFrame, order_cols: Sequence[str], value: Column | s
     return joined.drop(tmp_value, carried_prev, carried_next)
 
 
+def preceding_values(df: DataFrame, order_cols: Sequence[str], value: str, n: int, out: str,
+                     keys: Sequence[str] = (), bucket: str = BUCKET) -> DataFrame:
+    """``out``: the last ``n`` values before each row (per ``keys``), the newest first.
+
+    ``value`` must not be null.  A bucket is given the last ``n`` values of the key's earlier ones.
+    """
+    keys = list(keys)
+    place, carried = f"{out}_place", f"{out}_carried"
+    from_end = Window.partitionBy(*keys, bucket).orderBy(*[F.desc(c) for c in order_cols])
+    last = df.withColumn(place, F.row_number().over(from_end)).where(F.col(place) <= n)
+    tails = last.groupBy(*keys, bucket).agg(F.sort_array(F.collect_list(F.struct(place, value)))[value].alias(carried))
+    # Every bucket here has a value at least, so n of them are enough.
+    earlier = Window.partitionBy(*keys).orderBy(F.desc(bucket)).rowsBetween(1, n)
+    carry = tails.select(*keys, bucket, F.slice(F.flatten(F.collect_list(carried).over(earlier)), 1, n).alias(carried))
+    inside = Window.partitionBy(*keys, bucket).orderBy(*order_cols).rowsBetween(-n, -1)
+    newest_first = F.concat(F.reverse(F.collect_list(value).over(inside)), F.col(carried))
+    return df.join(carry, [*keys, bucket]).withColumn(out, F.slice(newest_first, 1, n)).drop(carried)
+
+
 def previous_value(df: DataFrame, order_cols: Sequence[str], value: Column | str, out: str,
                    keys: Sequence[str] = (), bucket: str = BUCKET,
                    n_buckets: int | None = None) -> DataFrame:

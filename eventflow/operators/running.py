@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.ordered import (BUCKET, add_order_buckets, previous_value,
+from eventflow.operators.ordered import (BUCKET, add_order_buckets, preceding_values, previous_value,
                                          running_aggregate)
 
 
@@ -93,3 +93,18 @@ def count_window_average(df: DataFrame, key: str = "key", value: str = "value",
         F.count(F.lit(1)).alias("_n"), F.max(order).alias(order),
         F.sum(F.col(value).cast("decimal(38,0)")).alias("_sum"))
     return agg.where(F.col("_n") == n).select(key, order, (F.col("_sum") / n).cast("bigint").alias("avg"))
+
+
+def median_spikes(readings: DataFrame, limit: float = 20.0, n: int = 21, key: str = "id",
+                  value: str = "temperature", order: str = "seq") -> DataFrame:
+    """Rows more than ``limit`` away from ``baseline``, the median of the key's ``n`` rows before.
+
+    Of an even number of rows the lower middle value counts.  Values are compared in tenths.  The
+    first row of a key has no baseline and is no spike.
+    """
+    bucketed, _ = add_order_buckets(readings, order)
+    seen = preceding_values(bucketed, [order], value, n, "_before", keys=[key])
+    middle = F.floor((F.size("_before") - 1) / 2).cast("int")
+    compared = seen.withColumn("baseline", F.get(F.array_sort("_before"), middle)).drop("_before", BUCKET)
+    apart = F.abs(F.round(F.col(value) * 10) - F.round(F.col("baseline") * 10)) > limit * 10
+    return compared.where(apart & (F.col(value) != F.col("baseline")))

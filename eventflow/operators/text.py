@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.text import java_split, words
 from eventflow.functions.time import window_end
 from eventflow.operators.ordered import add_order_buckets, running_aggregate
-from eventflow.session import shuffle_partitions
+from eventflow.session import reuse_point, shuffle_partitions
 
 
 def word_occurrences(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -109,3 +109,30 @@ def heavy_hitters(lines: DataFrame, support: float = 0.001, text: str = "value")
     counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.where(F.col("cnt") >= F.lit(support * total)) \
         .select("word", F.col("cnt").cast("double").alias("est_cnt"))
+
+
+def file_words(lines: DataFrame, text: str = "value", file: str = "file_name") -> DataFrame:
+    """Occurrences of each word per file.  A null word stands for lines without any, so every file has a row."""
+    return lines.select(file, F.explode_outer(words(F.col(text))).alias("word")).groupBy(file, "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+# Words in at least this share of all (file, word) rows' number are sent to every task: at most 100,000 words.
+COMMON_SHARE = 1e-5
+
+
+def keyword_index(counts: DataFrame, file: str = "file_name") -> DataFrame:
+    """How well each word characterises each file: ``cnt * ln(N / files)`` over the ``N`` files.
+
+    ``counts`` comes from :func:`file_words`.  A word that most files share would crowd one task of a
+    join by word, so the most common ones are broadcast.
+    """
+    counts = reuse_point(counts)
+    every = counts.select(file).distinct().count()
+    found = counts.where(F.col("word").isNotNull())
+    spread = reuse_point(found.groupBy("word").agg(F.count(F.lit(1)).alias("files")))
+    rows = spread.agg(F.sum("files")).first()[0] or 0
+    common = F.col("files") >= max(COMMON_SHARE * rows, 2)
+    joined = found.join(F.broadcast(spread.where(common)), "word", "left")
+    rare = joined.where(F.col("files").isNull()).drop("files").join(spread.where(~common), "word")
+    indexed = joined.where(F.col("files").isNotNull()).unionByName(rare)
+    return indexed.select(file, "word", "cnt", "files", (F.col("cnt") * F.log(F.lit(float(every)) / F.col("files"))).alias("score"))

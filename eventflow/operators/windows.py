@@ -43,6 +43,12 @@ def tumbling_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int
     return rows.groupBy(*keys, END).agg(*aggs)
 
 
+def on_time_rows(df: DataFrame, ts: str, size_ms: int, delay_ms: int, order: str = "seq") -> DataFrame:
+    """The rows whose tumbling window was still open when they arrived."""
+    rows = with_watermark(df, delay_ms, ts=ts, order=order)
+    return rows.where(~window_closed(window_end(F.col(ts), size_ms), F.col("wm_ms"))).drop("wm_ms")
+
+
 def late_side_split(df: DataFrame, key: str, ts: str, size_ms: int, delay_ms: int,
                     order: str = "seq") -> tuple[DataFrame, DataFrame]:
     """Counts of on-time rows per key and window, and the late rows routed aside.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.time import window_end
 from eventflow.operators import transforms as T
 from eventflow.operators.gaps import silences
+from eventflow.operators.running import median_spikes
 from eventflow.sources.tables import read_table
 
 VALID_READING_FILTER = ("id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL "
@@ -183,3 +184,16 @@ READING_DEDUP_JOB_SQL = f"""
 SELECT seq, arrival_ms, id, ts_ms, temperature FROM sensor_readings WHERE {VALID_READING_FILTER}
 QUALIFY row_number() OVER (PARTITION BY id, ts_ms, temperature + 0.0 ORDER BY seq) = 1
 """
+
+
+def temperature_spike_job(spark: SparkSession, base: str) -> DataFrame:
+    """Readings more than 20 degrees away from the median of their sensor's last 21 readings."""
+    return median_spikes(valid(spark, base)).select("seq", "id", "ts_ms", "temperature", "baseline")
+
+
+TEMPERATURE_SPIKE_JOB_SQL = f"""
+WITH b AS (SELECT *, list_sort(list(temperature) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN 21 PRECEDING AND 1 PRECEDING)) AS b
+           FROM sensor_readings WHERE {VALID_READING_FILTER})
+SELECT seq, id, ts_ms, temperature, b[(len(b) + 1) // 2] AS baseline FROM b
+WHERE len(b) > 0 AND abs(round(temperature * 10) - round(b[(len(b) + 1) // 2] * 10)) > 200
+"""

@@ -148,3 +148,16 @@ def text_stream_landing(spark: SparkSession, base: str) -> DataFrame:
 
 
 TEXT_STREAM_LANDING_SQL = "SELECT seq, arrival_ms, file_name, value FROM text_lines"
+
+
+def file_keyword_index_job(spark: SparkSession, base: str) -> DataFrame:
+    """The words that characterise each text file, by tf-idf score."""
+    return X.keyword_index(X.file_words(lines(spark, base)))
+
+
+FILE_KEYWORD_INDEX_JOB_SQL = f"""
+WITH c AS (SELECT file_name, word, count(*) AS cnt FROM ({_WORDS_SQL}) GROUP BY ALL),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word)
+SELECT file_name, word, cnt, files, cnt * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS score
+FROM c JOIN f USING (word)
+"""

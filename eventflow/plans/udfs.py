@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import udf as U
+from eventflow.operators.windows import on_time_rows
 from eventflow.plans.sensors import valid
 from eventflow.streaming.processors import RisingTemperature, SwitchGate
 from eventflow.sources.tables import read_table
@@ -79,3 +80,35 @@ def co_process_udf(spark: SparkSession, base: str) -> DataFrame:
     readings = valid(spark, base).select("seq", "arrival_ms", "id", "ts_ms", "temperature")
     return U.co_process(switches, readings, "id", ["arrival_ms", "input", "seq"], SwitchGate(),
                         "seq bigint, id string, ts_ms bigint, temperature double")
+
+
+def _steadiness(pdf: pd.DataFrame) -> dict:
+    values = pdf.sort_values("seq")["temperature"]
+    return {"id": pdf["id"].iloc[0], "window_end_ms": pdf["window_end_ms"].iloc[0], "readings": len(pdf),
+            "first_temp": values.iloc[0], "last_temp": values.iloc[-1], "travelled": float(values.diff().abs().sum())}
+
+
+def window_steadiness(rows: DataFrame, size_ms: int = 15_000) -> DataFrame:
+    """Per sensor and window: first and last temperature, and how far it moved in between in all."""
+    return U.window_apply(rows.select("seq", "id", "ts_ms", "temperature"), "id", "ts_ms", size_ms, _steadiness,
+                          "id string, window_end_ms bigint, readings bigint, first_temp double, last_temp double, travelled double")
+
+
+def window_function_stream_udf(spark: SparkSession, base: str) -> DataFrame:
+    """A caller's whole-window function on the windows of a live feed: on-time rows only, once per window.
+
+    :func:`eventflow.streaming.windows.start_window_function` runs the same function on a stream.
+    """
+    return window_steadiness(on_time_rows(valid(spark, base), "ts_ms", 15_000, 5000))
+
+
+WINDOW_FUNCTION_STREAM_UDF_SQL = """
+WITH v AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS wm,
+                  ts_ms - ((ts_ms % 15000) + 15000) % 15000 + 15000 AS window_end_ms
+           FROM sensor_readings WHERE id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+d AS (SELECT *, abs(temperature - lag(temperature) OVER (PARTITION BY id, window_end_ms ORDER BY seq)) AS moved
+      FROM v WHERE wm IS NULL OR window_end_ms - 1 > wm)
+SELECT id, window_end_ms, count(*) AS readings, arg_min(temperature, seq) AS first_temp, arg_max(temperature, seq) AS last_temp,
+       coalesce(sum(moved), 0) AS travelled
+FROM d GROUP BY ALL
+"""

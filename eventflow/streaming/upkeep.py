@@ -10,17 +10,21 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from eventflow.functions.readings import fahrenheit_to_celsius, valid_reading
 from eventflow.functions.time import window_end
 from eventflow.operators.gaps import SESSION_GAP_MS, SILENCE_MS, page_totals, session_pages, sessions, silences
+from eventflow.operators.running import median_spikes
 from eventflow.operators.temporal import rising_message
+from eventflow.operators.text import file_words, keyword_index
 from eventflow.operators.transforms import first_copies
+from eventflow.operators.vehicles import latest_messages, status_rows, vehicle_messages
 from eventflow.streaming.carried import Tables, finish, start_carrying
 from eventflow.streaming.jobs import start_to_table
+from eventflow.streaming.merged import MergedTable, current_rows, start_merging
 from eventflow.streaming.windows import CLOCK_SCHEMA, clock_after, clock_table, largest_event_time
 
 DAY_MS = 86_400_000
@@ -169,3 +173,56 @@ def start_corrected_averages(readings: DataFrame, table: str, checkpoint: str, s
 def corrected_averages(spark: SparkSession, table: str) -> DataFrame:
     """The current average of every window in a table of sums."""
     return spark.read.parquet(table).groupBy("id", "window_end_ms").agg((F.sum("total") / F.sum("readings")).alias("avg_celsius"))
+
+
+def latest_readings(readings: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` readings of every sensor."""
+    newest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("seq")))
+    return readings.withColumn("newest", newest).where(F.col("newest") <= n).drop("newest")
+
+
+READING_SCHEMA = "seq bigint, id string, ts_ms bigint, temperature double"
+SPIKE_SCHEMAS = {"recent": READING_SCHEMA, "spikes": f"{READING_SCHEMA}, baseline double"}
+
+
+def start_temperature_spikes(readings: DataFrame, sink: str, checkpoint: str, limit: float = 20.0, n: int = 21,
+                             available_now: bool = True) -> StreamingQuery:
+    """Append readings far from the median of their sensor's last ``n``, which are carried across batches."""
+    def step(rows: DataFrame, carried: Tables) -> Tables:
+        new = rows.where(valid_reading()).select("seq", "id", "ts_ms", "temperature")
+        # A sensor that sent nothing keeps its last readings, so all carried rows take part.
+        seen = carried["recent"].withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        return {"spikes": median_spikes(seen, limit, n).where("is_new").drop("is_new"), "recent": latest_readings(seen.drop("is_new"), n)}
+
+    return start_carrying(readings, step, lambda tables: {"spikes": tables["spikes"]}, SPIKE_SCHEMAS, {"spikes": sink}, checkpoint, available_now)
+
+
+FILE_WORDS = MergedTable(("file_name", "word"), {"cnt": "sum"}, "file_name string, word string, cnt bigint")
+
+
+def start_keyword_index(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count the words of text files as they land, for :func:`current_keyword_index`.
+
+    ``lines`` comes from :func:`eventflow.sources.text.read_line_stream`.
+    """
+    return start_merging(lines, file_words, FILE_WORDS, table, checkpoint, available_now)
+
+
+def current_keyword_index(spark: SparkSession, table: str) -> DataFrame:
+    """The keyword index of all files so far; a new file changes the scores of earlier ones too."""
+    return keyword_index(current_rows(spark, FILE_WORDS, table))
+
+
+VEHICLES = MergedTable(("vin",), {"latest": "max", "last_fault_ms": "max"}, (
+    "vin string, latest struct<sj: bigint, kafka_partition: int, kafka_offset: bigint, soc: double, speed: double, fault: boolean>, "
+    "last_fault_ms bigint"))
+
+
+def start_vehicle_status(records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest message of every vehicle; one that comes late never replaces a newer one."""
+    return start_merging(records, lambda batch: latest_messages(vehicle_messages(batch)), VEHICLES, table, checkpoint, available_now)
+
+
+def current_vehicle_status(spark: SparkSession, table: str) -> DataFrame:
+    """One status row per vehicle."""
+    return status_rows(current_rows(spark, VEHICLES, table))

@@ -8,6 +8,7 @@ still open when a feed has ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -189,3 +190,50 @@ def finish_early(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """Publish the final counts of windows that no watermark closed."""
     last = lambda tables: {"counts": _early_columns(tables["windows"].where("wm_ms is null"), True)}
     finish(spark, last, EARLY_SCHEMAS, {"counts": sink}, checkpoint)
+
+
+# A caller's functions, run once on each window that closed.
+
+WindowFunction = Callable[[DataFrame], DataFrame]
+
+
+class CallerWindows(NamedTuple):
+    """A caller's function over event-time windows.
+
+    ``columns`` are those of the rows it needs, the event time ``ts`` among them.  ``apply`` takes all
+    on-time rows of closed windows, for example through :func:`eventflow.operators.udf.window_apply` or
+    :func:`eventflow.operators.udf.window_aggregate` with the same ``ts`` and ``size_ms``.
+    """
+
+    columns: dict[str, str]
+    ts: str
+    size_ms: int
+    delay_ms: int
+    apply: WindowFunction
+
+    def schemas(self) -> dict[str, str]:
+        columns = ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return {"rows": f"{columns}, {END} bigint, closed boolean", "clock": CLOCK_SCHEMA}
+
+    def publish(self, closed: bool) -> Publish:
+        return lambda tables: {"windows": self.apply(tables["rows"].where(F.col("closed") == closed).select(*self.columns))}
+
+
+def start_window_function(rows: DataFrame, job: CallerWindows, sink: str, checkpoint: str, order: str = "seq",
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep the rows of open windows and append the function's result for each window as it closes."""
+    def step(batch: DataFrame, carried: Tables) -> Tables:
+        before = largest_event_time(carried["clock"])
+        after = clock_after(batch, job.ts, before)
+        seen = with_carried_maximum(batch, before, job.ts, order).withColumn(END, window_end(F.col(job.ts), job.size_ms))
+        new = seen.where(~window_closed(F.col(END), F.col("max_before") - job.delay_ms)).select(*job.columns, END)
+        kept = carried["rows"].where(~F.col("closed")).drop("closed").unionByName(new)
+        return {"rows": kept.withColumn("closed", window_closed(F.col(END), F.lit(after).cast("bigint") - job.delay_ms)),
+                "clock": clock_table(batch, after)}
+
+    return start_carrying(rows, step, job.publish(True), job.schemas(), {"windows": sink}, checkpoint, available_now)
+
+
+def finish_window_function(spark: SparkSession, job: CallerWindows, sink: str, checkpoint: str) -> None:
+    """Run the function on the windows still open at the end of a feed."""
+    finish(spark, job.publish(False), job.schemas(), {"windows": sink}, checkpoint)

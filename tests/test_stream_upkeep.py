@@ -5,6 +5,7 @@ The readings named in the tests are made up.
 
 from __future__ import annotations
 
+import math
 import os
 
 import pyarrow.parquet as pq
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 from eventflow.operators import temporal as TP
 from eventflow.operators import transforms as T
 from eventflow.operators.gaps import silences
-from eventflow.plans import edits, lateness, sensors
+from eventflow.operators.text import file_words, keyword_index
+from eventflow.operators.vehicles import latest_messages, status_rows, vehicle_messages
+from eventflow.plans import edits, lateness, sensors, udfs
+from eventflow.sources.text import read_line_stream
 from eventflow.streaming import runs, upkeep
 from eventflow.streaming import windows as SW
-from feeds import head
+from eventflow.streaming.merged import start_merging
+from feeds import finished, head
 from support import normalise
 from test_stream_windows import readings_table, replay, rows_of
 
@@ -95,3 +100,61 @@ def test_corrected_table_equals_a_full_recomputation(spark, tmp_path, recorded):
         corrections.select("id", "window_end_ms", F.col("corrected_avg").alias("avg_celsius")))
     assert corrections.count() > 0
     assert normalise(found.collect()) == normalise(put_in.collect())
+
+
+def test_spikes_are_measured_against_readings_of_earlier_batches(spark, tmp_path):
+    # Sensor "b" reports rarely and "a" jumps for good after a while, so that the median follows late.
+    degrees = lambda k: 50.0 + k % 7 + 20.5 * (k % 23 == 5) + 25.0 * (k > 120)
+    rows = [(k, k * 100, "b" if k % 40 == 0 else "a", k * 100, degrees(k)) for k in range(1, 240)]
+    table = readings_table(rows)
+    sink = str(tmp_path / "spikes")
+    replay(spark, table, "sensor_readings", str(tmp_path / "source"), (100, 7, 60),
+           lambda s: upkeep.start_temperature_spikes(s, sink, str(tmp_path / "checkpoint")))
+    want, seen = [], {}
+    for seq, _, name, _, value in rows:
+        before = sorted(seen.setdefault(name, [])[-21:])
+        if before and abs(value - before[(len(before) - 1) // 2]) > 20:
+            want.append((seq, name, value, before[(len(before) - 1) // 2]))
+        seen[name].append(value)
+    assert len(want) > 10
+    assert rows_of(spark, sink, "seq", "id", "temperature", "baseline") == normalise(want)
+
+
+def test_late_and_repeated_messages_leave_the_vehicle_status(spark, tmp_path, data_root):
+    table = pq.read_table(f"{data_root}/odd/fault_records.parquet").slice(0, 600)
+    want = None
+    for attempt, rows in (("ahead", table), ("backwards", table.take(list(range(table.num_rows))[::-1]))):
+        path, checkpoint = str(tmp_path / attempt), str(tmp_path / f"{attempt}-checkpoint")
+        replay(spark, rows, "fault_records", str(tmp_path / f"{attempt}-source"), (200, 100, 250),
+               lambda s: upkeep.start_vehicle_status(s, path, checkpoint))
+        found = normalise(upkeep.current_vehicle_status(spark, path).collect())
+        want = want or normalise(status_rows(latest_messages(vehicle_messages(spark.createDataFrame(table)))).collect())
+        assert found == want
+
+
+def test_a_new_file_changes_the_scores_of_earlier_ones(spark, tmp_path):
+    folder, path, checkpoint = tmp_path / "files", str(tmp_path / "index"), str(tmp_path / "checkpoint")
+    folder.mkdir()
+    texts = ["red red green\n", "Red blue\n\n", "--\n", "green\ngreen größe\n"]
+    for k, text in enumerate(texts):
+        (folder / f"{k}.txt").write_text(text, encoding="utf-8")
+        lines = read_line_stream(spark, str(folder))
+        finished(start_merging(lines, file_words, upkeep.FILE_WORDS, path, checkpoint, batches_per_snapshot=2))
+        every = spark.createDataFrame([(str(n), line) for n, text in enumerate(texts[:k + 1]) for line in text.splitlines()],
+                                      "file_name string, value string")
+        found = upkeep.current_keyword_index(spark, path).withColumn("file_name", F.regexp_extract("file_name", r"(\d)\.txt$", 1))
+        assert normalise(found.collect()) == normalise(keyword_index(file_words(every)).collect())
+    scores = {(row.file_name, row.word): row.score for row in found.collect()}
+    assert scores["0", "red"] == pytest.approx(2 * math.log(4 / 2))
+
+
+def test_a_callers_function_runs_once_per_closed_window(spark, tmp_path, recorded):
+    table = pq.read_table(f"{recorded}/sensor_readings.parquet").sort_by("seq")
+    sink, checkpoint = str(tmp_path / "windows"), str(tmp_path / "checkpoint")
+    job = SW.CallerWindows({"seq": "bigint", "id": "string", "ts_ms": "bigint", "temperature": "double"}, "ts_ms", 15_000, 5000,
+                           udfs.window_steadiness)
+    replay(spark, table, "sensor_readings", str(tmp_path / "source"), (150, 30, 200),
+           lambda s: SW.start_window_function(T.valid_readings(s), job, sink, checkpoint))
+    SW.finish_window_function(spark, job, sink, checkpoint)
+    want = udfs.window_function_stream_udf(spark, recorded)
+    assert rows_of(spark, sink, *want.columns) == normalise(want.collect())
