@@ -26,7 +26,7 @@ from eventflow.sources.tables import table_path
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARACTERS = 1 << 14
+LEAF_CHARACTERS = 512
 WINDOW_CHARACTERS = 64
 
 
