@@ -10,7 +10,8 @@ expression.
 Dates are numeric, of the years 1900 to 2099, with the year first or last.  With the year last,
 dots put the day first, slashes and hyphens the month, unless only the other order is a date.
 Left alone are dates with names of months or years of two digits, and phone numbers that are
-neither North American nor start with a plus sign and the country code.
+neither North American nor start with a plus sign and the country code, or have fewer than nine
+digits.  So are social security numbers that are never issued, and addresses after words like "release".
 """
 
 from __future__ import annotations
@@ -28,14 +29,15 @@ ROUNDS = 8
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CREDENTIAL = (r"AKIA[0-9A-Z]{16}|(?i:(?<=(?:token|secret|api_key) ?[=:] ?\"?)[0-9a-f]{32,64}"
               r"|(?<=password ?[=:] ?\"?)[^\s\"]{8,64})")
-ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+# Numbers of software versions look like addresses.
+ADDRESS = r"(?<![\d.])(?<!(?i:version|release|ver\.|\bv) ?)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 YEAR, PART = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
 DATE = (r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)|(?<!\d)(?<!\d[./-])(?:"
         + "|".join(f"{YEAR}{mark}{PART}{mark}{PART}|{PART}{mark}{PART}{mark}{YEAR}" for mark in ("-", "/", r"\."))
         + r")(?![./-]?\d)")
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 PHONE = (r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-         r"|(?<![\d+])\+[1-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)")
+         r"|(?<![\d+])\+[1-9](?:[ .-]?\(?\d\)?){8,14}(?!\d)")
 COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 ANY = "|".join([EMAIL, CREDENTIAL, ADDRESS, DATE, SOCIAL, PHONE, CARD])
@@ -102,6 +104,23 @@ def in_template(template: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(template)), character), "")
 
 
+def permuted_social(key: str, found: Column) -> Column:
+    """Another social security number that can be issued; null if ``found`` can't.
+
+    Areas are 001 to 899 without 666; groups and serial numbers start at 1.
+    """
+    area, group, serial = (F.split(found, "-")[k].cast("int") for k in range(3))
+    issued = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    area_place = F.when(area > 666, area - 2).otherwise(area - 1)
+    pair = permuted(key, "social", area_place * 99 + group - 1, serial - 1, F.lit(898 * 99), F.lit(9999))
+
+    def text(p: Column) -> Column:
+        place = F.floor(p["left"] / 99)
+        return F.format_string("%03d-%02d-%04d", F.when(place >= 665, place + 2).otherwise(place + 1), p["left"] % 99 + 1, p["right"] + 1)
+
+    return F.when(issued, F.transform(F.array(pair), text)[0])
+
+
 def permuted_date(key: str, found: Column) -> Column:
     """Another date in the same format; null if ``found`` is no date in any order."""
     parts, mark = F.split(found, "[-/.]"), F.regexp_extract(found, "[-/.]", 0)
@@ -159,7 +178,7 @@ def pseudonym(key: str, found: Column) -> Column:
     return (F.when(whole(EMAIL), F.concat(F.substring(digest, 1, 12), F.lit("@example.com")))
             .when(whole(ADDRESS), F.when(fine_octets, address).otherwise(found))
             .when(whole(DATE), F.coalesce(permuted_date(key, found), found))
-            .when(whole(SOCIAL), in_template(found, permuted_digits(key, "social", digits)))
+            .when(whole(SOCIAL), F.coalesce(permuted_social(key, found), found))
             .when(whole(PHONE), in_template(found, phone))
             .when(whole(CARD), F.when(luhn_sum(digits) % 10 == 0, in_template(found, card)).otherwise(found))
             .otherwise(F.substring(digest, F.lit(1), F.least(F.length(found), F.lit(64)))))
