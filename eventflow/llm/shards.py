@@ -79,6 +79,14 @@ def store_map(spark: SparkSession, folder: str, version: int, placed: dict[int,
     return read_map(spark, folder, version)
 
 
+def edit_map(spark: SparkSession, folder: str, records: DataFrame, shards: int) -> DataFrame:
+    """Rebalance the newest map in ``folder`` for the records and shard count of today; store and return it as the next version."""
+    newest = spark.read.schema(MAP_SCHEMA).parquet(folder).agg(F.max("version")).first()[0]
+    placed = {row.slot: row.shard for row in read_map(spark, folder, newest).collect()}  # one row per slot
+    sizes = slot_bytes(records, len(placed))
+    return store_map(spark, folder, newest + 1, rebalance(placed, sizes, shards), sizes)
+
+
 def read_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(folder).where(F.col("version") == version)
 
