@@ -23,7 +23,8 @@ from eventflow.sources.tables import table_path
 
 INDEX_BITS = 8
 BLOCK_ROWS = 32_768
-QUERY_GROUP = 64
+# Every group of queries gets a copy of the index, so groups are large; few queries make smaller ones, for enough tasks.
+SMALLEST_GROUP, LARGEST_GROUP = 64, 4096
 
 
 class SlicedBlock(NamedTuple):
@@ -33,7 +34,7 @@ class SlicedBlock(NamedTuple):
     """
 
     ids: np.ndarray
-    vectors: np.ndarray  # int64, rows x components
+    vectors: np.ndarray  # rows x components
     slices: np.ndarray   # uint64, components x INDEX_BITS x words, lowest bit first
     rows: np.ndarray     # uint64, a set bit for every row
     lowest: int
@@ -158,6 +159,18 @@ def _matrix(column: pa.ChunkedArray, dims: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, dims)
 
 
+def _narrow(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in the smallest integers that hold them."""
+    fits = lambda kind: np.iinfo(kind).min <= vectors.min() and vectors.max() <= np.iinfo(kind).max
+    return vectors.astype(next(filter(fits, (np.int8, np.int16, np.int32, np.int64))))
+
+
+def query_groups(queries: int, blocks: int, tasks: int) -> int:
+    """How many groups the queries form: enough for two searches a task, if there are that many queries."""
+    wanted = min(-(-queries // SMALLEST_GROUP), -(-2 * tasks // blocks))
+    return max(1, wanted, -(-queries // LARGEST_GROUP))
+
+
 def build_index(vectors: DataFrame, blocks: int) -> DataFrame:
     """One row per block of about BLOCK_ROWS vectors of equal length."""
     def build(group: pa.Table) -> pa.Table:
@@ -165,7 +178,7 @@ def build_index(vectors: DataFrame, blocks: int) -> DataFrame:
         built = SlicedBlock.build(group["vec_id"].to_numpy().astype(np.int64), _matrix(group["vector"], dims))
         return pa.table({
             "dims": pa.array([dims], pa.int32()), "block": group["block"].slice(0, 1),
-            "ids": pa.array([built.ids.tobytes()], pa.binary()), "vectors": pa.array([built.vectors.tobytes()], pa.binary()),
+            "ids": pa.array([built.ids.tobytes()], pa.binary()), "vectors": pa.array([_narrow(built.vectors).tobytes()], pa.binary()),
             "slices": pa.array([built.slices.tobytes()], pa.binary()), "lowest": [built.lowest],
             "shift": pa.array([built.shift], pa.int32())})
 
@@ -182,7 +195,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     """
     blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
     queries = queries.groupBy("vec_id").agg(F.min(F.struct("dims", "vector")).alias("q")).select("vec_id", "q.*")
-    groups = max(1, -(-queries.count() // QUERY_GROUP))
+    groups = query_groups(queries.count(), blocks, vectors.sparkSession.sparkContext.defaultParallelism)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = (queries.withColumn("group", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups)).cast("int"))
              .groupBy("dims", "group").agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("queries"))
@@ -194,7 +207,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
             for row in range(batch.num_rows):
                 cell = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
                 ids = np.frombuffer(cell["ids"], np.int64)
-                block = SlicedBlock(ids, np.frombuffer(cell["vectors"], np.int64).reshape(len(ids), -1),
+                width = len(cell["vectors"]) // (len(ids) * cell["dims"])
+                block = SlicedBlock(ids, np.frombuffer(cell["vectors"], f"i{width}").reshape(len(ids), -1),
                                     np.frombuffer(cell["slices"], np.uint64).reshape(cell["dims"], INDEX_BITS, -1),
                                     _bitmap(np.ones(len(ids), np.int64)), cell["lowest"], cell["shift"])
                 for query_id, query in zip(cell["query_ids"], cell["queries"]):
