@@ -5,6 +5,7 @@ All texts here are made up for the tests, personal data and credentials included
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -13,6 +14,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.llm import (bit_slices, katz, packing, pseudonyms, quality, shards, similar, token_files, tokens,
                            tree_bpe, url_lists)
@@ -94,6 +96,15 @@ def test_top_inner_products_match_brute_force(spark):
             (place + 1, k, -score) for place, (score, k) in enumerate(best)]
 
 
+def test_queries_form_few_groups(spark):
+    assert bit_slices.query_groups(0, 1, 8) == bit_slices.query_groups(64, 1, 8) == 1
+    assert bit_slices.query_groups(1000, 2, 8) == 8
+    # Each group takes a copy of the index, so it does not grow with the tasks of a large one.
+    assert bit_slices.query_groups(50_000, 153, 1000) == 14
+    none = bit_slices.usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
+    assert bit_slices.top_inner_products(none, none).count() == 0
+
+
 def test_large_components_take_part_or_fail(spark):
     def best(*vectors):
         frame = spark.createDataFrame(list(enumerate(map(list, vectors))), "vec_id long, embedding array<double>")
@@ -184,6 +195,19 @@ def test_tree_encoding_equals_encoding_at_once():
         assert codec.decode(ids) == text.encode()
 
 
+def test_encoding_digests_match_the_library(spark):
+    path = os.path.join(tokens.tokenizer_folder(), "byte_bpe_multi_50k.tiktoken")
+    codec = tree_bpe.TreeCodec(path)
+    long = "".join(random.Random(4).choices(["word ", "größe", "  ", "\n", "12", "漢字", "'s "], k=5000))
+    texts = [long, long[:700] * 2, "x" * 3000, "short", "", None]
+    rows = {r.doc_id: r for r in tree_bpe.encoding_digests(documents(spark, texts), path).collect()}
+    for doc_id, text in enumerate(texts):
+        ids = codec.encoding.encode_ordinary(text or "")
+        assert tuple(rows[doc_id])[1:] == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                                           hashlib.sha256((text or "").encode()).hexdigest())
+    assert tree_bpe.encoding_digests(documents(spark, []), path).count() == 0
+
+
 def test_quality_counts_and_held_out_accuracy(spark):
     good = made_up_texts(160)
     bad = [" ".join(word.upper() + "###" for word in text.split()) for text in made_up_texts(160, seed=9)]
@@ -258,6 +282,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert rows[1:] == ["again " + found[4], "clean text", None, ""]
 
 
+def test_social_security_numbers_stay_issuable(spark):
+    # Made-up numbers.
+    numbers = [f"{area:03d}-{group:02d}-{serial:04d}" for area in (1, 665, 667, 899) for group in (1, 99) for serial in (1, 5005, 9999)]
+    never = ["000-12-3456", "666-12-3456", "900-12-3456", "123-00-4567", "123-45-0000"]
+    rows = [r.text for r in pseudonyms.replace_personal_data(documents(spark, numbers + never), "key").orderBy("doc_id").collect()]
+    assert rows[len(numbers):] == never
+    changed = rows[:len(numbers)]
+    assert len(set(changed)) == len(numbers) and not set(changed) & set(numbers)
+    for area, group, serial in (map(int, text.split("-")) for text in changed):
+        assert 1 <= area <= 899 and area != 666 and 1 <= group <= 99 and 1 <= serial <= 9999
+
+
+def test_versions_and_quantities_are_no_personal_data(spark):
+    texts = ["release 1.2.3.4", "Version 10.0.0.1 and v1.2.3.4", "+12345678 units"]
+    assert [r.text for r in pseudonyms.replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()] == texts
+
+
 def test_credentials_are_found_in_any_letter_case(spark):
     # Made-up credentials.
     values = ["9233A8EC" * 4, "deadbeef" * 4, "FEEDFACE" * 5, "Open-Sesame"]
@@ -324,6 +365,16 @@ def test_rebalancing_moves_few_slots():
     assert max(filled.values()) - min(filled.values()) <= 60
 
 
+def test_a_stored_map_is_edited_for_another_shard(spark, tmp_path):
+    records = spark.range(5000).select(shards.virtual_slot(F.col("id"), 64).alias("virtual_slot"), F.lit(10).cast("long").alias("size"))
+    sizes, folder = shards.slot_bytes(records, 64), str(tmp_path / "map")
+    first = shards.store_map(spark, folder, 1, shards.assign_slots(sizes, 4), sizes)
+    second = shards.edit_map(spark, folder, records, 5)
+    assert {r.version for r in second.collect()} == {2} and {r.shard for r in second.collect()} == set(range(5))
+    before, after = ({r.slot: r.shard for r in found.collect()} for found in (shards.read_map(spark, folder, 1), second))
+    assert first.count() == 64 and 0 < sum(before[s] != after[s] for s in before) < 20
+
+
 def test_empty_table(spark):
     empty, labels = documents(spark, []), spark.createDataFrame([], "doc_id long, quality int")
     assert similar.similar_documents(empty).count() == 0
