@@ -28,7 +28,10 @@ from eventflow.session import shuffle_partitions
 
 BUCKET = "_bucket"
 # Upper bound on rows one in-bucket window sorts; sized for a task's memory.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+DEFAULT_ROWS_PER_BUCKET = 250_000
+# Rows dealt to one task on average.  Event rows compress so well that partitions sized by their
+# compressed bytes hold many millions of them.
+ROWS_PER_TASK = 500_000
 # Below this many rows per bucket, task overhead outweighs the work.
 MIN_ROWS_PER_BUCKET = 10_000
 # Rows looked at to place the cuts between buckets; they decide balance, not results.
@@ -40,7 +43,8 @@ BROADCAST_BUCKET_ROWS = 200_000
 def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                       min_buckets: int | None = None,
-                      min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+                      min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET,
+                      keys: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Add ``out``: a bucket number that never decreases as ``order_col`` grows.
 
     Buckets hold roughly equal numbers of rows (approximate quantiles of the order
@@ -48,6 +52,9 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     4 x the cluster's default parallelism) so every core gets work, but no bucket
     smaller than ``min_rows_per_bucket`` rows, where tasks would cost more than the
     work.  Returns the frame and the bucket count, which bounds per-bucket tables.
+
+    Larger frames are dealt out by ``keys`` (those of the operators that follow) and bucket,
+    to a number of tasks that grows with the rows, so that a task's memory does not.
     """
     spark = df.sparkSession
     if min_buckets is None:
@@ -73,7 +80,10 @@ def add_order_buckets(df: DataFrame, order_col: str, out: str = BUCKET,
     bucketizer = Bucketizer(splits=[-math.inf] + splits + [math.inf], inputCol=tmp,
                             outputCol=out, handleInvalid="keep")
     bucketed = bucketizer.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
-    return bucketed.drop(tmp).withColumn(out, F.col(out).cast("int")), len(splits) + 1
+    bucketed = bucketed.drop(tmp).withColumn(out, F.col(out).cast("int"))
+    if n > ROWS_PER_TASK:
+        bucketed = bucketed.repartition(max(_parallelism(spark), math.ceil(n / ROWS_PER_TASK)), *keys, out)
+    return bucketed, len(splits) + 1
 
 
 def _parallelism(spark) -> int:

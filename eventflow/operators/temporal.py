@@ -32,7 +32,7 @@ def _with_control(readings: DataFrame, control: DataFrame, state: str, arrival:
     """Readings with the greatest ``state`` of the control rows that arrived no later than they did."""
     feed = readings.withColumn("_reading", F.lit(1)).unionByName(
         control.select(*keys, arrival, state).withColumn("_reading", F.lit(0)), allowMissingColumns=True)
-    bucketed, k = add_order_buckets(feed, arrival)
+    bucketed, k = add_order_buckets(feed, arrival, keys=keys)
     carried = running_aggregate(bucketed, [arrival, "_reading"], state, "max", "_carried", keys=keys, n_buckets=k)
     return carried.where("_reading = 1").select(*readings.columns, F.col("_carried").alias(state))
 
@@ -97,7 +97,7 @@ def merged_open_intervals(switches: DataFrame, key: str = "id", duration: str =
     opens = switches.where(F.col(key).isNotNull() & (F.col(duration) > 0)).select(
         key, order, F.col(arrival).alias("open_ms"),
         F.coalesce(F.try_add(F.col(arrival), F.col(duration)), F.lit(LONGEST)).alias("close_ms"))
-    bucketed, k = add_order_buckets(opens, "open_ms")
+    bucketed, k = add_order_buckets(opens, "open_ms", keys=[key])
     reach = running_aggregate(bucketed, ["open_ms", order], "close_ms", "max", "reach_before",
                               keys=[key], inclusive=False)
     reach = reach.withColumn(
@@ -142,7 +142,7 @@ def rising_alerts(readings: DataFrame, key: str = "id", value: str = "temperatur
     spread over many segments and tasks.
     """
     rows = readings.select(key, order, arrival, value)
-    bucketed, k = add_order_buckets(rows, order)
+    bucketed, k = add_order_buckets(rows, order, keys=[key])
     rows = previous_value(bucketed, [order], value, "prev", keys=[key], n_buckets=k)
     active = F.col("prev").isNotNull()
     if zero_is_unset:
@@ -201,7 +201,7 @@ def rising_alerts(readings: DataFrame, key: str = "id", value: str = "temperatur
             yield pd.DataFrame({key: out_keys, "alert_ms": out_times})
 
     schema = f"{key} string, alert_ms bigint"
-    return (events.repartition(key, "segment")
+    return (events.repartition(max(1, k // 2), key, "segment")
             .sortWithinPartitions(key, "segment", order)
             .mapInPandas(chain, schema))
 

@@ -55,7 +55,7 @@ def running_count_bag(lines: DataFrame, text: str = "value", order: str = "seq")
 def running_word_count(lines: DataFrame, text: str = "value", order: str = "seq") -> DataFrame:
     """For each word occurrence in (seq, pos) order, the count of that word so far."""
     occ = word_occurrences(lines, text, keep=(order,))
-    bucketed, _ = add_order_buckets(occ, order)
+    bucketed, _ = add_order_buckets(occ, order, keys=["word"])
     counted = running_aggregate(bucketed, [order, "pos"], F.lit(1), "count", "cnt", keys=["word"])
     return counted.select(order, F.col("pos").cast("int").alias("pos"), "word",
                           F.col("cnt").cast("bigint").alias("cnt"))

@@ -54,7 +54,7 @@ def driven_hours(messages: DataFrame, longest_ms: int = LONGEST_STRETCH_MS) -> D
 
     Copies of a message follow each other without time between them, so they add nothing.
     """
-    bucketed, k = add_order_buckets(messages.where(F.col("speed") >= 0), "sj")
+    bucketed, k = add_order_buckets(messages.where(F.col("speed") >= 0), "sj", keys=["vin"])
     followed = neighbour_values(bucketed, DEVICE_ORDER, "sj", None, "next_ms", keys=["vin"], n_buckets=k)
     # Device times may lie so far apart that their difference is no long.
     driven = followed.where(F.try_subtract("next_ms", "sj").between(1, longest_ms))
@@ -67,7 +67,7 @@ def driven_hours(messages: DataFrame, longest_ms: int = LONGEST_STRETCH_MS) -> D
 
 def fault_streaks(messages: DataFrame) -> DataFrame:
     """Runs of fault messages with no other message of the vehicle between them."""
-    bucketed, k = add_order_buckets(distinct_messages(messages), "sj")
+    bucketed, k = add_order_buckets(distinct_messages(messages), "sj", keys=["vin"])
     fine = F.when(F.col("fault"), 0).otherwise(1)
     numbered = running_aggregate(bucketed, DEVICE_ORDER, fine, "sum", "fine_before", keys=["vin"], n_buckets=k)
     streaks = numbered.where("fault").groupBy("vin", "fine_before").agg(
