@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.operators.ordered import add_order_buckets, next_value, previous_value, running_aggregate
+from eventflow.operators.ordered import BUCKET, add_order_buckets, next_value, previous_value, running_aggregate
 
 SILENCE_MS = 60_000
 SESSION_GAP_MS = 300_000
@@ -21,9 +21,9 @@ def silences(seen: DataFrame, now_ms: int | None, silence_ms: int = SILENCE_MS)
     known already.  ``now_ms`` is the current time: later silences are not due.  Returns id,
     kind (``silent`` or ``back``), at_ms and last_seen_ms.
     """
-    signs = seen.where(F.col("id").isNotNull()).groupBy("id", "arrival_ms").agg(F.max("reported").alias("reported"))
-    bucketed, _ = add_order_buckets(signs, "arrival_ms")
-    followed = next_value(bucketed, ["arrival_ms"], "arrival_ms", "next_ms", keys=["id"])
+    bucketed, _ = add_order_buckets(seen.where(F.col("id").isNotNull()), "arrival_ms", keys=["id"])
+    signs = bucketed.groupBy("id", BUCKET, "arrival_ms").agg(F.max("reported").alias("reported"))
+    followed = next_value(signs, ["arrival_ms"], "arrival_ms", "next_ms", keys=["id"])
     due = F.col("arrival_ms") + silence_ms
     silent = F.when(~F.col("reported") & (due <= F.lit(now_ms).cast("bigint")), F.struct(F.lit("silent").alias("kind"), due.alias("at_ms")))
     back = F.when(F.col("next_ms").isNotNull(), F.struct(F.lit("back").alias("kind"), F.col("next_ms").alias("at_ms")))
@@ -45,7 +45,7 @@ def session_pages(totals: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     Rows at most ``gap_ms`` apart share a session.  A row may itself stand for several edits of a
     page, as long as no later row comes between them.
     """
-    bucketed, k = add_order_buckets(totals, "last_ms")
+    bucketed, k = add_order_buckets(totals, "last_ms", keys=["user"])
     order = ["last_ms", "seq"]
     before = previous_value(bucketed, order, "last_ms", "before_ms", keys=["user"], n_buckets=k)
     starts = before.withColumn("starts", F.when(F.col("first_ms") - F.col("before_ms") <= gap_ms, 0).otherwise(1))
