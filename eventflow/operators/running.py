@@ -22,7 +22,7 @@ def running_sum(df: DataFrame, key: str = "key", value: str = "value", order: st
     Rows with a null key or value are skipped.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-    bucketed, _ = add_order_buckets(rows, order)
+    bucketed, _ = add_order_buckets(rows, order, keys=[key])
     result = running_aggregate(bucketed, [order], value, "sum", out, keys=[key]).drop(BUCKET)
     if carry is None:
         return result
@@ -37,7 +37,7 @@ def running_max_row(df: DataFrame, key: str = "id", value: str = "temperature",
     On equal values the later row wins (the order column breaks the tie).  Adds
     ``max_<order>``, ``max_<value>`` and ``max_<field>`` columns.
     """
-    bucketed, _ = add_order_buckets(df, order)
+    bucketed, _ = add_order_buckets(df, order, keys=[key])
     best = F.struct(F.col(value).alias("v"), F.col(order).alias("o"),
                     *[F.col(f).alias(f) for f in fields])
     result = running_aggregate(bucketed, [order], best, "max", "_best", keys=[key]).drop(BUCKET)
@@ -52,24 +52,24 @@ def running_concat(df: DataFrame, key: str = "key", items: str = "items", order:
 
     A null list counts as empty and null elements are kept.  The output holds every
     prefix of a key's list, so it grows quadratically with the key's row count; the
-    work is still split into arrival-order buckets.
+    work is still split into arrival-order buckets.  A bucket keeps one list per key, from
+    which each row takes its prefix as it is written.
     """
     rows = df.where(F.col(key).isNotNull()).withColumn(
         "_items", F.coalesce(F.col(items), F.array().cast("array<string>")))
-    bucketed, _ = add_order_buckets(rows, order)
-    per_bucket = bucketed.groupBy(key, BUCKET).agg(
-        F.flatten(F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col("_items").alias("i")))),
-            lambda s: s["i"])).alias("_chunk"))
-    carry_w = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        key, BUCKET, F.flatten(F.collect_list("_chunk").over(carry_w)).alias("_carry"))
-    joined = bucketed.join(per_bucket, [key, BUCKET], "left")
+    bucketed, k = add_order_buckets(rows, order, keys=[key])
     within = Window.partitionBy(key, BUCKET).orderBy(order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = F.flatten(F.collect_list("_items").over(within))
-    return joined.withColumn(out, F.concat(F.coalesce("_carry", F.array().cast("array<string>")), inner)) \
-        .drop("_items", "_carry", BUCKET)
+    counted = bucketed.withColumn("_end", F.sum(F.size("_items")).over(within).cast("int"))
+    row = F.struct(F.col("_end"), F.col(order).alias("_order"), "_items", F.struct(*df.columns).alias("_row"))
+    per_bucket = counted.groupBy(key, BUCKET).agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    chunks = per_bucket.withColumn("_chunk", F.flatten("_rows._items"))
+    carry_w = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.withColumn("_carry", F.flatten(F.collect_list("_chunk").over(carry_w)))
+    lists = carried.repartition(k, key, BUCKET).select(
+        F.concat("_carry", "_chunk").alias("_list"), F.size("_carry").alias("_before"), "_rows")
+    return lists.select("_list", "_before", F.explode("_rows").alias("_at")) \
+        .select("_at._row.*", F.slice("_list", F.lit(1), F.col("_before") + F.col("_at._end")).alias(out))
 
 
 def count_window_average(df: DataFrame, key: str = "key", value: str = "value",
@@ -81,7 +81,7 @@ def count_window_average(df: DataFrame, key: str = "key", value: str = "value",
     group emits nothing.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-    bucketed, k = add_order_buckets(rows, order)
+    bucketed, k = add_order_buckets(rows, order, keys=[key])
     ranked = running_aggregate(bucketed, [order], F.lit(1), "count", "_rank", keys=[key])
     if n == 2:
         paired = previous_value(ranked, [order], value, "_prev", keys=[key], n_buckets=k)
@@ -102,7 +102,7 @@ def median_spikes(readings: DataFrame, limit: float = 20.0, n: int = 21, key: st
     Of an even number of rows the lower middle value counts.  Values are compared in tenths.  The
     first row of a key has no baseline and is no spike.
     """
-    bucketed, _ = add_order_buckets(readings, order)
+    bucketed, _ = add_order_buckets(readings, order, keys=[key])
     seen = preceding_values(bucketed, [order], value, n, "_before", keys=[key])
     middle = F.floor((F.size("_before") - 1) / 2).cast("int")
     compared = seen.withColumn("baseline", F.get(F.array_sort("_before"), middle)).drop("_before", BUCKET)

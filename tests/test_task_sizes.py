@@ -29,3 +29,7 @@ def test_gated_readings(spark, readings):
     passed = temporal.gate_readings(readings, switches)
     assert tasks(passed) >= 40
     assert passed.count() == readings.where("id = 's1' AND arrival_ms < 5000").count()
+
+
+def test_rising_alerts(readings):
+    assert tasks(temporal.rising_alerts(readings)) >= 2
