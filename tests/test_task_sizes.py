@@ -33,3 +33,11 @@ def test_gated_readings(spark, readings):
 
 def test_rising_alerts(readings):
     assert tasks(temporal.rising_alerts(readings)) >= 2
+
+
+def test_running_lists(readings):
+    lists = readings.select("seq", F.concat("id", F.floor(F.col("seq") / 10)).alias("key"), F.array("id").alias("items"))
+    so_far = running.running_concat(lists)
+    assert tasks(so_far) >= 4
+    assert so_far.where("seq = 19").first()["items_so_far"] == ["s1"] * 4
+    assert so_far.count() == ROWS
