@@ -41,3 +41,7 @@ def test_running_lists(readings):
     assert tasks(so_far) >= 4
     assert so_far.where("seq = 19").first()["items_so_far"] == ["s1"] * 4
     assert so_far.count() == ROWS
+
+
+def test_spikes(readings):
+    assert tasks(running.median_spikes(readings)) >= 40
