@@ -45,3 +45,7 @@ def test_running_lists(readings):
 
 def test_spikes(readings):
     assert tasks(running.median_spikes(readings)) >= 40
+
+
+def test_running_maxima(readings):
+    assert tasks(running.running_max_row(readings)) >= 40
