@@ -49,3 +49,16 @@ def test_spikes(readings):
 
 def test_running_maxima(readings):
     assert tasks(running.running_max_row(readings)) >= 40
+
+
+def test_silences(readings):
+    quiet = gaps.silences(readings.select("id", "arrival_ms", F.lit(False).alias("reported")), None)
+    assert tasks(quiet) >= 40
+    assert quiet.count() == 0
+
+
+def test_readings_at_level(spark, readings):
+    smoke = spark.createDataFrame([(0, 100, "High"), (1, 200, "Low")], "seq bigint, arrival_ms bigint, level string")
+    smoky = temporal.readings_at_level(readings, smoke)
+    assert tasks(smoky) >= 40
+    assert smoky.count() == 10
