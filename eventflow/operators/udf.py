@@ -5,21 +5,28 @@ These are the slow path (rows cross into Python through Arrow batches) and exist
 logic that column expressions cannot state.  The native operators of this package do
 not use them.  Every function here keeps Spark in charge of partitioning: per-key
 logic runs after a shuffle by key and a sort within partitions, and streams through
-its rows holding only per-key state, never a whole group in memory.
+its rows holding only per-key state, never a whole group in memory.  Where one key may
+hold a large part of a table, its rows are sorted in parts by many tasks and reach the
+task that owns the key in compressed blocks.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventflow.functions.time import window_end
+from eventflow.operators import ordered
 
 
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -45,6 +52,48 @@ def _sorted_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows with a leading ``_owner`` as one compressed block per owner and batch, numbered in order."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        owners = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
+        rows = batch.select(batch.schema.names[1:])
+        blocks = []
+        for start, end in zip(cuts.tolist(), cuts[1:].tolist()):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(rows.slice(start, end - start))
+            blocks.append(sink.getvalue().to_pybytes())
+        numbers = pa.array(range(number, number + len(blocks)), pa.int64())
+        number += len(blocks)
+        yield pa.record_batch([pa.array(owners[cuts[:-1]]), numbers, pa.array(blocks, pa.binary())], ["owner", "block", "rows"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch.column(0):
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
+def _streamed_by_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """All rows of a key in one partition and in ``order``, however many they are.
+
+    A large frame is sorted in ranges of about ``ordered.ROWS_PER_TASK`` rows, which cut a frequent key
+    into parts.  The task that owns the key then only puts compressed blocks of sorted rows in
+    their order, which takes a fraction of the memory that sorting the rows does.
+    """
+    rows = df.count()
+    if rows <= ordered.ROWS_PER_TASK:
+        return _sorted_by_key(df, [key], order)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ordered.ROWS_PER_TASK))
+    owned = df.select(F.pmod(F.hash(key), F.lit(tasks)).alias("_owner"), "*")
+    blocks = (owned.repartitionByRange(tasks, "_owner", key, *order).sortWithinPartitions("_owner", key, *order)
+              .mapInArrow(_packed, "owner int, block long, rows binary"))
+    return (blocks.repartition(tasks, "owner").sortWithinPartitions("owner", "block")
+            .select("rows").mapInArrow(_unpacked, df.schema))
+
+
 def _frame(outs: list) -> pd.DataFrame:
     if isinstance(outs[0], dict):
         return pd.DataFrame(outs)
@@ -98,7 +147,7 @@ def running_reduce(df: DataFrame, key: str, order: str, value: str,
                     acc = fn(acc, v)
                 outs.append(acc)
             yield pd.DataFrame({key: pdf[key], order: pdf[order], value: outs})
-    return _sorted_by_key(df.select(key, order, value), [key], [order]).mapInPandas(run, schema)
+    return _streamed_by_key(df.select(key, order, value), key, [order]).mapInPandas(run, schema)
 
 
 def window_aggregate(df: DataFrame, key: str, ts: str, size_ms: int, value: str,
@@ -233,7 +282,7 @@ def keyed_process(df: DataFrame, key: str, order: str | list[str], processor: Ke
             if out:
                 yield pd.DataFrame(out, columns=columns)
 
-    return _sorted_by_key(df.where(F.col(key).isNotNull()), [key], order).mapInPandas(run, schema)
+    return _streamed_by_key(df.where(F.col(key).isNotNull()), key, order).mapInPandas(run, schema)
 
 
 def co_process(left: DataFrame, right: DataFrame, key: str, order: list[str],

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators import gaps, ordered, running, temporal
+from eventflow.operators import gaps, ordered, running, temporal, udf
+from eventflow.streaming.processors import SwitchGate
 
 ROWS = 40_000
 
@@ -62,3 +63,21 @@ def test_readings_at_level(spark, readings):
     smoky = temporal.readings_at_level(readings, smoke)
     assert tasks(smoky) >= 40
     assert smoky.count() == 10
+
+
+def test_frequent_key_of_a_callers_reduce(readings):
+    rows = readings.select(F.lit("all").alias("id"), "seq", F.lit(1).cast("long").alias("n")).orderBy(F.rand(1))
+    counted = udf.running_reduce(rows, "id", "seq", "n", lambda a, b: a + b, "bigint")
+    assert tasks(counted) >= 40
+    assert counted.count() == ROWS
+    assert counted.where("n != seq + 1").count() == 0
+
+
+def test_co_process(spark, readings):
+    switches = spark.createDataFrame([(0, 0, "s1", 5000)], "seq bigint, arrival_ms bigint, id string, duration_ms bigint")
+    passed = udf.co_process(switches, readings, "id", ["arrival_ms", "input", "seq"], SwitchGate(),
+                            "seq bigint, id string, ts_ms bigint, temperature double")
+    assert tasks(passed) >= 40
+    assert passed.exceptAll(readings.where("id = 's1' AND arrival_ms < 5000")
+                            .select("seq", "id", "ts_ms", "temperature")).count() == 0
+    assert passed.count() == readings.where("id = 's1' AND arrival_ms < 5000").count()
