@@ -7,22 +7,28 @@ exactly one.  All words that training never saw share one place in the vocabular
 
 The score of a text is a sum: each word adds its own probability and its weight as the word
 before the next one, and each known pair adds what it is better or worse than that.  So words
-and pairs live in one table of keys, which grows with the corpus and is dealt into buckets;
-texts ask the buckets for their keys.  Only keys that make up a fixed share of all tokens, and
-whose number that share bounds, are sent to every task: they would crowd a bucket.
+and pairs are keys of one table, which grows with the corpus and is dealt into buckets; texts
+ask the buckets for their keys.  Only keys that make up a fixed share of all tokens, and whose
+number that share bounds, are sent to every task: they would crowd a bucket.
+
+Word pairs take far more room than the texts.  So they are stored once, as counts; their scores
+are worked out when texts ask for them, for one part of the buckets after another, and tables
+and shuffle files go as soon as the next step is written.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.scratch import task_count, written
+from eventflow.llm.scratch import StepTables, task_count
 from eventflow.llm.words import TextChunk, mix, text_chunks, word_hashes
 from eventflow.sources.tables import table_path
 
@@ -32,19 +38,39 @@ SENT_SHARE = 1e-6
 DISCOUNTED = 5
 # Tokens counted together before they are sent on.
 CHUNK_TOKENS = 3_000_000
+# Texts ask for their keys in so many turns; the disk holds the shuffles of one turn at a time.
+TURNS = 3
+BLOCK = 1 << 14
 END = mix(np.array([1], np.uint64))[0]
 FOLDS, HELD_OUT = 7, 2
 
 
-def document_tokens(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of the texts with an end mark each, the token before each, and the text borders."""
-    tokens = np.insert(word_hashes(chunk), chunk.word_offsets[1:], END)
-    borders = chunk.word_offsets + np.arange(len(chunk.word_offsets))
-    return tokens, np.concatenate([[END], tokens[:-1]]).astype(np.uint64), borders
+def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where equal ones start in it, with the end."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.concatenate([np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1])), [len(keys)]])
 
 
 def pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(mix(before + np.uint64(7)) + tokens)
+    """What Spark's ``xxhash64(before, word)`` gives, so that tables of pairs need no column for it."""
+    hashes = np.empty(len(tokens), np.uint64)
+    for first in range(0, len(tokens), BLOCK):  # in blocks that stay in the processor's cache
+        block = slice(first, first + BLOCK)
+        hashes[block] = _xxhash64(tokens[block], _xxhash64(before[block], np.uint64(42)))
+    return hashes
+
+
+def _xxhash64(values: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
+    """The public XXH64 hash of single 64-bit values."""
+    first, second, third, fourth, fifth = (np.uint64(prime) for prime in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    values = values * second
+    hashes = (seed + (fifth + np.uint64(8))) ^ ((values << np.uint64(31) | values >> np.uint64(33)) * first)
+    hashes = (hashes << np.uint64(27) | hashes >> np.uint64(37)) * first + fourth
+    hashes = (hashes ^ hashes >> np.uint64(33)) * second
+    hashes = (hashes ^ hashes >> np.uint64(29)) * third
+    return hashes ^ hashes >> np.uint64(32)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -52,29 +78,24 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % FOLDS == HELD_OUT
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """Every distinct token's hash and count."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, *_ in gathered(batches):
-            found, counts = np.unique(tokens, return_counts=True)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
-
-    return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Tokens of the last column, the tokens before them, and tokens per text, about CHUNK_TOKENS at a time."""
+    def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens, lengths = map(np.concatenate, zip(*parts))
+        parts.clear()
+        return tokens, np.append(END, tokens[:-1]), lengths
+
     parts, size = [], 0
     for batch in batches:
         for chunk in text_chunks(batch.column(batch.num_columns - 1)):
-            tokens, before, borders = document_tokens(chunk)
-            parts.append((tokens, before, np.diff(borders)))
-            size += len(tokens)
+            # Each text ends with a mark.
+            parts.append((np.insert(word_hashes(chunk), chunk.word_offsets[1:], END), np.diff(chunk.word_offsets) + 1))
+            size += len(parts[-1][0])
             if size >= CHUNK_TOKENS:
-                parts, size = [tuple(map(np.concatenate, zip(*parts)))], 0
-                yield parts.pop()
+                size = 0
+                yield joined()
     if parts:
-        yield tuple(map(np.concatenate, zip(*parts)))
+        yield joined()
 
 
 def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -87,37 +108,41 @@ def packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     return pa.array([values[a:b].tobytes() for a, b in zip(borders.tolist(), borders[1:].tolist())], pa.binary())
 
 
-PAIR_SCHEMA = "key long, before long, word long, n long"
+PAIR_SCHEMA = "before long, word long, n long"
 
 
 def pair_counts(documents: DataFrame) -> DataFrame:
     """Every distinct word pair and its count, and how many pairs occur 1, 2, ... times.
 
-    The latter are rows with a null ``key`` and the number of occurrences in ``word``.
+    The latter are rows with a null ``before`` and the number of occurrences in ``word``.
     """
     buckets = task_count(documents.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, before, _ in gathered(batches):
-            keys, first, counts = np.unique(pair_hashes(before, tokens), return_index=True, return_counts=True)
-            bucket = buckets_of(keys, buckets)
-            # Equal first words side by side take little room.
-            order = np.lexsort((before[first], bucket))
-            borders = np.searchsorted(bucket, np.arange(buckets + 1))
-            yield pa.record_batch([pa.array(range(buckets), pa.int32()), packed(before[first][order], borders),
-                                   packed(tokens[first][order], borders), packed(counts[order].astype(np.uint32), borders)],
-                                  ["bucket", "before", "word", "n"])
+            keys = pair_hashes(before, tokens)
+            order, starts = runs(keys)
+            first, counts = order[starts[:-1]], np.diff(starts).astype(np.uint32)
+            borders = np.searchsorted(buckets_of(keys[first], buckets), np.arange(buckets + 1))
+            before, tokens = before[first], tokens[first]
+            del keys, order, starts, first
+            for a, b in zip(borders, borders[1:]):  # equal first words side by side take little room
+                order = a + np.argsort(before[a:b])
+                before[a:b], tokens[a:b], counts[a:b] = before[order], tokens[order], counts[order]
+            columns = [packed(values, borders) for values in (before, tokens, counts)]
+            del before, tokens, counts
+            yield pa.record_batch([pa.array(range(buckets), pa.int32()), *columns], ["bucket", "before", "word", "n"])
 
     def merge(group: pa.Table) -> pa.Table:
         before, word, n = (np.frombuffer(b"".join(group[name].to_pylist()), kind)
                            for name, kind in (("before", np.uint64), ("word", np.uint64), ("n", np.uint32)))
-        keys, first, which = np.unique(pair_hashes(before, word), return_index=True, return_inverse=True)
-        total = np.bincount(which, weights=n, minlength=len(first)).astype(np.int64)
+        order, starts = runs(pair_hashes(before, word))
+        first, total = order[starts[:-1]], np.diff(np.append(0, np.cumsum(n[order], dtype=np.int64))[starts])
+        order = np.argsort(before[first])
+        first, total = first[order], total[order]
         rare = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
-        none = pa.nulls(len(rare), pa.int64())
         return pa.table({
-            "key": pa.concat_arrays([none, pa.array(keys.view(np.int64))]),
-            "before": pa.concat_arrays([none, pa.array(before[first].view(np.int64))]),
+            "before": pa.concat_arrays([pa.nulls(len(rare), pa.int64()), pa.array(before[first].view(np.int64))]),
             "word": np.concatenate([np.arange(1, len(rare) + 1), word[first].view(np.int64)]),
             "n": np.concatenate([rare, total])})
 
@@ -167,39 +192,59 @@ def _numbers(rows: list) -> np.ndarray:
     return numbers
 
 
-def train(documents: DataFrame) -> KatzModel:
-    """Count the words and pairs of the texts and weigh them."""
-    words = written(word_counts(documents), "word_counts")
+def with_word(pairs: DataFrame, words: DataFrame, column: str, frequent: float) -> DataFrame:
+    """Add to each pair what ``words`` says of its word in ``column``.
+
+    Words counted ``frequent`` times or more are sent to every task, so only pairs of rare words are shuffled.
+    """
+    sent = F.broadcast(words.where(F.col(f"{column}_n") >= frequent))
+    rare = words.where(F.col(f"{column}_n") < frequent)
+    return pairs.join(sent, column).unionByName(
+        pairs.join(sent.select(column), column, "left_anti").join(rare.hint("merge"), column))
+
+
+def train(documents: DataFrame, tables: StepTables | None = None) -> KatzModel:
+    """Count the words and pairs of the texts and weigh them.
+
+    The model reads its counts from ``tables``, which the caller may remove after use.
+    """
+    tables = tables or StepTables(documents.sparkSession)
+    counted = tables.write(pair_counts(documents), "pair_counts")
+    # Every token is the second one of just one pair.
+    words = tables.write(counted.where("before is not null").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    counted = written(pair_counts(documents), "pair_counts")
 
     rare = _numbers(words.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
     factors = good_turing(rare)
     freed = sum((1 - factors[r]) * r * rare[r - 1] for r in range(1, DISCOUNTED + 1)) / max(tokens, 1)
     unknown = max(freed, 1 / (tokens + 1))
     scale = (1 - unknown) / max(1 - freed, 1e-300) / max(tokens, 1)
-    alone = words.select("word", "n", (scale * discounted(F.col("n"), factors)).alias("alone"))
-
-    pair_factors = good_turing(_numbers(counted.where("key is null").groupBy("word").agg(F.sum("n")).collect()))
-    # The weight follows from the count, which takes less room.
-    pairs = written(counted.where("key is not null").withColumnRenamed("n", "times").join(alone.drop("n"), "word")
-                    .select("key", "before", "times", "alone"), "pair_weights").withColumn(
-        "weight", discounted(F.col("times"), pair_factors))
-    taken = pairs.groupBy("before").agg(F.sum("weight").alias("taken"), F.sum("alone").alias("others"))
+    alone = lambda n: scale * discounted(F.col(n), factors)
+
+    pair_factors = good_turing(_numbers(counted.where("before is null").groupBy("word").agg(F.sum("n")).collect()))
+    weight = discounted(F.col("n"), pair_factors)
+    frequent = SENT_SHARE * tokens
+    # Probabilities and weights follow from the counts, which take less room.
+    pairs = tables.write(with_word(counted.where("before is not null"), words.withColumnRenamed("n", "word_n"),
+                                   "word", frequent), "pairs")
+    tables.remove("pair_counts")
+    taken = pairs.groupBy("before").agg(F.sum(weight).alias("taken"), F.sum(alone("word_n")).alias("others"))
     # Something is always left for other words.
     shrink = F.least(F.lit(1.0), (F.col("n") - 0.5) / F.col("taken"))
-    weighed = written(
-        alone.join(taken.withColumnRenamed("before", "word"), "word", "left").withColumn("shrink", shrink / F.col("n"))
-        .select("word", "n", "alone", "shrink", F.coalesce(
+    weighed = tables.write(
+        words.join(taken.withColumnRenamed("before", "word"), "word", "left").withColumn("shrink", shrink / F.col("n"))
+        .select("word", "n", "shrink", F.coalesce(
             F.log10((1 - F.col("taken") * F.col("shrink")) / (1 - F.col("others"))), F.lit(0.0)).alias("backoff")),
         "word_weights")
-    sent = lambda n: (F.col(n) >= SENT_SHARE * tokens).alias("sent")
+    tables.remove("word_counts")
+    sent = (F.col("n") >= frequent).alias("sent")
     word_scores = weighed.select(F.col("word").alias("key"), "n",
-                                 (F.log10("alone") - float(np.log10(unknown)) + F.col("backoff")).alias("score"), sent("n"))
-    pair_scores = pairs.join(weighed.select(F.col("word").alias("before"), "shrink", "backoff"), "before").select(
-        "key", F.lit(0).cast("long").alias("n"),
-        (F.log10(F.col("weight") * F.col("shrink") / F.col("alone")) - F.col("backoff")).alias("score"), sent("times"))
-    return KatzModel(tokens, vocabulary, unknown, written(word_scores.unionByName(pair_scores), "key_scores"))
+                                 (F.log10(alone("n")) - float(np.log10(unknown)) + F.col("backoff")).alias("score"), sent)
+    before = weighed.select(F.col("word").alias("before"), F.col("n").alias("before_n"), "shrink", "backoff")
+    pair_scores = with_word(pairs, before, "before", frequent).select(
+        F.xxhash64("before", "word").alias("key"), F.lit(0).cast("long").alias("n"),
+        (F.log10(weight * F.col("shrink") / alone("word_n")) - F.col("backoff")).alias("score"), sent)
+    return KatzModel(tokens, vocabulary, unknown, word_scores.unionByName(pair_scores))
 
 
 class KeyScores(NamedTuple):
@@ -229,36 +274,39 @@ def text_sums(found: np.ndarray, sizes: np.ndarray, texts: np.ndarray, count: in
     return [np.bincount(texts, np.repeat(values, sizes), count) for values in found]
 
 
+IDS = ["row", "doc_id", "text_hash"]
 SUMS = ["n_known", "base_score", "score"]
-TEXT_SCHEMA = "row long, doc_id long, n_tokens long, n_known double, base_score double, score double"
+TEXT_SCHEMA = "row long, doc_id long, text_hash long, n_tokens long, n_known double, base_score double, score double"
 ASKED_SCHEMA = ("bucket int, first long, keys binary, sizes binary, texts binary, "
                 f"documents array<struct<{TEXT_SCHEMA}>>")
 
 
-def asked_keys(documents: DataFrame, model: KatzModel, buckets: int) -> DataFrame:
-    """Per bucket the keys that texts need from it; the first bucket's row has the texts themselves."""
-    sent = documents.sparkSession.sparkContext.broadcast(  # at most 2 / SENT_SHARE keys
-        KeyScores.of(model.scores.where("sent").select("key", "n", "score").toArrow()))
-    base, unknown = -np.log10(model.tokens + model.vocabulary + 1), np.log10(model.unknown)
+def asked_keys(documents: DataFrame, sent: Broadcast, buckets: int, turn: range) -> DataFrame:
+    """Per bucket of a turn the keys that texts need from it; one of the rows has the texts themselves."""
+    def in_turn(keys: np.ndarray) -> np.ndarray:
+        bucket = buckets_of(keys, buckets)
+        return (bucket >= turn.start) & (bucket < turn.stop)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = []
 
         def kept_ids() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids.append(pa.table(batch.select(["row", "doc_id"]).columns, ["row", "doc_id"]))
+                ids.append(pa.table(batch.select(IDS).columns, IDS))
                 yield batch
 
         for tokens, before, lengths in gathered(kept_ids()):
             count = len(lengths)
             owner = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), lengths)
-            keys = np.concatenate([tokens, pair_hashes(before, tokens)])
-            del tokens, before
-            order = np.argsort(keys)
-            keys, texts = keys[order], np.concatenate([owner, owner])[order]
-            del order, owner
-            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            keys, sizes = keys[starts], np.diff(np.append(starts, len(keys)))
+            pairs = pair_hashes(before, tokens)
+            del before
+            word_due, pair_due = in_turn(tokens), in_turn(pairs)
+            keys = np.concatenate([tokens[word_due], pairs[pair_due]])
+            texts = np.concatenate([owner[word_due], owner[pair_due]])
+            del tokens, pairs, owner, word_due, pair_due
+            order, starts = runs(keys)
+            keys, sizes, texts = keys[order[starts[:-1]]], np.diff(starts), texts[order]
+            del order, starts
             known, found = sent.value.find(keys)
             answered = np.repeat(known, sizes)
             n_known, base_score, score = text_sums(found, sizes[known], texts[answered], count)
@@ -266,29 +314,28 @@ def asked_keys(documents: DataFrame, model: KatzModel, buckets: int) -> DataFram
             waiting = pa.concat_tables(ids)
             rows = waiting.slice(0, count)
             ids[:] = [waiting.slice(count)]
-            columns = [rows["row"].combine_chunks(), rows["doc_id"].combine_chunks(), pa.array(lengths), pa.array(n_known),
-                       pa.array(base_score + lengths * base), pa.array(score + lengths * unknown)]
-            scored = pa.StructArray.from_arrays(columns, ["row", "doc_id", "n_tokens", *SUMS])
+            columns = [*(rows[name].combine_chunks() for name in IDS), *map(pa.array, (lengths, n_known, base_score, score))]
+            scored = pa.StructArray.from_arrays(columns, [*IDS, "n_tokens", *SUMS])
 
             keys, sizes, texts = keys[~known], sizes[~known], texts[~answered]
-            borders = np.searchsorted(buckets_of(keys, buckets), np.arange(buckets + 1))
+            borders = np.searchsorted(buckets_of(keys, buckets), np.arange(turn.start, turn.stop + 1))
             ends = np.append(0, np.cumsum(sizes))[borders]
             # The texts travel with one of the buckets, another one for each chunk.
             first = rows["row"][0].as_py()
-            holder = first % buckets
-            lists = pa.ListArray.from_arrays(pa.array([0] * (holder + 1) + [count] * (buckets - holder), pa.int32()), scored)
-            yield pa.record_batch([pa.array(range(buckets), pa.int32()), pa.array([first] * buckets, pa.int64()),
+            holder = first % len(turn)
+            lists = pa.ListArray.from_arrays(pa.array([0] * (holder + 1) + [count] * (len(turn) - holder), pa.int32()), scored)
+            yield pa.record_batch([pa.array(turn, pa.int32()), pa.array([first] * len(turn), pa.int64()),
                                    packed(keys, borders), packed(sizes.astype(np.uint32), borders), packed(texts, ends), lists],
                                   ["bucket", "first", "keys", "sizes", "texts", "documents"])
 
-    return (documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-            .mapInArrow(ask, ASKED_SCHEMA))
+    return (documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+                             F.xxhash64("text").alias("text_hash"), "text").mapInArrow(ask, ASKED_SCHEMA))
 
 
 def answer(asked: pa.Table, scores: pa.Table) -> pa.Table:
     """The texts that travelled with a bucket, and what its keys add to the sums of any text."""
     table = KeyScores.of(scores)
-    names = ["row", "doc_id", "n_tokens", *SUMS]
+    names = [*IDS, "n_tokens", *SUMS]
     parts = [pa.Table.from_struct_array(chunk.flatten()) for chunk in asked["documents"].chunks if len(chunk.flatten())]
     for first, *columns in zip(*(asked[name].to_pylist() for name in ("first", "keys", "sizes", "texts"))):
         keys, sizes = np.frombuffer(columns[0], np.uint64), np.frombuffer(columns[1], np.uint32)
@@ -300,9 +347,8 @@ def answer(asked: pa.Table, scores: pa.Table) -> pa.Table:
         if len(texts):
             sums = text_sums(found, sizes[known], texts, int(texts.max()) + 1)
             some = np.unique(texts)
-            parts.append(pa.table([pa.array(first + some.astype(np.int64)), pa.nulls(len(some), pa.int64()),
-                                   np.zeros(len(some), np.int64), *(values[some] for values in sums)], names))
-    empty = pa.table([pa.array([], kind) for kind in [pa.int64()] * 3 + [pa.float64()] * 3], names)
+            parts.append(pa.table([pa.array(first + some.astype(np.int64)), *[pa.nulls(len(some), pa.int64())] * 3, *(values[some] for values in sums)], names))
+    empty = pa.table([pa.array([], kind) for kind in [pa.int64()] * 4 + [pa.float64()] * 3], names)
     return pa.concat_tables([empty, *parts])
 
 
@@ -311,20 +357,39 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
 
     Returns doc_id, n_tokens, n_known, base_score and score.  Rows with equal doc_id stay apart.
     """
-    buckets = task_count(documents.sparkSession)
+    spark = documents.sparkSession
+    tables, buckets = StepTables(spark), task_count(spark)
+    sent = spark.sparkContext.broadcast(  # at most 2 / SENT_SHARE keys
+        KeyScores.of(model.scores.where("sent").select("key", "n", "score").toArrow()))
     bucket = F.shiftright(F.shiftrightunsigned("key", 40) * buckets, 24).cast("int")
     scores = model.scores.where("not sent").select(bucket.alias("bucket"), "key", "n", "score")
-    parts = (asked_keys(documents, model, buckets).groupBy("bucket").cogroup(scores.groupBy("bucket"))
-             .applyInArrow(answer, TEXT_SCHEMA))
-    return parts.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").cast("long").alias("n_known"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")
+    borders = [buckets * k // TURNS for k in range(TURNS + 1)]
+    parts = []
+    for turn in (range(*ends) for ends in zip(borders, borders[1:]) if ends[0] < ends[1]):
+        answers = (asked_keys(documents, sent, buckets, turn).groupBy("bucket")
+                   .cogroup(scores.where(F.col("bucket").between(turn.start, turn.stop - 1)).groupBy("bucket"))
+                   .applyInArrow(answer, TEXT_SCHEMA))
+        parts.append(tables.write(answers.groupBy("row").agg(
+            *(F.max(name).alias(name) for name in ("doc_id", "text_hash", "n_tokens")),
+            *(F.sum(name).alias(name) for name in SUMS)).drop("row"), f"text_sums_{turn.start}"))
+    # Row numbers hold within a turn only.  Equal texts with equal doc_id have equal sums, which are shared out again.
+    copies = F.count(F.lit(1)) / len(parts)
+    base, unknown = -float(np.log10(model.tokens + model.vocabulary + 1)), float(np.log10(model.unknown))
+    sums = functools.reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_hash", "n_tokens").agg(
+        copies.cast("int").alias("copies"), *((F.sum(name) / copies).alias(name) for name in SUMS))
+    return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "doc_id", "n_tokens", F.round("n_known").cast("long").alias("n_known"),
+        (F.col("base_score") + F.col("n_tokens") * base).alias("base_score"),
+        (F.col("score") + F.col("n_tokens") * unknown).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model of those that are not held out."""
     documents = spark.read.parquet(table_path(folder, "documents"))
-    model = train(documents.where(~held_out()))
-    return score_documents(documents, model).select(
+    tables = StepTables(spark)
+    model = train(documents.where(~held_out()), tables)
+    scored = score_documents(documents, model)
+    tables.remove()
+    return scored.select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

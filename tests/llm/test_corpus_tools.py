@@ -5,6 +5,7 @@ All texts here are made up for the tests, personal data and credentials included
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
@@ -267,6 +268,22 @@ def test_scores_match_brute_force(spark, monkeypatch):
             sum(np.log10((words[word] + 1) / (total + len(words) + 1)) for word in found))
 
 
+def test_scoring_leaves_no_tables_of_words_and_pairs(spark, tmp_path):
+    """Word pairs take more room than the texts, so their tables must go once texts are scored."""
+    root = spark.conf.get("spark.checkpoint.dir")
+    kept = set(glob.glob(f"{root}/*/*"))
+    documents(spark, made_up_texts(40)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert katz.document_scores(spark, str(tmp_path)).count() == 40
+    left = set(glob.glob(f"{root}/*/*")) - kept
+    assert left and all(os.path.basename(os.path.dirname(folder)).startswith("text_sums") for folder in left)
+
+
+def test_pair_hashes_equal_those_of_tables(spark):
+    values = np.array([0, 1, 2 ** 40, 2 ** 63 + 5, 2 ** 64 - 1], np.uint64)
+    pairs = spark.createDataFrame(list(zip(values.view(np.int64).tolist(), values[::-1].view(np.int64).tolist())), "a long, b long")
+    assert [r[0] for r in pairs.select(F.xxhash64("a", "b")).collect()] == katz.pair_hashes(values, values[::-1]).view(np.int64).tolist()
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = ("Call +1 (203) 555-9937 or ann.lee@mail.example.com, card 4111 1111 1111 1111, from 10.20.30.40 on 2021-02-28. "
             "Not a card 4111111111111112, not an address 999.1.1.1, not a date 2021-02-31.")
