@@ -37,7 +37,9 @@ SENT_SHARE = 1e-6
 # Counts above this are reliable and not discounted.
 DISCOUNTED = 5
 # Tokens counted together before they are sent on.
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 1_000_000
+# Buckets for each task; one at a time is held in memory.
+TASK_BUCKETS = 4
 # Texts ask for their keys in so many turns; the disk holds the shuffles of one turn at a time.
 TURNS = 3
 BLOCK = 1 << 14
@@ -116,7 +118,7 @@ def pair_counts(documents: DataFrame) -> DataFrame:
 
     The latter are rows with a null ``before`` and the number of occurrences in ``word``.
     """
-    buckets = task_count(documents.sparkSession)
+    buckets = TASK_BUCKETS * task_count(documents.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, before, _ in gathered(batches):
@@ -274,11 +276,12 @@ def text_sums(found: np.ndarray, sizes: np.ndarray, texts: np.ndarray, count: in
     return [np.bincount(texts, np.repeat(values, sizes), count) for values in found]
 
 
-IDS = ["row", "doc_id", "text_hash"]
+IDS = ["doc_id", "text_hash"]
 SUMS = ["n_known", "base_score", "score"]
-TEXT_SCHEMA = "row long, doc_id long, text_hash long, n_tokens long, n_known double, base_score double, score double"
+TEXT_SCHEMA = "doc_id long, text_hash long, n_tokens long, n_known double, base_score double, score double"
 ASKED_SCHEMA = ("bucket int, first long, keys binary, sizes binary, texts binary, "
                 f"documents array<struct<{TEXT_SCHEMA}>>")
+ANSWER_SCHEMA = f"first long, texts binary, sums binary, documents array<struct<{TEXT_SCHEMA}>>"
 
 
 def asked_keys(documents: DataFrame, sent: Broadcast, buckets: int, turn: range) -> DataFrame:
@@ -292,7 +295,7 @@ def asked_keys(documents: DataFrame, sent: Broadcast, buckets: int, turn: range)
 
         def kept_ids() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids.append(pa.table(batch.select(IDS).columns, IDS))
+                ids.append(pa.table(batch.select(["row", *IDS]).columns, ["row", *IDS]))
                 yield batch
 
         for tokens, before, lengths in gathered(kept_ids()):
@@ -333,23 +336,28 @@ def asked_keys(documents: DataFrame, sent: Broadcast, buckets: int, turn: range)
 
 
 def answer(asked: pa.Table, scores: pa.Table) -> pa.Table:
-    """The texts that travelled with a bucket, and what its keys add to the sums of any text."""
-    table = KeyScores.of(scores)
-    names = [*IDS, "n_tokens", *SUMS]
-    parts = [pa.Table.from_struct_array(chunk.flatten()) for chunk in asked["documents"].chunks if len(chunk.flatten())]
-    for first, *columns in zip(*(asked[name].to_pylist() for name in ("first", "keys", "sizes", "texts"))):
+    """What the keys of a bucket add to the sums of texts, one row for each chunk that asked."""
+    table, texts_found, sums_found = KeyScores.of(scores), [], []
+    for columns in zip(*(asked[name].to_pylist() for name in ("keys", "sizes", "texts"))):
         keys, sizes = np.frombuffer(columns[0], np.uint64), np.frombuffer(columns[1], np.uint32)
-        if len(keys) == 0:
-            continue
-        texts = np.frombuffer(columns[2], f"u{len(columns[2]) // int(sizes.sum())}")
+        texts = np.frombuffer(columns[2], f"u{len(columns[2]) // max(int(sizes.sum()), 1) or 1}")
         known, found = table.find(keys)
         texts = texts[np.repeat(known, sizes)]
-        if len(texts):
-            sums = text_sums(found, sizes[known], texts, int(texts.max()) + 1)
-            some = np.unique(texts)
-            parts.append(pa.table([pa.array(first + some.astype(np.int64)), *[pa.nulls(len(some), pa.int64())] * 3, *(values[some] for values in sums)], names))
-    empty = pa.table([pa.array([], kind) for kind in [pa.int64()] * 4 + [pa.float64()] * 3], names)
-    return pa.concat_tables([empty, *parts])
+        some = np.unique(texts)
+        sums = text_sums(found, sizes[known], texts, int(texts.max(initial=0)) + 1)
+        texts_found.append(some.astype(np.uint32).tobytes())
+        sums_found.append(np.stack(sums)[:, some].tobytes())
+    return pa.table({"first": asked["first"], "texts": pa.array(texts_found, pa.binary()),
+                     "sums": pa.array(sums_found, pa.binary()), "documents": asked["documents"]})
+
+
+def text_totals(answers: pa.Table) -> pa.Table:
+    """The texts of a chunk with their sums over all buckets."""
+    texts = pa.concat_tables(pa.Table.from_struct_array(part.flatten()) for part in answers["documents"].chunks)
+    sums = np.stack([texts[name].to_numpy() for name in SUMS])
+    for places, found in zip(answers["texts"].to_pylist(), answers["sums"].to_pylist()):
+        sums[:, np.frombuffer(places, np.uint32)] += np.frombuffer(found).reshape(len(SUMS), -1)
+    return pa.table([*(texts[name] for name in [*IDS, "n_tokens"]), *sums], [*IDS, "n_tokens", *SUMS])
 
 
 def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -358,7 +366,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     Returns doc_id, n_tokens, n_known, base_score and score.  Rows with equal doc_id stay apart.
     """
     spark = documents.sparkSession
-    tables, buckets = StepTables(spark), task_count(spark)
+    tables, buckets = StepTables(spark), TASK_BUCKETS * task_count(spark)
     sent = spark.sparkContext.broadcast(  # at most 2 / SENT_SHARE keys
         KeyScores.of(model.scores.where("sent").select("key", "n", "score").toArrow()))
     bucket = F.shiftright(F.shiftrightunsigned("key", 40) * buckets, 24).cast("int")
@@ -368,10 +376,8 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     for turn in (range(*ends) for ends in zip(borders, borders[1:]) if ends[0] < ends[1]):
         answers = (asked_keys(documents, sent, buckets, turn).groupBy("bucket")
                    .cogroup(scores.where(F.col("bucket").between(turn.start, turn.stop - 1)).groupBy("bucket"))
-                   .applyInArrow(answer, TEXT_SCHEMA))
-        parts.append(tables.write(answers.groupBy("row").agg(
-            *(F.max(name).alias(name) for name in ("doc_id", "text_hash", "n_tokens")),
-            *(F.sum(name).alias(name) for name in SUMS)).drop("row"), f"text_sums_{turn.start}"))
+                   .applyInArrow(answer, ANSWER_SCHEMA))
+        parts.append(tables.write(answers.groupBy("first").applyInArrow(text_totals, TEXT_SCHEMA), f"text_sums_{turn.start}"))
     # Row numbers hold within a turn only.  Equal texts with equal doc_id have equal sums, which are shared out again.
     copies = F.count(F.lit(1)) / len(parts)
     base, unknown = -float(np.log10(model.tokens + model.vocabulary + 1)), float(np.log10(model.unknown))

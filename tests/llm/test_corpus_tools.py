@@ -14,11 +14,13 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventflow.llm import (bit_slices, katz, packing, pseudonyms, quality, shards, similar, token_files, tokens,
                            tree_bpe, url_lists)
+from eventflow.llm.scratch import StepTables
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t", "one", "two words", "a   b  c", "<|endoftext|> x", "don't STOP　 now",
@@ -278,6 +280,33 @@ def test_scoring_leaves_no_tables_of_words_and_pairs(spark, tmp_path):
     assert left and all(os.path.basename(os.path.dirname(folder)).startswith("text_sums") for folder in left)
 
 
+def test_counting_and_scoring_take_little_memory(spark):
+    """Python workers share their machine's memory with Spark, so they hold a small part of the texts at a time."""
+    words = pa.record_batch([pa.array(["some plain words " * 250] * 4000)], ["text"])
+    parts = [len(tokens) for tokens, _, _ in katz.gathered(iter([words]))]
+    assert sum(parts) == 4000 * 751 and max(parts) < 2e6
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    found = [r.size for r in StepTables(spark).write(texts.mapInArrow(sizes, "size long"), "batch_sizes").collect()]
+    assert sum(found) > 30e6 and max(found) < 10e6
+
+
+def test_answers_take_one_row_for_each_chunk_of_texts():
+    """A row for each text and bucket would make their number grow much faster than the corpus."""
+    keys, texts = np.arange(4, dtype=np.uint64), np.array([0, 1, 2, 2, 0], np.uint8)
+    text = {"doc_id": 5, "text_hash": 6, "n_tokens": 2, "n_known": 1.0, "base_score": 0.5, "score": 0.25}
+    asked = pa.table({"first": [0], "keys": [keys.tobytes()], "sizes": [np.array([1, 1, 1, 2], np.uint32).tobytes()],
+                      "texts": [texts.tobytes()], "documents": [[text] * 3]})
+    answers = katz.answer(asked, pa.table({"key": [0, 3], "n": [9, 0], "score": [1.0, 2.0]}))
+    assert answers.num_rows == 1
+    totals = katz.text_totals(answers)
+    assert totals["n_known"].to_pylist() == [2, 1, 1] and totals["score"].to_pylist() == [3.25, 0.25, 2.25]
+
+
 def test_pair_hashes_equal_those_of_tables(spark):
     values = np.array([0, 1, 2 ** 40, 2 ** 63 + 5, 2 ** 64 - 1], np.uint64)
     pairs = spark.createDataFrame(list(zip(values.view(np.int64).tolist(), values[::-1].view(np.int64).tolist())), "a long, b long")
