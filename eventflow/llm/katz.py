@@ -38,6 +38,8 @@ SENT_SHARE = 1e-6
 DISCOUNTED = 5
 # Tokens counted together before they are sent on.
 CHUNK_TOKENS = 1_000_000
+# Text split into words at once, which takes about twenty times as much memory.
+SPLIT_BYTES = 1 << 20
 # Buckets for each task; one at a time is held in memory.
 TASK_BUCKETS = 4
 # Texts ask for their keys in so many turns; the disk holds the shuffles of one turn at a time.
@@ -89,7 +91,7 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 
     parts, size = [], 0
     for batch in batches:
-        for chunk in text_chunks(batch.column(batch.num_columns - 1)):
+        for chunk in text_chunks(batch.column(batch.num_columns - 1), size=SPLIT_BYTES):
             # Each text ends with a mark.
             parts.append((np.insert(word_hashes(chunk), chunk.word_offsets[1:], END), np.diff(chunk.word_offsets) + 1))
             size += len(parts[-1][0])

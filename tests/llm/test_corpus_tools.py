@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 
@@ -283,7 +284,12 @@ def test_scoring_leaves_no_tables_of_words_and_pairs(spark, tmp_path):
 def test_counting_and_scoring_take_little_memory(spark):
     """Python workers share their machine's memory with Spark, so they hold a small part of the texts at a time."""
     words = pa.record_batch([pa.array(["some plain words " * 250] * 4000)], ["text"])
-    parts = [len(tokens) for tokens, _, _ in katz.gathered(iter([words]))]
+    tracemalloc.start()
+    try:
+        parts = [len(tokens) for tokens, _, _ in katz.gathered(iter([words]))]
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
     assert sum(parts) == 4000 * 751 and max(parts) < 2e6
 
     def sizes(batches):
