vehicle_fault_streaks: parse each vehicle message once per pass

Symptom: Reading vehicle messages took far more CPU than the scan and the grouping behind it.
Evidence: The filter on vehicle and device time was pushed below the parsing, so the plan held the parser three times and read fields that the query never uses.
Fix: Messages are filtered inside the expression that parses them, and charge, speed and fault are columns of their own, which the optimizer drops when unused.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2103 -> 538 s, shuffle 0.63 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.27 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 9864 -> 1742 s, shuffle 4.33 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.76 GB, longest task 134 -> 56 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1918 -> 723 s, shuffle 0.63 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.27 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -27,11 +27,15 @@ def vehicle_messages(records: DataFrame, value: str = "value") -> DataFrame:
     """
     def read(v: Column) -> Column:
         vin = F.when(J.is_object(v) & J.is_string_field(v, "vin"), F.nullif(J.field_text(v, "vin"), F.lit("")))
-        return F.struct(vin.alias("vin"), J.whole_number(v, "sj").alias("sj"), J.number(v, "soc").alias("soc"),
-                        J.number(v, "speed").alias("speed"), J.any_fault(v).alias("fault"))
-
-    read_rows = records.select(*MESSAGE_KEY, J.from_parsed(F.col(value), read).alias("m")).select(*MESSAGE_KEY, "m.*")
-    return read_rows.where(F.col("vin").isNotNull() & F.col("sj").isNotNull())
+        return F.struct(vin.alias("vin"), J.whole_number(v, "sj").alias("sj"), v.alias("parsed"))
+
+    # Filtered before they are rows: a filter on rows would parse each value again for its conditions.
+    kept = F.filter(F.array(J.from_parsed(F.col(value), read)), lambda m: m["vin"].isNotNull() & m["sj"].isNotNull())
+    parsed = F.col("parsed")
+    # Columns of their own, so that a job reads only the fields it uses.
+    return records.select(*MESSAGE_KEY, F.inline(kept)).select(
+        *MESSAGE_KEY, "vin", "sj", J.number(parsed, "soc").alias("soc"), J.number(parsed, "speed").alias("speed"),
+        J.any_fault(parsed).alias("fault"))
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
