vehicle_fault_streaks: read and dedupe messages once for all steps

Symptom: Each run parsed the whole feed and removed its repeated messages four times.
Evidence: Counting rows, placing the cuts between order buckets, the totals per bucket and the running totals each started again from the raw messages; four stages with 603,074 raw messages each took nearly all CPU time.
Fix: The messages that remain are written once as a narrow table, and the later steps read only their columns of it. The table goes when the session ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2103 -> 538 s, shuffle 0.63 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.27 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 9864 -> 1742 s, shuffle 4.33 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.76 GB, longest task 134 -> 56 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1918 -> 723 s, shuffle 0.63 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.27 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -13,6 +13,7 @@ from eventflow.functions import json as J
 from eventflow.functions.time import window_start
 from eventflow.operators.ordered import add_order_buckets, neighbour_values, running_aggregate
 from eventflow.operators.telemetry import MESSAGE_KEY, distinct_messages
+from eventflow.session import reuse_table
 
 HOUR_MS = 3_600_000
 # Vehicles report more often than this; a longer stretch without a message is a gap.
@@ -71,7 +72,8 @@ def driven_hours(messages: DataFrame, longest_ms: int = LONGEST_STRETCH_MS) -> D
 
 def fault_streaks(messages: DataFrame) -> DataFrame:
     """Runs of fault messages with no other message of the vehicle between them."""
-    bucketed, k = add_order_buckets(distinct_messages(messages), "sj", keys=["vin"])
+    told = reuse_table(distinct_messages(messages).select("vin", *DEVICE_ORDER, "fault"), "fault_streaks")
+    bucketed, k = add_order_buckets(told, "sj", keys=["vin"])
     fine = F.when(F.col("fault"), 0).otherwise(1)
     numbered = running_aggregate(bucketed, DEVICE_ORDER, fine, "sum", "fine_before", keys=["vin"], n_buckets=k)
     streaks = numbered.where("fault").groupBy("vin", "fine_before").agg(

@@ -78,3 +78,20 @@ def reuse_point(df):
         return df
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
+
+
+def reuse_table(df, purpose: str):
+    """Write a frame once as a table that several later steps read, when a shared folder exists.
+
+    Unlike after :func:`reuse_point`, each step reads only its own columns, and narrow rows take
+    little disk.  The table is removed when the session's JVM ends.  Without a shared folder the
+    plan is simply recomputed.
+    """
+    spark = df.sparkSession
+    if configured_checkpoint_root(spark) is None:
+        return df
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -35,3 +35,13 @@ def test_fields_of_messages(records):
 def test_each_value_is_parsed_once(records):
     plan = V.vehicle_messages(records).where("speed >= 0")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_streaks_of_repeated_messages(records):
+    streaks = V.fault_streaks(V.vehicle_messages(records))
+    assert {tuple(row) for row in streaks.collect()} == {("a", 1000, 2000, 2, 0, 0), ("a", 5000, 5000, 1, 0, 4)}
+
+
+def test_streaks_parse_no_message_again(records):
+    plan = V.fault_streaks(V.vehicle_messages(records))._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" not in plan
