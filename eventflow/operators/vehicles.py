vehicle_mileage_job: read vehicle messages once for all steps

Symptom: The query parsed every message several times, and that took nearly all of its CPU time.
Evidence: Counting rows, placing the cuts between order buckets, the ends of each bucket and the rows themselves each read and parsed all 603,074 messages again.
Fix: The messages with a speed are written once as a narrow table that the later steps read. Each value is also parsed once instead of once per filter condition, and fault counters, which distances don't need, are no longer read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1689 -> 460 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.27 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 8423 -> 1570 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.74 GB, longest task 124 -> 53 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1689 -> 481 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.27 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 240 -> 240 MB.

@@ -59,7 +59,8 @@ def driven_hours(messages: DataFrame, longest_ms: int = LONGEST_STRETCH_MS) -> D
 
     Copies of a message follow each other without time between them, so they add nothing.
     """
-    bucketed, k = add_order_buckets(messages.where(F.col("speed") >= 0), "sj", keys=["vin"])
+    told = reuse_table(messages.where(F.col("speed") >= 0).select("vin", *DEVICE_ORDER, "speed"), "driven_hours")
+    bucketed, k = add_order_buckets(told, "sj", keys=["vin"])
     followed = neighbour_values(bucketed, DEVICE_ORDER, "sj", None, "next_ms", keys=["vin"], n_buckets=k)
     # Device times may lie so far apart that their difference is no long.
     driven = followed.where(F.try_subtract("next_ms", "sj").between(1, longest_ms))

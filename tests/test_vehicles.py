@@ -45,3 +45,15 @@ def test_streaks_of_repeated_messages(records):
 def test_streaks_parse_no_message_again(records):
     plan = V.fault_streaks(V.vehicle_messages(records))._jdf.queryExecution().optimizedPlan().toString()
     assert "parseJson" not in plan
+
+
+def test_distance_from_repeated_messages(records):
+    """The speed of 36 km/h holds for a second, and 7.5 km/h for the three up to the next speed."""
+    [hour] = V.driven_hours(V.vehicle_messages(records)).collect()
+    assert tuple(hour)[:3] == ("a", 0, 4000)
+    assert hour.km == pytest.approx(0.01 + 7.5 * 3 / 3600)
+
+
+def test_distance_parses_no_message_again(records):
+    plan = V.driven_hours(V.vehicle_messages(records))._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" not in plan
