marker_window_average_job: find the closing markers without another pass over all readings

Symptom: The query read 104 million rows for a table of 8 million readings.
Evidence: The search for the marker that closes a window computed the windows, watermark and all, again in each of its steps; the plan held 29 exchanges and the same window stage ran at least four times.
Fix: The windows are written once as a small table that the search and the result read. The search is given only the first marker of all those that close the same windows, instead of every marker reading.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1153 -> 634 s, shuffle 7.75 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 3.17 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 269 -> 303 MB; at 6 GB of input CPU 5863 -> 2274 s, shuffle 47.09 -> 15.57 GB, spill 0.00 -> 0.00 GB, read 46.95 -> 19.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1053 -> 598 s, shuffle 8.15 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 3.15 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -16,6 +16,7 @@ from eventflow.operators import windows as W
 from eventflow.operators.watermarks import (is_behind_watermark, window_closed,
                                             with_max_event_time, with_watermark)
 from eventflow.plans.sensors import VALID_READING_FILTER, readings, valid
+from eventflow.session import reuse_table
 
 DELAY_MS = 5000
 
@@ -257,6 +258,7 @@ FROM tot LEFT JOIN rep USING (id) LEFT JOIN late USING (id)
 
 
 MARKER_DELAY_MS = 60_000
+MARKER_WINDOW_MS = 15_000
 MARKER_ID = "sensor_1"
 
 
@@ -267,10 +269,15 @@ def marker_window_average_job(spark: SparkSession, base: str) -> DataFrame:
     """
     rows = valid(spark, base)
     marker = F.col("id") == MARKER_ID
-    seen = with_watermark(W.with_window_end(rows, "ts_ms", 15_000), MARKER_DELAY_MS, marker=marker)
-    windows = seen.where(~window_closed(F.col(W.END), F.col("wm_ms"))).groupBy("id", W.END).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temp"))
-    closers = W.first_row_reaching(rows.where(marker).select("seq", "ts_ms"), windows.select(W.END).distinct(),
+    seen = with_watermark(W.with_window_end(rows, "ts_ms", MARKER_WINDOW_MS), MARKER_DELAY_MS, marker=marker)
+    windows = reuse_table(seen.where(~window_closed(F.col(W.END), F.col("wm_ms"))).groupBy("id", W.END).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("avg_temp")), "marker_windows")
+    # The times at which windows close cut each window in two at most.  Markers in the same part close
+    # the same windows, so the first of them stands for all.
+    part = F.pmod("ts_ms", F.lit(MARKER_WINDOW_MS)) >= (MARKER_DELAY_MS - 1) % MARKER_WINDOW_MS
+    markers = W.with_window_end(rows.where(marker), "ts_ms", MARKER_WINDOW_MS).groupBy(W.END, part.alias("part")).agg(
+        F.min("seq").alias("seq"), F.min_by("ts_ms", "seq").alias("ts_ms"))
+    closers = W.first_row_reaching(reuse_table(markers.select("seq", "ts_ms"), "first_markers"), windows.select(W.END).distinct(),
                                    F.col(W.END) - 1 + MARKER_DELAY_MS, "seq", "ts_ms")
     return windows.join(closers, W.END, "left").select(
         "id", W.END, "readings", "avg_temp", F.col("final_seq").alias("closed_by_seq"))
